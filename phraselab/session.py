@@ -15,9 +15,10 @@ def work_root(spark: SparkSession) -> str:
 
     Models, predictions, stream checkpoints and staged tables all live under
     it, so that they survive the loss of any executor and are visible to
-    every node.  The caller's cluster configuration owns this setting.
+    every node.  The cluster configuration owns this setting; a checkpoint
+    folder set on the context with ``setCheckpointDir`` is used otherwise.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a shared, durable folder "

@@ -152,8 +152,9 @@ def ingest_phrases(spark: SparkSession, data_dir: str, out_dir: str) -> dict:
     )
     root = out_dir.rstrip("/")
     staged.write.mode("overwrite").partitionBy("is_valid").parquet(root)
+    # Partition values read back as text; at most two rows come back.
     counts = {
-        r["is_valid"]: r["n"]
+        str(r["is_valid"]).lower() == "true": r["n"]
         for r in spark.read.parquet(root).groupBy("is_valid").agg(F.count("*").alias("n")).collect()
     }
     report = {
