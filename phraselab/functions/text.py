@@ -14,7 +14,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Accented lowercase letters and the ASCII letter each folds to, position by
-# position (64 pairs; the key set repeats a few letters, the first pair wins).
+# position (60 pairs).
 FOLD_FROM = "àáâãäçćĉḉèéêëẽĝǵĥḧìíîïĩĵḱĺḿñńǹòóôõöṕŕśŝẗùúûüũǘǜṽŵẁẃẅẍýÿŷỳỹźẑ"
 FOLD_TO = "aaaaacccceeeeegghhiiiiijklmnnnoooooprsstuuuuuvvvwwwwxyyyyyzz"
 

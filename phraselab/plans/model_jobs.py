@@ -206,3 +206,45 @@ def ingest_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_stop_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct stop words of the stop-line table."""
     return io.ingest_stop_list(spark, data_dir)
+
+
+# --- the same jobs in plain SQL, over views named after the tables -------------
+
+_PADDING_SQL = "' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)"
+_DRAW_SQL = "CAST(('0x' || substr(md5('1234:' || {key}), 1, 8)) AS UBIGINT)"
+_TEST_FROM = "0.9 * 4294967296"
+
+TRAIN_TEST_SPLIT_SQL = f"""
+WITH c AS (
+  SELECT phrase_id, {_DRAW_SQL.format(key="CAST(phrase_id AS VARCHAR)")} AS u FROM phrases
+  WHERE NULLIF(trim(sentiment, {_PADDING_SQL}), '') IS NOT NULL
+)
+SELECT phrase_id, u >= {_TEST_FROM} AS is_test,
+  CASE WHEN u >= {_TEST_FROM} THEN NULL ELSE CAST(u % 3 AS INTEGER) END AS fold
+FROM c
+"""
+
+SENTENCE_KEYED_SPLIT_SQL = f"""
+WITH c AS (
+  SELECT phrase_id, sentence_id,
+    {_DRAW_SQL.format(key="CASE WHEN sentence_id IS NULL THEN 'p' || CAST(phrase_id AS VARCHAR) ELSE 's' || CAST(sentence_id AS VARCHAR) END")} AS u
+  FROM phrases WHERE NULLIF(trim(sentiment, {_PADDING_SQL}), '') IS NOT NULL
+)
+SELECT phrase_id, sentence_id, u >= {_TEST_FROM} AS is_test FROM c
+"""
+
+INDEX_LABELS_SQL = f"""
+WITH c AS (
+  SELECT NULLIF(trim(sentiment, {_PADDING_SQL}), '') AS sentiment,
+    {_DRAW_SQL.format(key="CAST(phrase_id AS VARCHAR)")} AS u FROM phrases
+),
+g AS (SELECT sentiment, count(*) AS n FROM c WHERE sentiment IS NOT NULL AND u < {_TEST_FROM} GROUP BY sentiment)
+SELECT sentiment, CAST(n AS BIGINT) AS n,
+  CAST(row_number() OVER (ORDER BY n DESC, sentiment ASC) - 1 AS DOUBLE) AS label
+FROM g
+"""
+
+INGEST_PHRASES_SQL = f"""
+SELECT phrase_id, sentence_id, phrase, trim(sentiment, {_PADDING_SQL}) AS sentiment FROM phrases
+WHERE phrase_id IS NOT NULL AND NULLIF(trim(sentiment, {_PADDING_SQL}), '') IS NOT NULL
+"""

@@ -210,3 +210,165 @@ def run_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("agreement", F.col("agreeing") / F.col("common"))
     )
 
+
+
+# --- the same reports in plain SQL, over a view named prediction_log ---------
+# (and model_runs); used to check the DataFrame plans on small tables.
+
+PREDICTION_PAIRS_SQL = """
+SELECT run_id, prediction, label FROM prediction_log WHERE label IS NOT NULL
+"""
+
+CONFUSION_MATRIX_SQL = """
+SELECT run_id, label, prediction, CAST(count(*) AS BIGINT) AS n
+FROM prediction_log WHERE label IS NOT NULL
+GROUP BY run_id, label, prediction
+"""
+
+CONFUSION_MATRIX_WIDE_SQL = """
+SELECT run_id, label,
+  CAST(count(*) FILTER (WHERE prediction = 0) AS BIGINT) AS p0,
+  CAST(count(*) FILTER (WHERE prediction = 1) AS BIGINT) AS p1,
+  CAST(count(*) FILTER (WHERE prediction = 2) AS BIGINT) AS p2,
+  CAST(count(*) FILTER (WHERE prediction = 3) AS BIGINT) AS p3,
+  CAST(count(*) FILTER (WHERE prediction = 4) AS BIGINT) AS p4
+FROM prediction_log WHERE label IS NOT NULL
+GROUP BY run_id, label
+"""
+
+_CLASS_METRICS_CTE = """
+WITH c AS (SELECT run_id, label, prediction FROM prediction_log WHERE label IS NOT NULL),
+sides AS (
+  SELECT run_id, label AS k, 1 AS sup, CASE WHEN label = prediction THEN 1 ELSE 0 END AS tp, 0 AS pred FROM c
+  UNION ALL
+  SELECT run_id, prediction AS k, 0 AS sup, 0 AS tp, 1 AS pred FROM c
+),
+per AS (
+  SELECT run_id, k, sum(sup) AS support, sum(tp) AS tp, sum(pred) AS predicted FROM sides GROUP BY run_id, k
+),
+tot AS (SELECT run_id, count(*) AS n FROM c GROUP BY run_id),
+m AS (
+  SELECT per.run_id, k AS label, support, tp, predicted, n,
+    CASE WHEN predicted = 0 THEN 0.0 ELSE CAST(tp AS DOUBLE) / predicted END AS precision,
+    CASE WHEN support = 0 THEN 0.0 ELSE CAST(tp AS DOUBLE) / support END AS recall,
+    CASE WHEN n = support THEN NULL ELSE CAST(predicted - tp AS DOUBLE) / (n - support) END AS fpr
+  FROM per JOIN tot USING (run_id)
+),
+pc AS (
+  SELECT *, CASE WHEN precision + recall = 0 THEN 0.0
+                 ELSE 2 * precision * recall / (precision + recall) END AS f1
+  FROM m
+),
+w AS (
+  SELECT run_id, any_value(n) AS n,
+    sum(tp) / any_value(n) AS accuracy,
+    sum(precision * support) / any_value(n) AS weighted_precision,
+    sum(recall * support) / any_value(n) AS weighted_recall,
+    sum(f1 * support) / any_value(n) AS weighted_f1,
+    sum(recall * support) / any_value(n) AS weighted_tpr,
+    CASE WHEN count(*) FILTER (WHERE support > 0 AND fpr IS NULL) > 0 THEN NULL
+         ELSE sum(fpr * support) / any_value(n) END AS weighted_fpr
+  FROM pc GROUP BY run_id
+)
+"""
+
+PER_CLASS_METRICS_SQL = _CLASS_METRICS_CTE + """
+SELECT run_id, label, CAST(support AS BIGINT) AS support, precision, recall, f1, fpr FROM pc
+"""
+
+WEIGHTED_METRICS_SQL = _CLASS_METRICS_CTE + """
+SELECT run_id, weighted_precision, weighted_recall, weighted_f1 FROM w
+"""
+
+WEIGHTED_RATES_SQL = _CLASS_METRICS_CTE + """
+SELECT run_id, weighted_tpr, weighted_fpr FROM w
+"""
+
+EVALUATE_SAVED_PREDICTIONS_SQL = _CLASS_METRICS_CTE + """
+SELECT run_id, CAST(n AS BIGINT) AS n, accuracy, weighted_precision, weighted_recall, weighted_f1,
+       weighted_tpr, weighted_fpr FROM w
+"""
+
+EVALUATE_METRIC_SQL = _CLASS_METRICS_CTE + """
+SELECT run_id, 'f1' AS metric, weighted_f1 AS value FROM w
+UNION ALL SELECT run_id, 'accuracy', accuracy FROM w
+UNION ALL SELECT run_id, 'weightedPrecision', weighted_precision FROM w
+UNION ALL SELECT run_id, 'weightedRecall', weighted_recall FROM w
+"""
+
+ACCURACY_SQL = """
+SELECT run_id, CAST(count(*) AS BIGINT) AS n,
+  CAST(count(*) FILTER (WHERE label = prediction) AS BIGINT) AS correct,
+  count(*) FILTER (WHERE label = prediction) / count(*) AS accuracy
+FROM prediction_log WHERE label IS NOT NULL GROUP BY run_id
+"""
+
+PREDICTED_SENTIMENT_SQL = """
+SELECT l.run_id, l.phrase_id, l.prediction,
+  list_extract(r.label_order, CAST(l.prediction AS INTEGER) + 1) AS predicted_value,
+  list_extract(r.label_order, CAST(l.label AS INTEGER) + 1) AS true_value,
+  CASE WHEN r.label_order IS NULL THEN NULL
+       ELSE list_extract(r.label_order, CAST(l.prediction AS INTEGER) + 1) = l.predicted_sentiment END AS matches
+FROM prediction_log l LEFT JOIN model_runs r USING (run_id)
+"""
+
+PREDICTION_MIX_DAILY_SQL = """
+WITH d AS (
+  SELECT run_id, CAST(timezone('UTC', scored_at) AS DATE) AS day, predicted_sentiment FROM prediction_log
+),
+g AS (SELECT run_id, day, predicted_sentiment, count(*) AS n FROM d GROUP BY ALL)
+SELECT run_id, day, predicted_sentiment, CAST(n AS BIGINT) AS n,
+  n / sum(n) OVER (PARTITION BY run_id, day) AS share
+FROM g
+"""
+
+CONFUSION_BY_SENTIMENT_SQL = """
+WITH t AS (
+  SELECT run_id, NULLIF(trim(sentiment, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)), '')
+           AS true_sentiment, predicted_sentiment
+  FROM prediction_log
+)
+SELECT run_id, true_sentiment, predicted_sentiment, CAST(count(*) AS BIGINT) AS n
+FROM t WHERE true_sentiment IS NOT NULL GROUP BY ALL
+"""
+
+DAILY_ACCURACY_SQL = """
+SELECT run_id, CAST(timezone('UTC', scored_at) AS DATE) AS day, CAST(count(*) AS BIGINT) AS n,
+  CAST(count(*) FILTER (WHERE label = prediction) AS BIGINT) AS correct,
+  count(*) FILTER (WHERE label = prediction) / count(*) AS accuracy
+FROM prediction_log WHERE label IS NOT NULL GROUP BY ALL
+"""
+
+CONFIDENT_ERRORS_TOP_K_SQL = """
+WITH w AS (
+  SELECT run_id, phrase_id, label, prediction,
+         probability[CAST(prediction AS INTEGER) + 1] AS confidence
+  FROM prediction_log WHERE label IS NOT NULL AND label <> prediction
+),
+r AS (
+  SELECT *, row_number() OVER (PARTITION BY run_id ORDER BY confidence DESC, phrase_id ASC) AS rank FROM w
+)
+SELECT run_id, CAST(rank AS INTEGER) AS rank, phrase_id, label, prediction, confidence FROM r WHERE rank <= 100
+"""
+
+CALIBRATION_BINS_SQL = """
+WITH c AS (
+  SELECT run_id, label, prediction, probability[CAST(prediction AS INTEGER) + 1] AS confidence
+  FROM prediction_log WHERE label IS NOT NULL
+)
+SELECT run_id, CAST(least(floor(confidence * 10), 9) AS INTEGER) AS bin, CAST(count(*) AS BIGINT) AS n,
+  avg(confidence) AS mean_confidence, avg(CASE WHEN prediction = label THEN 1.0 ELSE 0.0 END) AS accuracy
+FROM c GROUP BY ALL
+"""
+
+RUN_AGREEMENT_SQL = """
+WITH a AS (
+  SELECT run_id, phrase_id, list_sort(list_distinct(list(predicted_sentiment))) AS answer
+  FROM prediction_log GROUP BY run_id, phrase_id
+)
+SELECT x.run_id AS run_a, y.run_id AS run_b, CAST(count(*) AS BIGINT) AS common,
+  CAST(count(*) FILTER (WHERE x.answer = y.answer) AS BIGINT) AS agreeing,
+  count(*) FILTER (WHERE x.answer = y.answer) / count(*) AS agreement
+FROM a x JOIN a y ON x.phrase_id = y.phrase_id AND x.run_id < y.run_id
+GROUP BY x.run_id, y.run_id
+"""

@@ -78,3 +78,40 @@ def merge_feed_into_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
     table = work_path(spark, "merged_phrases", clf.input_fingerprint(spark, [table_path(data_dir, "phrases")]))
     feed = spark.read.schema(fd.FEED_SCHEMA).parquet(_source(data_dir))
     return merge_feed(spark, data_dir, feed, table)
+
+
+# --- final results of feed jobs in plain SQL, over views named after the tables --
+
+_PADDING_SQL = "' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)"
+
+STREAM_LABEL_COUNTS_SQL = f"""
+WITH f AS (
+  SELECT feed_id, NULLIF(trim(sentiment, {_PADDING_SQL}), '') AS sentiment, event_time, arrival_time,
+    row_number() OVER (PARTITION BY feed_id ORDER BY arrival_time) AS delivery
+  FROM phrase_feed
+),
+w AS (
+  SELECT sentiment, timezone('UTC', date_trunc('hour', timezone('UTC', event_time))) AS window_start, arrival_time
+  FROM f WHERE delivery = 1 AND sentiment IS NOT NULL AND event_time IS NOT NULL
+)
+SELECT window_start, sentiment, CAST(count(*) AS BIGINT) AS n FROM w
+WHERE arrival_time <= window_start + INTERVAL 3 HOUR
+GROUP BY window_start, sentiment
+"""
+
+STREAM_FEEDBACK_ACCURACY_SQL = f"""
+WITH f AS (
+  SELECT phrase_id, NULLIF(trim(sentiment, {_PADDING_SQL}), '') AS sentiment, event_time, arrival_time, feed_id
+  FROM phrase_feed
+),
+l AS (
+  SELECT phrase_id, sentiment AS feed_label,
+    row_number() OVER (PARTITION BY phrase_id ORDER BY event_time DESC, arrival_time DESC, feed_id DESC) AS r
+  FROM f WHERE sentiment IS NOT NULL AND event_time IS NOT NULL
+)
+SELECT p.run_id, CAST(count(*) AS BIGINT) AS n,
+  CAST(count(*) FILTER (WHERE p.predicted_sentiment = l.feed_label) AS BIGINT) AS correct,
+  count(*) FILTER (WHERE p.predicted_sentiment = l.feed_label) / count(*) AS accuracy
+FROM prediction_log p JOIN l ON p.phrase_id = l.phrase_id AND l.r = 1
+GROUP BY p.run_id
+"""

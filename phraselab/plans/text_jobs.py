@@ -196,3 +196,44 @@ def hash_collisions(spark: SparkSession, data_dir: str, widths: list[int] | None
 
 def read_stop_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "stop_lines")
+
+
+# --- the same jobs in plain SQL, over views named after the tables -------------
+
+# White space trimmed from class values, as a SQL string expression.
+_PADDING_SQL = "' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)"
+
+STRIP_TAGS_SQL = r"""
+SELECT phrase_id, phrase, regexp_replace(phrase, '<[^<>\n]*>', '', 'g') AS stripped FROM phrases
+"""
+
+FOLD_ASCII_SQL = f"""
+SELECT phrase_id,
+  rtrim(regexp_replace(translate(lower(phrase), '{text.FOLD_FROM}', '{text.FOLD_TO}'), '[^A-Za-z]+', ' ', 'g'), ' ')
+    AS folded
+FROM phrases
+"""
+
+_STOP_WORDS_CTE = r"""
+WITH pieces AS (SELECT unnest(string_split_regex(line, '[ \t\n\r\f\v]+')) AS word FROM stop_lines),
+stop AS (SELECT DISTINCT word FROM pieces WHERE word <> '')
+"""
+
+INGEST_STOP_LIST_SQL = _STOP_WORDS_CTE + "SELECT word FROM stop"
+
+REMOVE_STOP_WORDS_SQL = _STOP_WORDS_CTE + """,
+words AS (SELECT list(word) AS words FROM stop)
+SELECT phrase_id,
+  array_to_string(list_filter(string_split(rtrim(phrase, ' '), ' '), lambda x: NOT list_contains(words.words, x)), ' ')
+    AS without_stop
+FROM phrases, words
+"""
+
+LABEL_DISTRIBUTION_SQL = f"""
+WITH c AS (SELECT NULLIF(trim(sentiment, {_PADDING_SQL}), '') AS sentiment FROM phrases),
+g AS (SELECT sentiment, count(*) AS n FROM c GROUP BY sentiment)
+SELECT sentiment, CAST(n AS BIGINT) AS n,
+  CASE WHEN sentiment IS NULL THEN NULL
+       ELSE n / sum(CASE WHEN sentiment IS NOT NULL THEN n END) OVER () END AS share
+FROM g
+"""
