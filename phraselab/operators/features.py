@@ -39,6 +39,23 @@ def hashing(width: int, input_col: str = "words", output_col: str = "features")
     return HashingTF(inputCol=input_col, outputCol=output_col, numFeatures=width)
 
 
+def explode_computed(arr: Column) -> Column:
+    """Explode an array computed by an expensive expression.
+
+    ``explode`` lets the optimizer infer a ``size(array) > 0`` filter and push
+    it below earlier operators, which evaluates the array expression twice
+    (once in that filter, once for the output), possibly before a
+    repartition.  ``explode_outer`` infers nothing; it yields one null row
+    for an empty array, so follow it with :func:`drop_empty`.
+    """
+    return F.explode_outer(arr)
+
+
+def drop_empty(df: DataFrame, col: str) -> DataFrame:
+    """Drop the null rows ``explode_computed`` yields for empty arrays."""
+    return df.where(F.col(col).isNotNull())
+
+
 def sparse_entries(vector_col: str) -> Column:
     """Explodable ``array<struct<bucket:int, count:double>>`` of a sparse vector."""
     v = F.unwrap_udt(F.col(vector_col))
@@ -48,9 +65,9 @@ def sparse_entries(vector_col: str) -> Column:
 def hashed_term_counts(df: DataFrame, width: int = DEFAULT_WIDTH, words_col: str = "words") -> DataFrame:
     """One row per input row and occupied bucket: the row's columns, ``bucket``, ``count``."""
     hashed = hashing(width, words_col, "__features").transform(df)
-    entry = F.explode(sparse_entries("__features")).alias("e")
+    entry = explode_computed(sparse_entries("__features")).alias("e")
     keep = [c for c in df.columns if c != words_col]
-    return hashed.select(*keep, entry).select(
+    return drop_empty(hashed.select(*keep, entry), "e").select(
         *keep, F.col("e.bucket").cast("int").alias("bucket"), F.col("e.count").alias("count")
     )
 

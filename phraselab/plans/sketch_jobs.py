@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from phraselab.operators import features as ft
 from phraselab.plans.text_jobs import _clean_tokens, class_term_counts, stems_by_class
 from phraselab.sources import io
 
@@ -25,7 +26,7 @@ def approx_distinct_stems(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct stems per class, and over all rows (``sentiment`` null)."""
     rows = stems_by_class(spark, data_dir, labelled_only=False)
     per_class = (
-        rows.select("sentiment", F.explode("stems").alias("stem"))
+        ft.drop_empty(rows.select("sentiment", ft.explode_computed("stems").alias("stem")), "stem")
         .groupBy("sentiment")
         .agg(F.hll_sketch_agg("stem", HLL_LG_K).alias("sketch"))
         .cache()
@@ -48,7 +49,7 @@ def approx_heavy_stems(spark: SparkSession, data_dir: str, share: float = 0.01)
     error bound separates from stems under 0.9 × share.
     """
     rows = stems_by_class(spark, data_dir, labelled_only=False)
-    stems = rows.select(F.explode("stems").alias("stem"))
+    stems = ft.drop_empty(rows.select(ft.explode_computed("stems").alias("stem")), "stem")
     k = int(1 / share) * 2
     summary = stems.agg(
         F.count("*").alias("total"), F.expr(f"approx_top_k(stem, {k}, {HEAVY_MAX_ITEMS})").alias("top")

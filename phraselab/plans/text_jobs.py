@@ -104,8 +104,8 @@ def stem_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     is stemmed once; the table is the lookup a join-based stemmer would use.
     """
     df = _phrases(spark, data_dir)
-    words = df.select(F.explode(stemming.normalise_words(stemming.extract_words("phrase"))).alias("word"))
-    counts = words.groupBy("word").agg(F.count("*").alias("occurrences"))
+    words = df.select(ft.explode_computed(stemming.normalise_words(stemming.extract_words("phrase"))).alias("word"))
+    counts = ft.drop_empty(words, "word").groupBy("word").agg(F.count("*").alias("occurrences"))
     return counts.select("word", stemming.stem_word(F.col("word")).alias("stem"), "occurrences")
 
 
@@ -135,7 +135,7 @@ def class_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         ),
     )
     return (
-        rows.select("sentiment", F.inline(contributions))
+        ft.drop_empty(rows.select("sentiment", F.inline_outer(contributions)), "stem")
         .groupBy("sentiment", "stem")
         .agg(F.sum("occ").cast("bigint").alias("n"), F.sum("has").cast("bigint").alias("rows"))
     )
@@ -175,7 +175,8 @@ def hashed_term_counts(spark: SparkSession, data_dir: str, width: int = ft.DEFAU
 def hash_collisions(spark: SparkSession, data_dir: str, widths: list[int] | None = None) -> DataFrame:
     """Per candidate width: distinct tokens, used buckets, shared buckets, tokens in them."""
     widths = widths or ft.WIDTH_GRID
-    tokens = _clean_tokens(spark, data_dir, ["phrase"]).select(F.explode("words").alias("token")).distinct()
+    exploded = _clean_tokens(spark, data_dir, ["phrase"]).select(ft.explode_computed("words").alias("token"))
+    tokens = ft.drop_empty(exploded, "token").distinct()
     hashed = tokens.select(F.array("token").alias("words"))
     for i, w in enumerate(widths):
         hashed = ft.hashing(w, "words", f"h{i}").transform(hashed)
