@@ -7,10 +7,11 @@ Plan of one run (``train_or_reuse``):
    split and written as a compact table under the work folder.  The tuning
    fits all read that table, which cuts the cleaning out of their lineage
    and survives the loss of executors.
-2. ``CrossValidator`` searches the hash widths with the fixed ``fold`` column
-   (so scores do not depend on partitioning), scoring weighted F1.  Each fit
-   indexes classes on its own rows and skips validation rows of unseen
-   classes.  The winning width is refit on all training rows.
+2. Cross-validation searches the hash widths with the fixed ``fold`` column
+   (so scores do not depend on partitioning), scoring weighted F1.  Each fold
+   indexes classes on its own fitting rows and skips validation rows of
+   unseen classes; all widths of a fold are scored in one pass.  The winning
+   width is refit on all training rows.
 3. The saved model is a ``PipelineModel`` that takes raw text: the cleaning
    stages, a null-to-empty step, the tokenizer, the hashing, Naive Bayes and
    a stage mapping class indices back to class values.
@@ -27,10 +28,8 @@ from dataclasses import asdict, dataclass, field
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.evaluation import MulticlassClassificationEvaluator
-from pyspark.ml.feature import StringIndexer, Tokenizer
+from pyspark.ml.feature import StringIndexer, StringIndexerModel, Tokenizer
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,7 +51,7 @@ class ClassifierConfig:
     num_folds: int = NUM_FOLDS
     split_by: str = "phrase"
     stop_words: list[str] | None = None
-    parallelism: int = 4
+    parallelism: int | None = None
 
     def key(self) -> str:
         cfg = asdict(self)
@@ -132,28 +131,92 @@ def fit_classifier(train: DataFrame, width: int = DEFAULT_WIDTH, cfg: Classifier
     return scoring_model(pipeline.fit(train), cfg.stop_words)
 
 
+def _fit_threads(df: DataFrame, settings: int) -> int:
+    """Fits to run at once: enough to keep the cluster's cores busy."""
+    return max(1, min(settings, df.sparkSession.sparkContext.defaultParallelism))
+
+
+def class_index(counts: list[tuple[str, int]], input_col: str = "sentiment") -> StringIndexerModel:
+    """Class index from class counts: most frequent first, ties by value.
+
+    Rows of classes outside the index are skipped when it transforms.
+    """
+    labels = [c for c, _ in sorted(counts, key=lambda cn: (-cn[1], cn[0]))]
+    return StringIndexerModel.from_labels(labels, inputCol=input_col, outputCol="label", handleInvalid="skip")
+
+
 def cross_validate(train: DataFrame, cfg: ClassifierConfig):
-    """Search the widths with the ``fold`` column; returns (cv model, scores rows)."""
-    pipeline, htf = nb_pipeline(cfg.widths[0], cfg.smoothing)
-    grid = ParamGridBuilder().addGrid(htf.numFeatures, list(cfg.widths)).build()
-    evaluator = MulticlassClassificationEvaluator(labelCol="label", predictionCol="prediction", metricName="f1")
-    cv = CrossValidator(
-        estimator=pipeline,
-        estimatorParamMaps=grid,
-        evaluator=evaluator,
-        numFolds=cfg.num_folds,
-        foldCol="fold",
-        seed=cfg.seed,
-        parallelism=cfg.parallelism,
-    )
-    cv_model = cv.fit(train)
-    scores = [float(x) for x in cv_model.avgMetrics]
+    """Choose the hash width by k-fold cross-validation on the ``fold`` column.
+
+    One aggregate gives the class counts of every fold; a held-out fold's
+    class index comes from the counts of the other folds (validation rows of
+    classes unseen there are skipped).  One Naive Bayes model is fitted per
+    fold and width, several at a time, each reading the cached training rows;
+    one pass over a fold's validation rows then scores every width at once.
+    The score is weighted F1; a width's result is the plain mean over folds
+    and the first best wins.  Returns ``(model fitted on all rows with the
+    best width, score rows)``.
+    """
+    from collections import defaultdict
+    from concurrent.futures import ThreadPoolExecutor
+
+    from phraselab.operators import metrics as mt
+
+    widths = list(cfg.widths)
+    folds = list(range(cfg.num_folds))
+    per_fold = defaultdict(dict)
+    for r in train.groupBy("fold", "sentiment").agg(F.count("*").alias("n")).collect():
+        per_fold[r["fold"]][r["sentiment"]] = r["n"]
+
+    def index_without(f: int | None) -> StringIndexerModel:
+        totals: dict[str, int] = defaultdict(int)
+        for g, classes in per_fold.items():
+            if g != f:
+                for c, n in classes.items():
+                    totals[c] += n
+        return class_index(list(totals.items()))
+
+    indexes = {f: index_without(f) for f in folds}
+
+    def fitting(f: int) -> DataFrame:
+        return indexes[f].transform(train.where(F.col("fold") != f).select("sentiment", "words"))
+
+    def evaluate(f: int, models) -> dict[int, float]:
+        scored = indexes[f].transform(train.where(F.col("fold") == f).select("sentiment", "words"))
+        for i, (htf, nb) in enumerate(models):
+            scored = htf.copy({htf.outputCol: f"_f{i}"}).transform(scored)
+            scored = nb.copy(
+                {nb.featuresCol: f"_f{i}", nb.predictionCol: f"_p{i}", nb.rawPredictionCol: "", nb.probabilityCol: ""}
+            ).transform(scored)
+        stacked = scored.select(
+            "label",
+            F.inline(
+                F.array(*[F.struct(F.lit(i).alias("widx"), F.col(f"_p{i}").alias("prediction")) for i in range(len(models))])
+            ),
+        )
+        per_width = mt.weighted(mt.per_class(mt.confusion(stacked, ["widx"]), ["widx"]), ["widx"])
+        return {r["widx"]: float(r["weighted_f1"]) for r in per_width.select("widx", "weighted_f1").collect()}
+
+    threads = cfg.parallelism or _fit_threads(train, len(widths) * len(folds))
+    with ThreadPoolExecutor(max_workers=threads) as pool:
+        fits = {(f, w): pool.submit(_fit_width, fitting(f), w, cfg.smoothing) for f in folds for w in widths}
+        evaluations = [pool.submit(evaluate, f, [fits[(f, w)].result() for w in widths]) for f in folds]
+        fold_scores = [e.result() for e in evaluations]
+    scores = [sum(fs[i] for fs in fold_scores) / len(folds) for i in range(len(widths))]
     best = max(range(len(scores)), key=lambda i: (scores[i], -i))
     rows = [
         {"num_features": int(w), "grid_index": i, "mean_f1": scores[i], "is_best": i == best}
-        for i, w in enumerate(cfg.widths)
+        for i, w in enumerate(widths)
     ]
-    return cv_model, rows
+    full_index = index_without(None)
+    htf, nb = _fit_width(full_index.transform(train.select("sentiment", "words")), widths[best], cfg.smoothing)
+    return PipelineModel(stages=[full_index, htf, nb]), rows
+
+
+def _fit_width(indexed: DataFrame, width: int, smoothing: float):
+    """Hashing of one width and the Naive Bayes model fitted on it."""
+    _, htf, nb = nb_pipeline(width, smoothing)[0].getStages()
+    return htf, nb.fit(htf.transform(indexed))
 
 
 def score(model: PipelineModel, df: DataFrame) -> DataFrame:
@@ -206,10 +269,10 @@ def train_or_reuse(spark: SparkSession, data_dir: str, cfg: ClassifierConfig | N
     if info is None:
         train = training_table(spark, data_dir, cfg, folder + "/training").persist()
         try:
-            cv_model, rows = cross_validate(train, cfg)
+            best_fit, rows = cross_validate(train, cfg)
         finally:
             train.unpersist()
-        model = scoring_model(cv_model.bestModel, cfg.stop_words)
+        model = scoring_model(best_fit, cfg.stop_words)
         best = next(r for r in rows if r["is_best"])
         spark.createDataFrame(rows, "num_features int, grid_index int, mean_f1 double, is_best boolean").coalesce(
             1

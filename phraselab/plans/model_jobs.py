@@ -76,6 +76,7 @@ def _fitted_width(spark: SparkSession, data_dir: str, width: int, cfg: clf.Class
         model = clf.fit_classifier(train, width, cfg)
         info = {"num_features": width, "labels": clf.model_labels(model), "model_dir": model_dir}
         io.save_model(model, model_dir, info)
+        return model, info
     return io.load_model(model_dir), info
 
 
@@ -133,7 +134,7 @@ def model_round_trip(spark: SparkSession, data_dir: str, width: int = ft.DEFAULT
     # Load in a fresh session: nothing cached in this one can leak into it.
     other = spark.newSession()
     loaded = PipelineModel.load(path)
-    rows = io.read_unscored(other, data_dir)
+    rows = spread(io.read_unscored(other, data_dir))
     first = clf.score(model, rows).select(
         "phrase_id",
         "phrase",

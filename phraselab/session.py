@@ -6,8 +6,11 @@ import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 WORK_SUBDIR = "phraselab"
+# Optional session setting that points one job (or a test) at its own folder.
+WORK_DIR_CONF = "spark.phraselab.workDir"
 
 
 def work_root(spark: SparkSession) -> str:
@@ -17,7 +20,12 @@ def work_root(spark: SparkSession) -> str:
     it, so that they survive the loss of any executor and are visible to
     every node.  The cluster configuration owns this setting; a checkpoint
     folder set on the context with ``setCheckpointDir`` is used otherwise.
+    ``spark.phraselab.workDir``, when set on the session, takes precedence,
+    so that one job can be given a folder of its own.
     """
+    override = spark.conf.get(WORK_DIR_CONF, None)
+    if override:
+        return override.rstrip("/")
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
@@ -52,11 +60,13 @@ def spread(df: DataFrame) -> DataFrame:
     """Give CPU-heavy row maps enough tasks.
 
     A scan of a few large row groups yields fewer tasks than cores; only then
-    is a round-robin repartition worth its shuffle.  Large inputs already
-    come in many splits and are left untouched.
+    is a repartition worth its shuffle.  Large inputs already come in many
+    splits and are left untouched.  Rows are hash-partitioned on all their
+    columns: as balanced as round-robin for distinct rows, repeatable on
+    retry without the sort that a round-robin repartition performs first.
     """
     spark = df.sparkSession
     target = spark.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
+        return df.repartition(target, *[F.col(c) for c in df.columns])
     return df

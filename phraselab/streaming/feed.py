@@ -30,6 +30,7 @@ from phraselab.functions.text import trim_class
 from phraselab.operators import stages as st
 from phraselab.operators.features import DEFAULT_WIDTH, hashed_term_counts, tokenize
 from phraselab.operators.naive_bayes import naive_bayes_table
+from phraselab.session import spread
 from phraselab.sources import io
 
 FEED_SCHEMA = T.StructType(
@@ -174,7 +175,7 @@ def read_late_labels(spark: SparkSession, folder: str) -> DataFrame:
 
 def _labelled_bucket_counts(df: DataFrame, width: int) -> DataFrame:
     """``(sentiment, bucket, count)`` per message and bucket of its cleaned tokens."""
-    cleaned = _clean(df.select("feed_id", "phrase", "sentiment"))
+    cleaned = _clean(spread(df.select("feed_id", "phrase", "sentiment")))
     tokens = tokenize(cleaned.select("feed_id", "sentiment", "coluna_stemmer"), "coluna_stemmer", "words")
     return hashed_term_counts(tokens.select("feed_id", "sentiment", "words"), width)
 

@@ -122,3 +122,22 @@ def test_cross_validation_ignores_partitioning(spark, sf0001):
     _, one = clf.cross_validate(train.repartition(1), cfg)
     _, many = clf.cross_validate(train.repartition(5), cfg)
     assert [r["mean_f1"] for r in one] == pytest.approx([r["mean_f1"] for r in many], abs=1e-12)
+
+
+def test_cross_validation_matches_stock_cross_validator(spark, sf0001):
+    from pyspark.ml.evaluation import MulticlassClassificationEvaluator
+    from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
+
+    cfg = clf.ClassifierConfig(widths=[11000, 12200, 18300])
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    train = clf.training_table(spark, sf0001, cfg, folder + "/t")
+    _, ours = clf.cross_validate(train, cfg)
+    pipeline, htf = clf.nb_pipeline(cfg.widths[0], 1.0)
+    stock = CrossValidator(
+        estimator=pipeline,
+        estimatorParamMaps=ParamGridBuilder().addGrid(htf.numFeatures, cfg.widths).build(),
+        evaluator=MulticlassClassificationEvaluator(metricName="f1"),
+        numFolds=3,
+        foldCol="fold",
+    ).fit(train)
+    assert [r["mean_f1"] for r in ours] == pytest.approx(list(stock.avgMetrics), abs=1e-12)
