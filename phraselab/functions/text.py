@@ -78,7 +78,7 @@ def remove_stop_words(c: Column | str, words: Iterable[str]) -> Column:
     if len(stop) > MAX_INLINE_STOP_WORDS:
         raise ValueError(
             f"{len(stop)} stop words is too many to inline; "
-            "use operators.text_ops.remove_stop_words_by_join"
+            "use operators.stopwords.remove_stop_words_by_join"
         )
     pieces = F.split(F.rtrim(_col(c)), " ", -1)
     if stop:

@@ -1,0 +1,47 @@
+"""Stop-word removal for stop lists of any size.
+
+Small lists (the usual case) become a literal array inside one native
+expression (``functions.text.remove_stop_words``).  A list too large to
+inline is applied with a join instead: words are exploded with their
+positions, stop words removed by a left anti join (Spark broadcasts the
+list when its measured size allows, and shuffles otherwise), and each
+row's remaining words are put back in order.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from phraselab.functions import text
+
+
+def remove_stop_words_by_join(df: DataFrame, text_col: str, stop_words: DataFrame, out_col: str) -> DataFrame:
+    """``df`` with ``out_col`` = ``text_col`` without the words of ``stop_words`` (column ``word``).
+
+    Same rule as the inline version: trailing spaces removed, split at every
+    single space, exact matches dropped, the rest joined by single spaces;
+    null text stays null.
+    """
+    rows = df.withColumn("_row", F.monotonically_increasing_id())
+    pieces = rows.select(
+        "_row", F.posexplode_outer(F.split(F.rtrim(F.col(text_col)), " ", -1)).alias("_pos", "_word")
+    )
+    kept = pieces.join(stop_words.select(F.col("word").alias("_word")).distinct(), "_word", "left_anti")
+    rebuilt = kept.groupBy("_row").agg(
+        F.array_join(
+            F.transform(F.array_sort(F.collect_list(F.struct("_pos", "_word"))), lambda p: p["_word"]), " "
+        ).alias("_rebuilt"),
+        F.count("_word").alias("_n"),
+    )
+    joined = rows.join(rebuilt, "_row", "left")
+    value = F.when(F.col(text_col).isNull(), F.lit(None)).otherwise(F.coalesce(F.col("_rebuilt"), F.lit("")))
+    return joined.withColumn(out_col, value).drop("_row", "_rebuilt", "_n")
+
+
+def remove_stop_words(df: DataFrame, text_col: str, stop_words: DataFrame, out_col: str) -> DataFrame:
+    """Inline the list when it is small enough, else remove the words with a join."""
+    head = stop_words.select("word").distinct().limit(text.MAX_INLINE_STOP_WORDS + 1).collect()
+    if len(head) <= text.MAX_INLINE_STOP_WORDS:
+        return df.withColumn(out_col, text.remove_stop_words(F.col(text_col), [r["word"] for r in head]))
+    return remove_stop_words_by_join(df, text_col, stop_words, out_col)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from phraselab.functions import stemming, text
 from phraselab.operators import features as ft
 from phraselab.operators import stages as st
+from phraselab.operators.stopwords import remove_stop_words as remove_stop_words_any_size
 from phraselab.operators.topk import top_k_per_group
 from phraselab.plans.classifier import clean
 from phraselab.sources import io
@@ -45,9 +46,9 @@ def fold_ascii(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def remove_stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Phrases with the stop list's words removed (case-sensitive)."""
-    df = _phrases(spark, data_dir)
-    words = io.stop_word_list(io.ingest_stop_list(spark, data_dir))
-    return df.select("phrase_id", text.remove_stop_words("phrase", words).alias("without_stop"))
+    df = _phrases(spark, data_dir).select("phrase_id", "phrase")
+    out = remove_stop_words_any_size(df, "phrase", io.ingest_stop_list(spark, data_dir), "without_stop")
+    return out.select("phrase_id", "without_stop")
 
 
 def stem_corpus(spark: SparkSession, data_dir: str) -> DataFrame:

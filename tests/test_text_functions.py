@@ -142,3 +142,15 @@ def _strip_tags_scan(s):
 @given(st.lists(st.text(alphabet="ab<>\n\r ", max_size=20), min_size=1, max_size=8))
 def test_strip_tags_matches_scanner(spark, values):
     assert _apply(spark, text.strip_tags, values) == [_strip_tags_scan(v) for v in values]
+
+
+def test_stop_words_by_join_equals_inline(spark, sf0001):
+    from phraselab.operators.stopwords import remove_stop_words_by_join
+    from phraselab.sources import io
+
+    stop = io.ingest_stop_list(spark, sf0001)
+    words = io.stop_word_list(stop)
+    df = spark.read.parquet(f"{sf0001}/phrases.parquet").select("phrase_id", "phrase")
+    by_join = remove_stop_words_by_join(df, "phrase", stop, "o").select("phrase_id", "phrase", "o")
+    inline = df.select("phrase_id", "phrase", text.remove_stop_words("phrase", words).alias("o"))
+    assert sorted(by_join.collect()) == sorted(inline.collect())
