@@ -99,10 +99,16 @@ def _rules(w: Column, rules, condition) -> Column:
     return expr.otherwise(w)
 
 
+def _lower_and_cut(w: Column) -> Column:
+    """Lowercase per character (U+0130 and capital sigma mapped as single
+    characters) and keep the first 500 characters."""
+    return F.lower(F.translate(w, "İΣ", "iσ")).substr(1, MAX_WORD_CHARS)
+
+
 def _prepare(w: Column) -> Column:
-    lowered = F.lower(F.translate(w, "İΣ", "iσ")).substr(1, MAX_WORD_CHARS)
-    marked = F.regexp_replace(F.regexp_replace(lowered, "(^|[aeiou])y", "$1Y"), "yy", "yY")
-    return F.when(F.length(lowered) > 2, marked).otherwise(F.concat(lowered, F.lit(_SHORT)))
+    """Mark consonant ``y`` as ``Y``; give words of one or two letters the sentinel."""
+    marked = F.regexp_replace(F.regexp_replace(w, "(^|[aeiou])y", "$1Y"), "yy", "yY")
+    return F.when(F.length(w) > 2, marked).otherwise(F.concat(w, F.lit(_SHORT)))
 
 
 def _step1a(w: Column) -> Column:
@@ -173,6 +179,7 @@ def _finish(w: Column) -> Column:
 
 
 _STEPS = [
+    _lower_and_cut,
     _prepare,
     _step1a,
     _step1b_strip,
@@ -195,7 +202,7 @@ def extract_words(c: Column | str) -> Column:
 
 def normalise_words(words: Column) -> Column:
     """Lowercase every word character by character and cut it to 500 chars."""
-    return F.transform(words, lambda w: F.lower(F.translate(w, "İΣ", "iσ")).substr(1, MAX_WORD_CHARS))
+    return F.transform(words, _lower_and_cut)
 
 
 def stem_words(words: Column) -> Column:
@@ -212,8 +219,11 @@ def stem_word(word: Column) -> Column:
 
 
 def join_stems(stems: Column) -> Column:
-    """Stems in order, each followed by one space; no stems gives ''."""
-    return F.when(F.size(stems) > 0, F.concat(F.array_join(stems, " "), F.lit(" "))).otherwise(F.lit(""))
+    """Stems in order, each followed by one space; no stems gives ''.
+
+    The array is referenced once, so its (expensive) expression is built once.
+    """
+    return F.array_join(F.transform(stems, lambda s: F.concat(s, F.lit(" "))), "")
 
 
 def stem_text(c: Column | str) -> Column:
