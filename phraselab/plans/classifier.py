@@ -88,6 +88,24 @@ def training_table(spark: SparkSession, data_dir: str, cfg: ClassifierConfig, pa
     return spark.read.parquet(path)
 
 
+def shared_training_table(spark: SparkSession, data_dir: str, cfg: ClassifierConfig) -> DataFrame:
+    """The cleaned training rows of one input version and split, written once
+    and shared by every job that fits on them (tuning, single fits, tables)."""
+    data_cfg = ClassifierConfig(
+        seed=cfg.seed,
+        test_fraction=cfg.test_fraction,
+        num_folds=cfg.num_folds,
+        split_by=cfg.split_by,
+        stop_words=cfg.stop_words,
+        widths=[],
+    )
+    path = run_folder(spark, data_dir, data_cfg, job="training") + "/table"
+    if io.completion_info(spark, path) is None:
+        training_table(spark, data_dir, cfg, path)
+        io.mark_complete(spark, path, {})
+    return spark.read.parquet(path)
+
+
 def nb_pipeline(width: int, smoothing: float) -> tuple[Pipeline, object]:
     """Class index, hashing and Naive Bayes over a ``words`` column."""
     indexer = StringIndexer(
@@ -267,7 +285,7 @@ def train_or_reuse(spark: SparkSession, data_dir: str, cfg: ClassifierConfig | N
     info = io.completion_info(spark, model_dir)
     reused_model = info is not None
     if info is None:
-        train = training_table(spark, data_dir, cfg, folder + "/training").persist()
+        train = shared_training_table(spark, data_dir, cfg).persist()
         try:
             best_fit, rows = cross_validate(train, cfg)
         finally:

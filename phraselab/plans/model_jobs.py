@@ -44,12 +44,7 @@ def index_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _indexed_training_tokens(spark: SparkSession, data_dir: str, cfg: clf.ClassifierConfig) -> DataFrame:
     """Cleaned, tokenized training rows with their class index ``label``."""
-    folder = clf.run_folder(spark, data_dir, cfg, job="training")
-    table = folder + "/training"
-    if io.completion_info(spark, table) is None:
-        clf.training_table(spark, data_dir, cfg, table)
-        io.mark_complete(spark, table, {})
-    train = spark.read.parquet(table)
+    train = clf.shared_training_table(spark, data_dir, cfg)
     index = ft.index_labels(train).select("sentiment", "label")
     # The class index has one row per class; Spark broadcasts it when its
     # measured size is under the broadcast threshold, else it shuffles.
@@ -71,8 +66,7 @@ def _fitted_width(spark: SparkSession, data_dir: str, width: int, cfg: clf.Class
     model_dir = folder + "/model"
     info = io.completion_info(spark, model_dir)
     if info is None:
-        table = folder + "/training"
-        train = clf.training_table(spark, data_dir, cfg, table)
+        train = clf.shared_training_table(spark, data_dir, cfg)
         model = clf.fit_classifier(train, width, cfg)
         info = {"num_features": width, "labels": clf.model_labels(model), "model_dir": model_dir}
         io.save_model(model, model_dir, info)
