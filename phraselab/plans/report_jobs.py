@@ -372,3 +372,46 @@ SELECT x.run_id AS run_a, y.run_id AS run_b, CAST(count(*) AS BIGINT) AS common,
 FROM a x JOIN a y ON x.phrase_id = y.phrase_id AND x.run_id < y.run_id
 GROUP BY x.run_id, y.run_id
 """
+
+
+# --- reports added beyond the evaluation basics -----------------------------
+
+
+def misclassified_stems(spark: SparkSession, data_dir: str, k: int = 20, min_rows: int = 5) -> DataFrame:
+    """Per run, the stems most over-represented in its wrong predictions.
+
+    Each logged prediction with a true class is joined (on ``phrase_id``) to
+    the cleaned text of its phrase; a stem's lift is its smoothed share of
+    wrong rows over its smoothed share of right rows.  Stems in fewer than
+    ``min_rows`` rows of a run are left out; the ``k`` highest lifts per run
+    are returned with their row counts, ties by stem.
+    """
+    from phraselab.operators import features as ft
+    from phraselab.plans.classifier import clean
+    from phraselab.sources import io
+    from phraselab.session import spread
+
+    log = mt.counted(_log(spark, data_dir)).select(
+        "run_id", "phrase_id", (F.col("label") == F.col("prediction")).alias("right")
+    )
+    texts = spread(io.read_phrases(spark, data_dir).select("phrase_id", "phrase").dropDuplicates(["phrase_id"]))
+    stems = clean(texts).select("phrase_id", F.array_distinct(ft.stems_of(F.col("coluna_stemmer"))).alias("stems"))
+    rows = log.join(stems, "phrase_id")
+    per_run = rows.groupBy("run_id").agg(
+        F.sum(F.when(F.col("right"), 1).otherwise(0)).alias("n_right"),
+        F.sum(F.when(F.col("right"), 0).otherwise(1)).alias("n_wrong"),
+    )
+    exploded = ft.drop_empty(rows.select("run_id", "right", ft.explode_computed("stems").alias("stem")), "stem")
+    counts = exploded.groupBy("run_id", "stem").agg(
+        F.sum(F.when(F.col("right"), 0).otherwise(1)).cast("bigint").alias("wrong_rows"),
+        F.sum(F.when(F.col("right"), 1).otherwise(0)).cast("bigint").alias("right_rows"),
+    )
+    lift = ((F.col("wrong_rows") + 1) / (F.col("n_wrong") + 2)) / ((F.col("right_rows") + 1) / (F.col("n_right") + 2))
+    scored = (
+        counts.where(F.col("wrong_rows") + F.col("right_rows") >= min_rows)
+        .join(per_run, "run_id")
+        .withColumn("lift", lift)
+        .select("run_id", "stem", "wrong_rows", "right_rows", "lift")
+    )
+    ranked = top_k_per_group(scored, ["run_id"], [F.col("lift").desc(), F.col("stem").asc()], k, salt_of=["stem"])
+    return ranked.select("run_id", "rank", "stem", "wrong_rows", "right_rows", "lift")

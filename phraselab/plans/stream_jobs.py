@@ -115,3 +115,35 @@ SELECT p.run_id, CAST(count(*) AS BIGINT) AS n,
 FROM prediction_log p JOIN l ON p.phrase_id = l.phrase_id AND l.r = 1
 GROUP BY p.run_id
 """
+
+
+def feed_lateness_profile(spark: SparkSession, data_dir: str, lateness_hours: int = 2) -> DataFrame:
+    """How late feed messages arrive, per UTC hour of arrival.
+
+    Each message counts once (its first delivery).  Its kind is ``no_time``
+    (no event time), ``skewed`` (arrived before its event time), ``on_time``
+    (arrived within its event hour), ``late`` (after the hour but within the
+    lateness allowance) or ``too_late``.  One row per arrival hour and kind:
+    ``arrival_hour``, ``kind``, ``n``, and ``share`` of that hour's messages.
+    """
+    from pyspark.sql import Window
+
+    feed = spark.read.schema(fd.FEED_SCHEMA).parquet(_source(data_dir))
+    first = feed.groupBy("feed_id").agg(F.min_by(F.struct("event_time", "arrival_time"), "arrival_time").alias("m"))
+
+    def hour(c):
+        return F.timestamp_seconds(F.floor(F.unix_seconds(c) / 3600) * 3600)
+
+    event, arrival = F.col("m.event_time"), F.col("m.arrival_time")
+    window_end = hour(event) + F.expr("INTERVAL 1 HOUR")
+    kind = (
+        F.when(event.isNull(), "no_time")
+        .when(arrival < event, "skewed")
+        .when(arrival < window_end, "on_time")
+        .when(arrival <= window_end + F.expr(f"INTERVAL {lateness_hours} HOURS"), "late")
+        .otherwise("too_late")
+    )
+    counts = first.select(hour(arrival).alias("arrival_hour"), kind.alias("kind")).groupBy("arrival_hour", "kind").agg(
+        F.count("*").alias("n")
+    )
+    return counts.withColumn("share", F.col("n") / F.sum("n").over(Window.partitionBy("arrival_hour")))
