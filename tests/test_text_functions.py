@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from phraselab.functions import stemming, text
 from phraselab.operators.features import tokenize
 from phraselab.plans.classifier import clean
-from tests import porter_reference
+from tests import porter_oracle
 
 CASES = json.loads(
     r"""
@@ -94,7 +94,7 @@ def test_stemmer_matches_plain_oracle_on_corpus(spark, sf001):
     """Every phrase of the small corpus, odd rows included, stems as the oracle does."""
     df = spark.read.parquet(f"{sf001}/phrases.parquet").select("phrase")
     rows = df.select("phrase", stemming.stem_text("phrase").alias("s")).collect()
-    bad = [r.phrase for r in rows if porter_reference.stem_text(r.phrase) != r.s]
+    bad = [r.phrase for r in rows if porter_oracle.stem_text(r.phrase) != r.s]
     assert bad == []
 
 
@@ -103,14 +103,14 @@ def test_stemmer_on_odd_table(spark):
 
     odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd", "phrases.parquet")
     rows = spark.read.parquet(odd).select("phrase", stemming.stem_text("phrase").alias("s")).collect()
-    assert [r.phrase for r in rows if porter_reference.stem_text(r.phrase) != r.s] == []
+    assert [r.phrase for r in rows if porter_oracle.stem_text(r.phrase) != r.s] == []
 
 
 @settings(max_examples=30, deadline=None)
 @given(st.lists(st.text(alphabet="aeiouybcdlmnrstgzwxYéàü IİΣ<>-'", max_size=25), min_size=1, max_size=8))
 def test_stemmer_random_words(spark, words):
     got = _apply(spark, stemming.stem_text, words)
-    assert got == [porter_reference.stem_text(w) for w in words]
+    assert got == [porter_oracle.stem_text(w) for w in words]
 
 
 @settings(max_examples=20, deadline=None)
