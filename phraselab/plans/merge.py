@@ -27,8 +27,10 @@ def read_current(spark: SparkSession, table: str) -> DataFrame:
     return spark.read.parquet(f"{table}/v={current_version(spark, table)}").select(*COLUMNS)
 
 
-def _publish(spark: SparkSession, df: DataFrame, table: str, version: int) -> None:
-    df.write.mode("overwrite").parquet(f"{table}/v={version}")
+def _publish(spark: SparkSession, df: DataFrame, table: str, version: int, info: dict) -> None:
+    folder = f"{table}/v={version}"
+    df.write.mode("overwrite").parquet(folder)
+    io.mark_complete(spark, folder, info)
     io.write_text(spark, table + "/_CURRENT", str(version))
 
 
@@ -67,12 +69,19 @@ def merge(current: DataFrame, feed: DataFrame) -> DataFrame:
     )
 
 
-def merge_feed(spark: SparkSession, data_dir: str, feed: DataFrame, table: str) -> DataFrame:
-    """Apply ``feed`` to the table at ``table`` (created from the phrases when absent)."""
+def merge_feed(spark: SparkSession, data_dir: str, feed: DataFrame, table: str, feed_key: str | None = None) -> DataFrame:
+    """Apply ``feed`` to the table at ``table`` (created from the phrases when absent).
+
+    ``feed_key`` names the feed's version; applying the version the current
+    table already holds writes nothing.  Merging is idempotent either way.
+    """
     version = current_version(spark, table)
     if version is None:
-        _publish(spark, base_table(spark, data_dir), table, 0)
+        _publish(spark, base_table(spark, data_dir), table, 0, {"feed": None})
         version = 0
+    applied = io.completion_info(spark, f"{table}/v={version}") or {}
+    if feed_key is not None and applied.get("feed") == feed_key:
+        return read_current(spark, table)
     merged = merge(read_current(spark, table), feed)
-    _publish(spark, merged, table, version + 1)
+    _publish(spark, merged, table, version + 1, {"feed": feed_key})
     return read_current(spark, table)

@@ -77,7 +77,7 @@ def merge_feed_into_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
 
     table = work_path(spark, "merged_phrases", clf.input_fingerprint(spark, [table_path(data_dir, "phrases")]))
     feed = spark.read.schema(fd.FEED_SCHEMA).parquet(_source(data_dir))
-    return merge_feed(spark, data_dir, feed, table)
+    return merge_feed(spark, data_dir, feed, table, clf.input_fingerprint(spark, [_source(data_dir)]))
 
 
 # --- final results of feed jobs in plain SQL, over views named after the tables --
