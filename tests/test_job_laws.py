@@ -94,3 +94,34 @@ def test_class_term_count_estimates_bound(spark, sf0001):
     got = {(r.sentiment, r.stem): r.approx_n for r in sketch_jobs.approx_class_term_counts(spark, sf0001).collect()}
     assert got.keys() >= exact.keys()
     assert all(got[k] >= n for k, n in exact.items())
+
+
+def test_merge_rules_on_built_rows(spark):
+    from datetime import datetime
+
+    from phraselab.plans.merge import merge
+    from phraselab.streaming.feed import FEED_SCHEMA
+
+    base = spark.createDataFrame(
+        [(1, 10, "old one", "2", "base"), (2, 20, "old two", "3", "base")],
+        "phrase_id long, sentence_id long, phrase string, sentiment string, origin string",
+    )
+    t = datetime(2026, 3, 1, 12, 0, 0)
+    later = datetime(2026, 3, 1, 13, 0, 0)
+    feed = spark.createDataFrame(
+        [
+            (100, 1, 10, "fixed one", " 4 ", t, t),        # correction of phrase 1
+            (101, 1, 10, "fixed again", "0", later, later),  # a later correction wins
+            (102, 2, 20, "ignored", None, later, later),     # unlabelled: no change
+            (103, 2, 20, "ignored too", "1", None, later),   # no event time: no change
+            (104, 3, 30, "new phrase", "\t2", t, t),         # new phrase
+            (105, 3, 30, "new phrase", "\t2", t, later),     # redelivery of 104
+        ],
+        FEED_SCHEMA,
+    )
+    got = {r.phrase_id: r for r in merge(base, feed).collect()}
+    assert (got[1].phrase, got[1].sentiment, got[1].origin) == ("fixed again", "0", "feed")
+    assert (got[2].phrase, got[2].sentiment, got[2].origin) == ("old two", "3", "base")
+    assert (got[3].phrase, got[3].sentiment, got[3].origin, got[3].sentence_id) == ("new phrase", "2", "feed", 30)
+    again = {r.phrase_id: r for r in merge(merge(base, feed), feed).collect()}
+    assert again == got
