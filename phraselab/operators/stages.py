@@ -175,3 +175,36 @@ def cleaning_stages(input_col: str = "phrase", stop_words: list[str] | None = No
         fourth,
         PorterStem(inputCol=names[3], outputCol=names[4]),
     ]
+
+
+class CleanText(Transformer, HasInputCol, DefaultParamsReadable, DefaultParamsWritable):
+    """The whole cleaning chain as one saveable stage.
+
+    Adds the five columns of :func:`cleaning_stages` and, when
+    ``tokenTextCol`` is set, that column holding ``coluna_stemmer`` with null
+    taken as '' (ready for a tokenizer).  It computes exactly what the five
+    separate stages compute; inside a saved model one stage saves and loads
+    faster than five.
+    """
+
+    stopWords = Param(
+        Params._dummy(), "stopWords", "words to remove before stemming; unset keeps the second fold",
+        typeConverter=TypeConverters.toListString,
+    )
+    tokenTextCol = Param(
+        Params._dummy(), "tokenTextCol", "column for the stemmed text with null as ''", typeConverter=TypeConverters.toString
+    )
+
+    @keyword_only
+    def __init__(self, *, inputCol: str | None = None, stopWords: list[str] | None = None, tokenTextCol: str | None = None):
+        super().__init__()
+        self._set(**self._input_kwargs)
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        words = self.getOrDefault(self.stopWords) if self.isSet(self.stopWords) else None
+        out = dataset
+        for stage in cleaning_stages(self.getInputCol(), words):
+            out = stage.transform(out)
+        if self.isSet(self.tokenTextCol):
+            out = out.withColumn(self.getOrDefault(self.tokenTextCol), F.coalesce(F.col(CLEAN_COLUMNS[-1]), F.lit("")))
+        return out

@@ -119,10 +119,12 @@ def nb_pipeline(width: int, smoothing: float) -> tuple[Pipeline, object]:
 def scoring_model(fitted: PipelineModel, stop_words: list[str] | None = None) -> PipelineModel:
     """A raw-text model: cleaning + tokenizer + the fitted hashing and NB + class values."""
     indexer, htf, nb = fitted.stages
+    cleaning = st.CleanText(inputCol="phrase", tokenTextCol="tokens_text")
+    if stop_words is not None:
+        cleaning.set(cleaning.stopWords, list(stop_words))
     return PipelineModel(
         stages=[
-            *st.cleaning_stages("phrase", stop_words),
-            st.ExpressionStage(inputCol="coluna_stemmer", outputCol="tokens_text", expression="coalesce({input}, '')"),
+            cleaning,
             Tokenizer(inputCol="tokens_text", outputCol="words"),
             htf,
             nb,

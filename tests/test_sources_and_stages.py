@@ -141,3 +141,19 @@ def test_cross_validation_matches_stock_cross_validator(spark, sf0001):
         foldCol="fold",
     ).fit(train)
     assert [r["mean_f1"] for r in ours] == pytest.approx(list(stock.avgMetrics), abs=1e-12)
+
+
+def test_clean_text_stage_equals_separate_stages(spark, sf0001):
+    df = spark.read.parquet(f"{sf0001}/phrases.parquet").select("phrase_id", "phrase")
+    for words in (None, ["the", "a"]):
+        separate = PipelineModel(stages=st.cleaning_stages("phrase", words)).transform(df)
+        stage = st.CleanText(inputCol="phrase")
+        if words is not None:
+            stage.set(stage.stopWords, words)
+        assert sorted(stage.transform(df).collect()) == sorted(separate.collect())
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    stage = st.CleanText(inputCol="phrase", stopWords=["the"], tokenTextCol="t")
+    PipelineModel(stages=[stage]).write().overwrite().save(folder + "/m")
+    loaded = PipelineModel.load(folder + "/m").stages[0]
+    assert loaded.getOrDefault(loaded.stopWords) == ["the"]
+    assert sorted(loaded.transform(df).collect()) == sorted(stage.transform(df).collect())
