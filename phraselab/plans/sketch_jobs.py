@@ -23,22 +23,20 @@ KLL_K = 2000
 
 
 def approx_distinct_stems(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct stems per class, and over all rows (``sentiment`` null)."""
+    """Estimated distinct stems per class, and over all rows (``sentiment`` null).
+
+    One pass: a rollup builds a sketch per class and one for all rows
+    (rows without a class only count in the latter).
+    """
     rows = stems_by_class(spark, data_dir, labelled_only=False)
-    per_class = (
-        ft.drop_empty(rows.select("sentiment", ft.explode_computed("stems").alias("stem")), "stem")
-        .groupBy("sentiment")
-        .agg(F.hll_sketch_agg("stem", HLL_LG_K).alias("sketch"))
-        .cache()
-    )
-    classes = per_class.where(F.col("sentiment").isNotNull()).select(
-        "sentiment", F.hll_sketch_estimate("sketch").cast("double").alias("approx_stems")
+    stems = ft.drop_empty(rows.select("sentiment", ft.explode_computed("stems").alias("stem")), "stem")
+    sketches = stems.rollup("sentiment").agg(
+        F.hll_sketch_agg("stem", HLL_LG_K).alias("sketch"), F.grouping("sentiment").alias("is_total")
     )
-    # Rows without a class are only part of the overall figure.
-    overall = per_class.agg(F.hll_union_agg("sketch").alias("sketch")).select(
-        F.lit(None).cast("string").alias("sentiment"), F.hll_sketch_estimate("sketch").cast("double").alias("approx_stems")
+    return sketches.where((F.col("is_total") == 1) | F.col("sentiment").isNotNull()).select(
+        F.when(F.col("is_total") == 0, F.col("sentiment")).alias("sentiment"),
+        F.hll_sketch_estimate("sketch").cast("double").alias("approx_stems"),
     )
-    return classes.unionByName(overall)
 
 
 def approx_heavy_stems(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:
