@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from phraselab.operators import metrics as mt
 from phraselab.plans import classifier as clf
 from phraselab.plans.model_jobs import _tuned
-from phraselab.sources import io
 from phraselab.session import fresh_path, read_table, table_path, work_path
 from phraselab.streaming import feed as fd
 

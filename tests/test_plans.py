@@ -1,7 +1,6 @@
 """Physical plan properties: cleaning stays in the JVM, scans are pruned,
 aggregates combine map-side."""
 
-from pyspark.sql import functions as F
 
 from phraselab.plans import report_jobs, text_jobs
 from phraselab.plans.classifier import clean
