@@ -15,7 +15,8 @@ later ``arrival_time``.  Every job:
   restarting it at any point neither loses nor repeats a message.
 
 ``run_*`` functions start a query over whatever has arrived
-(``availableNow``) and wait for it; ``read_*`` functions read the final
+(``availableNow``) and wait for it, or keep it running when
+``spark.phraselab.streamInterval`` is set; ``read_*`` functions read the
 result from the sink.
 """
 
@@ -23,6 +24,7 @@ from __future__ import annotations
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -46,6 +48,8 @@ FEED_SCHEMA = T.StructType(
 )
 
 DEFAULT_LATENESS = "2 hours"
+# Session setting that turns the feed jobs into continuously running queries.
+STREAM_INTERVAL_CONF = "spark.phraselab.streamInterval"
 
 
 def feed_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -69,11 +73,24 @@ def first_deliveries(stream: DataFrame) -> DataFrame:
     return stream.dropDuplicates(["feed_id"]).withColumn("sentiment", trim_class("sentiment"))
 
 
-def _run(writer, checkpoint: str, name: str) -> None:
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).queryName(name).start()
+def _run(writer, checkpoint: str, name: str) -> StreamingQuery:
+    """Start a query with its checkpoint.
+
+    By default it processes what has arrived (``availableNow``) and returns
+    once done.  With ``spark.phraselab.streamInterval`` set on the session
+    (e.g. ``"1 minute"``) it keeps running with that trigger interval and
+    returns the running query.
+    """
+    spark = SparkSession.getActiveSession()
+    interval = spark.conf.get(STREAM_INTERVAL_CONF, None) if spark is not None else None
+    writer = writer.option("checkpointLocation", checkpoint).queryName(name)
+    if interval:
+        return writer.trigger(processingTime=interval).start()
+    query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
+    return query
 
 
 def _clean(df: DataFrame) -> DataFrame:
@@ -83,12 +100,12 @@ def _clean(df: DataFrame) -> DataFrame:
 # --- cleaned feed -------------------------------------------------------------
 
 
-def run_clean_feed(spark: SparkSession, source: str, folder: str, max_files_per_trigger: int | None = None) -> None:
+def run_clean_feed(spark: SparkSession, source: str, folder: str, max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Clean every new message into ``folder/table`` (Parquet file sink)."""
     rows = _clean(first_deliveries(feed_stream(spark, source, max_files_per_trigger))).select(
         "feed_id", "phrase_id", "sentiment", "event_time", "coluna_stemmer"
     )
-    _run(rows.writeStream.format("parquet").option("path", folder + "/table"), folder + "/checkpoint", "clean_feed")
+    return _run(rows.writeStream.format("parquet").option("path", folder + "/table"), folder + "/checkpoint", "clean_feed")
 
 
 def read_clean_feed(spark: SparkSession, folder: str) -> DataFrame:
@@ -100,7 +117,7 @@ def read_clean_feed(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_score_feed(
     spark: SparkSession, source: str, model_dir: str, folder: str, max_files_per_trigger: int | None = None
-) -> None:
+) -> StreamingQuery:
     """Score every new unlabelled message with the saved model (loaded once)."""
     from phraselab.plans.classifier import score
 
@@ -109,7 +126,7 @@ def run_score_feed(
     rows = score(model, fresh.drop("sentiment")).select(
         "feed_id", "phrase_id", "prediction", "predicted_sentiment", F.col("probability_arr").alias("probability")
     )
-    _run(rows.writeStream.format("parquet").option("path", folder + "/table"), folder + "/checkpoint", "score_feed")
+    return _run(rows.writeStream.format("parquet").option("path", folder + "/table"), folder + "/checkpoint", "score_feed")
 
 
 def read_score_feed(spark: SparkSession, folder: str) -> DataFrame:
@@ -134,7 +151,7 @@ def run_label_counts(
     folder: str,
     lateness: str = DEFAULT_LATENESS,
     max_files_per_trigger: int | None = None,
-) -> None:
+) -> StreamingQuery:
     """Record counted and too-late labelled messages.
 
     A labelled message counts in the UTC hour of its ``event_time`` when it
@@ -149,12 +166,13 @@ def run_label_counts(
     labelled = _hour_window(stream.where(F.col("sentiment").isNotNull()), lateness)
     counted = labelled.where("timely").dropDuplicates(["feed_id"]).select("feed_id", "window_start", "sentiment")
     late = labelled.where(~F.col("timely")).drop("timely", "window_start")
-    _run(
+    counting = _run(
         counted.writeStream.format("parquet").option("path", folder + "/counted"),
         folder + "/checkpoint_counted",
         "label_counts",
     )
     _run(late.writeStream.format("parquet").option("path", folder + "/late"), folder + "/checkpoint_late", "late_labels")
+    return counting
 
 
 def read_label_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -182,7 +200,7 @@ def _labelled_bucket_counts(df: DataFrame, width: int) -> DataFrame:
 
 def run_class_term_counts(
     spark: SparkSession, source: str, folder: str, width: int = DEFAULT_WIDTH, max_files_per_trigger: int | None = None
-) -> None:
+) -> StreamingQuery:
     """Per batch, add labelled messages' bucket counts as a partial aggregate.
 
     Each batch writes ``terms/batch=<id>`` and ``rows/batch=<id>`` with
@@ -199,7 +217,7 @@ def run_class_term_counts(
         finally:
             batch.unpersist()
 
-    _run(labelled.writeStream.foreachBatch(write_batch), folder + "/checkpoint", "class_term_counts")
+    return _run(labelled.writeStream.foreachBatch(write_batch), folder + "/checkpoint", "class_term_counts")
 
 
 def _write_partials(batch: DataFrame, batch_id: int, folder: str, width: int) -> None:
@@ -237,7 +255,7 @@ def run_incremental_model(
     width: int = DEFAULT_WIDTH,
     smoothing: float = 1.0,
     max_files_per_trigger: int | None = None,
-) -> None:
+) -> StreamingQuery:
     """Add each batch's labelled messages to the counts and republish the model.
 
     Running totals are versioned by batch id: version ``b`` is version ``b-1``
@@ -278,7 +296,7 @@ def run_incremental_model(
         model.write.mode("overwrite").parquet(f"{folder}/model/v={batch_id}")
         io.write_text(spark, f"{folder}/model/_LATEST", str(batch_id))
 
-    _run(labelled.writeStream.foreachBatch(publish), folder + "/checkpoint", "incremental_model")
+    return _run(labelled.writeStream.foreachBatch(publish), folder + "/checkpoint", "incremental_model")
 
 
 def _latest_version(spark: SparkSession, folder: str, before: int) -> int | None:
@@ -330,7 +348,7 @@ def latest_feed_labels(feed: DataFrame) -> DataFrame:
     ).select("phrase_id", "latest.*")
 
 
-def run_feed_labels(spark: SparkSession, source: str, folder: str, max_files_per_trigger: int | None = None) -> None:
+def run_feed_labels(spark: SparkSession, source: str, folder: str, max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Per batch, keep each phrase's latest label within the batch (a partial)."""
     stream = feed_stream(spark, source, max_files_per_trigger)
 
@@ -340,7 +358,7 @@ def run_feed_labels(spark: SparkSession, source: str, folder: str, max_files_per
         )
         partial.write.mode("overwrite").parquet(f"{folder}/labels/batch={batch_id}")
 
-    _run(stream.writeStream.foreachBatch(write_batch), folder + "/checkpoint", "feed_labels")
+    return _run(stream.writeStream.foreachBatch(write_batch), folder + "/checkpoint", "feed_labels")
 
 
 def read_feed_labels(spark: SparkSession, folder: str) -> DataFrame:

@@ -109,3 +109,20 @@ def test_incremental_model_equals_batch_fit(spark, sf0001, feed_parts):
     assert got.keys() == want.keys()
     for k, (p, ll) in want.items():
         assert got[k][0] == pytest.approx(p, abs=1e-12) and got[k][1] == pytest.approx(ll, abs=1e-12)
+
+
+def test_clean_feed_keeps_running_with_an_interval(spark, sf0001, feed_parts):
+    folder, staged, live, names = feed_parts
+    out = os.path.join(folder, "continuous")
+    _arrive(staged, live, names[:1])
+    spark.conf.set(fd.STREAM_INTERVAL_CONF, "1 second")
+    try:
+        query = fd.run_clean_feed(spark, live, out, max_files_per_trigger=1)
+        assert query.isActive
+        query.processAllAvailable()
+        _arrive(staged, live, names[1:])
+        query.processAllAvailable()
+        query.stop()
+    finally:
+        spark.conf.unset(fd.STREAM_INTERVAL_CONF)
+    assert sorted(fd.read_clean_feed(spark, out).collect()) == _expected_clean(spark, sf0001)
