@@ -180,8 +180,6 @@ def cross_validate(train: DataFrame, cfg: ClassifierConfig):
     from collections import defaultdict
     from concurrent.futures import ThreadPoolExecutor
 
-    from phraselab.operators import metrics as mt
-
     widths = list(cfg.widths)
     folds = list(range(cfg.num_folds))
     per_fold = defaultdict(dict)
@@ -202,20 +200,8 @@ def cross_validate(train: DataFrame, cfg: ClassifierConfig):
         return indexes[f].transform(train.where(F.col("fold") != f).select("sentiment", "words"))
 
     def evaluate(f: int, models) -> dict[int, float]:
-        scored = indexes[f].transform(train.where(F.col("fold") == f).select("sentiment", "words"))
-        for i, (htf, nb) in enumerate(models):
-            scored = htf.copy({htf.outputCol: f"_f{i}"}).transform(scored)
-            scored = nb.copy(
-                {nb.featuresCol: f"_f{i}", nb.predictionCol: f"_p{i}", nb.rawPredictionCol: "", nb.probabilityCol: ""}
-            ).transform(scored)
-        stacked = scored.select(
-            "label",
-            F.inline(
-                F.array(*[F.struct(F.lit(i).alias("widx"), F.col(f"_p{i}").alias("prediction")) for i in range(len(models))])
-            ),
-        )
-        per_width = mt.weighted(mt.per_class(mt.confusion(stacked, ["widx"]), ["widx"]), ["widx"])
-        return {r["widx"]: float(r["weighted_f1"]) for r in per_width.select("widx", "weighted_f1").collect()}
+        indexed = indexes[f].transform(train.where(F.col("fold") == f).select("sentiment", "words"))
+        return weighted_f1_per_model(indexed, models)
 
     threads = cfg.parallelism or _fit_threads(train, len(widths) * len(folds))
     with ThreadPoolExecutor(max_workers=threads) as pool:
@@ -233,6 +219,37 @@ def cross_validate(train: DataFrame, cfg: ClassifierConfig):
     return PipelineModel(stages=[full_index, htf, nb]), rows
 
 
+def weighted_f1_per_model(indexed: DataFrame, models) -> dict[int, float]:
+    """Weighted F1 of several (hashing, Naive Bayes) models on the same rows.
+
+    ``indexed`` holds ``label`` and ``words``; every model predicts in the
+    same projection, so the rows are read once, and one confusion aggregate
+    keyed by model position gives every score.
+    """
+    from phraselab.operators import metrics as mt
+
+    scored = indexed
+    for i, (htf, nb) in enumerate(models):
+        scored = htf.copy({htf.outputCol: f"_f{i}"}).transform(scored)
+        scored = nb.copy(
+            {nb.featuresCol: f"_f{i}", nb.predictionCol: f"_p{i}", nb.rawPredictionCol: "", nb.probabilityCol: ""}
+        ).transform(scored)
+    stacked = scored.select(
+        "label",
+        F.inline(F.array(*[F.struct(F.lit(i).alias("widx"), F.col(f"_p{i}").alias("prediction")) for i in range(len(models))])),
+    )
+    per_model = mt.weighted(mt.per_class(mt.confusion(stacked, ["widx"]), ["widx"]), ["widx"])
+    return {r["widx"]: float(r["weighted_f1"]) for r in per_model.select("widx", "weighted_f1").collect()}
+
+
+def fit_widths(indexed: DataFrame, widths: list[int], smoothing: float, threads: int) -> list:
+    """One (hashing, Naive Bayes) model per width, fitted concurrently."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=max(1, threads)) as pool:
+        return list(pool.map(lambda w: _fit_width(indexed, w, smoothing), widths))
+
+
 def _fit_width(indexed: DataFrame, width: int, smoothing: float):
     """Hashing of one width and the Naive Bayes model fitted on it."""
     _, htf, nb = nb_pipeline(width, smoothing)[0].getStages()

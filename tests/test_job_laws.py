@@ -125,3 +125,14 @@ def test_merge_rules_on_built_rows(spark):
     assert (got[3].phrase, got[3].sentiment, got[3].origin, got[3].sentence_id) == ("new phrase", "2", "feed", 30)
     again = {r.phrase_id: r for r in merge(merge(base, feed), feed).collect()}
     assert again == got
+
+
+def test_width_curve_agrees_with_tuned_run(spark, sf0001):
+    from phraselab.operators import metrics as mt
+
+    curve = {r.num_features: r for r in model_jobs.width_accuracy_curve(spark, sf0001).collect()}
+    _, predictions, info = model_jobs._tuned(spark, sf0001)
+    best = curve[info["num_features"]]
+    assert best.mean_f1 == pytest.approx(info["mean_f1"], abs=1e-12)
+    tuned = mt.weighted(mt.per_class(mt.confusion(predictions, []), []), []).first()
+    assert best.test_f1 == pytest.approx(tuned.weighted_f1, abs=1e-12)
