@@ -4,9 +4,9 @@ The feed is a folder (or file) of Parquet messages read as a stream in
 arrival order.  A message is one ``feed_id``; redeliveries repeat it with a
 later ``arrival_time``.  Every job:
 
-* drops redeliveries with ``dropDuplicates("feed_id")``, whose keyed state
-  lives in the state store, is partitioned by ``feed_id`` across the
-  shuffle partitions and is checkpointed with the query;
+* keeps each message's first delivery (earliest ``arrival_time``) with
+  keyed state per ``feed_id`` in the state store, partitioned across the
+  shuffle partitions and checkpointed with the query;
 * writes through an exactly-once sink: the Parquet file sink (its commit
   log makes a replayed batch invisible) or ``foreachBatch`` writing one
   folder per batch id with overwrite, so a batch replayed after a failure
@@ -25,6 +25,7 @@ from __future__ import annotations
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -68,9 +69,43 @@ def feed_stream(spark: SparkSession, source: str, max_files_per_trigger: int | N
     return reader.parquet(source)
 
 
+_SEEN = T.StructType([T.StructField("seen", T.BooleanType())])
+
+
+def _first_of_message(key, frames, state):
+    """The earliest delivery of one message among this batch's rows.
+
+    Nothing is returned when an earlier batch already produced the message.
+    """
+    if state.exists:
+        return
+    best = None
+    for frame in frames:
+        if len(frame) == 0:
+            continue
+        candidate = frame.loc[[frame["arrival_time"].idxmin()]]
+        if best is None or candidate["arrival_time"].iloc[0] < best["arrival_time"].iloc[0]:
+            best = candidate
+    if best is not None:
+        state.update((True,))
+        yield best
+
+
 def first_deliveries(stream: DataFrame) -> DataFrame:
-    """One row per message, with its class trimmed (null when unlabelled)."""
-    return stream.dropDuplicates(["feed_id"]).withColumn("sentiment", trim_class("sentiment"))
+    """One row per message, its earliest delivery, with its class trimmed
+    (null when unlabelled).
+
+    Keyed state per ``feed_id`` (partitioned across the shuffle partitions,
+    checkpointed with the query) remembers messages already produced; among
+    the deliveries a batch holds, the one with the earliest ``arrival_time``
+    wins, whatever their order in the batch and even when redeliveries
+    differ in content.  The per-message work is a few lines of pandas on
+    Arrow batches.
+    """
+    firsts = stream.groupBy("feed_id").applyInPandasWithState(
+        _first_of_message, FEED_SCHEMA, _SEEN, "append", GroupStateTimeout.NoTimeout
+    )
+    return firsts.withColumn("sentiment", trim_class("sentiment"))
 
 
 def _run(writer, checkpoint: str, name: str) -> StreamingQuery:
@@ -154,38 +189,43 @@ def run_label_counts(
 ) -> StreamingQuery:
     """Record counted and too-late labelled messages.
 
-    A labelled message counts in the UTC hour of its ``event_time`` when it
-    arrived no later than that hour's end plus ``lateness``.  Redeliveries
-    arrive later than the first delivery, so a message counts exactly when
-    one of its deliveries is timely: timely deliveries are de-duplicated
-    into ``counted``.  Deliveries that are late (or have no event time) go
-    to the ``late`` side output; :func:`read_late_labels` keeps the messages
-    among them that never counted, once each.
+    A labelled message (its first delivery) counts in the UTC hour of its
+    ``event_time`` when it arrived no later than that hour's end plus
+    ``lateness``; otherwise, or without an event time, it goes to the
+    ``late`` side output with its columns.  Each batch writes
+    ``counted/batch=<id>`` and ``late/batch=<id>`` with overwrite, so a
+    replayed batch replaces its own output.
     """
-    stream = feed_stream(spark, source, max_files_per_trigger).withColumn("sentiment", trim_class("sentiment"))
-    labelled = _hour_window(stream.where(F.col("sentiment").isNotNull()), lateness)
-    counted = labelled.where("timely").dropDuplicates(["feed_id"]).select("feed_id", "window_start", "sentiment")
-    late = labelled.where(~F.col("timely")).drop("timely", "window_start")
-    counting = _run(
-        counted.writeStream.format("parquet").option("path", folder + "/counted"),
-        folder + "/checkpoint_counted",
-        "label_counts",
+    labelled = first_deliveries(feed_stream(spark, source, max_files_per_trigger)).where(
+        F.col("sentiment").isNotNull()
     )
-    _run(late.writeStream.format("parquet").option("path", folder + "/late"), folder + "/checkpoint_late", "late_labels")
-    return counting
+    windowed = _hour_window(labelled, lateness)
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            batch.where("timely").select("feed_id", "window_start", "sentiment").write.mode("overwrite").parquet(
+                f"{folder}/counted/batch={batch_id}"
+            )
+            batch.where(~F.col("timely")).drop("timely", "window_start").write.mode("overwrite").parquet(
+                f"{folder}/late/batch={batch_id}"
+            )
+        finally:
+            batch.unpersist()
+
+    return _run(windowed.writeStream.foreachBatch(write_batch), folder + "/checkpoint", "label_counts")
 
 
 def read_label_counts(spark: SparkSession, folder: str) -> DataFrame:
+    if not io.path_exists(spark, folder + "/counted"):
+        return spark.createDataFrame([], "window_start timestamp, sentiment string, n bigint")
     counted = spark.read.parquet(folder + "/counted")
     return counted.groupBy("window_start", "sentiment").agg(F.count("*").alias("n"))
 
 
 def read_late_labels(spark: SparkSession, folder: str) -> DataFrame:
-    """Labelled messages that never counted, each with its first delivery."""
-    counted = spark.read.parquet(folder + "/counted").select("feed_id")
-    late = spark.read.parquet(folder + "/late")
-    first = late.groupBy("feed_id").agg(F.min_by(F.struct(*late.columns), "arrival_time").alias("r")).select("r.*")
-    return first.join(counted, "feed_id", "left_anti")
+    """Labelled messages that arrived too late or have no event time."""
+    return spark.read.parquet(folder + "/late").drop("batch")
 
 
 # --- per-class bucket counts ----------------------------------------------------

@@ -42,3 +42,14 @@ def test_query_matches_sql(spark, sf001, job, sql):
     want = rows_of_sql(sf001, sql)
     assert len(got) == len(want)
     assert got == want
+
+
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_query_matches_sql_on_odd_rows(spark, job, sql):
+    """The same on the small copy with nulls, repeated rows and repeated keys."""
+    import os
+
+    odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    got = rows_of_df(job(spark, odd))
+    want = rows_of_sql(odd, sql)
+    assert got == want

@@ -34,9 +34,14 @@ def _arrive(staged, live, names):
         os.replace(os.path.join(staged, name), os.path.join(live, name))
 
 
+def _first(feed):
+    """Earliest delivery of every message (batch form of the stream rule)."""
+    return feed.groupBy("feed_id").agg(F.min_by(F.struct(*feed.columns), "arrival_time").alias("m")).select("m.*")
+
+
 def _expected_clean(spark, sf0001):
     feed = spark.read.schema(fd.FEED_SCHEMA).parquet(os.path.join(sf0001, "phrase_feed.parquet"))
-    first = feed.dropDuplicates(["feed_id"]).withColumn("sentiment", trim_class("sentiment"))
+    first = _first(feed).withColumn("sentiment", trim_class("sentiment"))
     return sorted(
         clean(first).select("feed_id", "phrase_id", "sentiment", "event_time", "coluna_stemmer").collect()
     )
@@ -93,7 +98,7 @@ def test_incremental_model_equals_batch_fit(spark, sf0001, feed_parts):
     fd.run_incremental_model(spark, live, out, max_files_per_trigger=2)
     got = {(r.label, r.bucket): (r.log_prior, r.log_likelihood) for r in fd.read_incremental_model(spark, out).collect()}
 
-    feed = spark.read.parquet(live).dropDuplicates(["feed_id"]).withColumn("sentiment", trim_class("sentiment"))
+    feed = _first(spark.read.parquet(live)).withColumn("sentiment", trim_class("sentiment"))
     both = training.select("phrase", "sentiment").unionByName(
         feed.where(F.col("sentiment").isNotNull()).select("phrase", "sentiment")
     )
@@ -126,3 +131,12 @@ def test_clean_feed_keeps_running_with_an_interval(spark, sf0001, feed_parts):
     finally:
         spark.conf.unset(fd.STREAM_INTERVAL_CONF)
     assert sorted(fd.read_clean_feed(spark, out).collect()) == _expected_clean(spark, sf0001)
+
+
+def test_clean_feed_takes_earliest_delivery_on_odd_rows(spark):
+    """The odd copy holds redeliveries out of arrival order and with other content."""
+    odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    out = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "out")
+    fd.run_clean_feed(spark, os.path.join(odd, "phrase_feed.parquet"), out)
+    got = sorted(fd.read_clean_feed(spark, out).collect())
+    assert got == _expected_clean(spark, odd)
