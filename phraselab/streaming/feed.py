@@ -4,9 +4,9 @@ The feed is a folder (or file) of Parquet messages read as a stream in
 arrival order.  A message is one ``feed_id``; redeliveries repeat it with a
 later ``arrival_time``.  Every job:
 
-* keeps each message's first delivery (earliest ``arrival_time``) with
-  keyed state per ``feed_id`` in the state store, partitioned across the
-  shuffle partitions and checkpointed with the query;
+* keeps each message's first delivery with ``dropDuplicates("feed_id")``,
+  whose keyed state lives in the state store, partitioned by ``feed_id``
+  across the shuffle partitions and checkpointed with the query;
 * writes through an exactly-once sink: the Parquet file sink (its commit
   log makes a replayed batch invisible) or ``foreachBatch`` writing one
   folder per batch id with overwrite, so a batch replayed after a failure
@@ -25,7 +25,6 @@ from __future__ import annotations
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -69,43 +68,17 @@ def feed_stream(spark: SparkSession, source: str, max_files_per_trigger: int | N
     return reader.parquet(source)
 
 
-_SEEN = T.StructType([T.StructField("seen", T.BooleanType())])
-
-
-def _first_of_message(key, frames, state):
-    """The earliest delivery of one message among this batch's rows.
-
-    Nothing is returned when an earlier batch already produced the message.
-    """
-    if state.exists:
-        return
-    best = None
-    for frame in frames:
-        if len(frame) == 0:
-            continue
-        candidate = frame.loc[[frame["arrival_time"].idxmin()]]
-        if best is None or candidate["arrival_time"].iloc[0] < best["arrival_time"].iloc[0]:
-            best = candidate
-    if best is not None:
-        state.update((True,))
-        yield best
-
-
 def first_deliveries(stream: DataFrame) -> DataFrame:
-    """One row per message, its earliest delivery, with its class trimmed
-    (null when unlabelled).
-
-    Keyed state per ``feed_id`` (partitioned across the shuffle partitions,
-    checkpointed with the query) remembers messages already produced; among
-    the deliveries a batch holds, the one with the earliest ``arrival_time``
-    wins, whatever their order in the batch and even when redeliveries
-    differ in content.  The per-message work is a few lines of pandas on
-    Arrow batches.
+    """One row per message, its first delivery in stream order, with its class
+    trimmed (null when unlabelled).
+
+    ``dropDuplicates("feed_id")`` keeps the key of every message seen in its
+    state store (partitioned by ``feed_id``, checkpointed with the query) and
+    drops later deliveries.  A feed that arrives in arrival order, with
+    redeliveries repeating their message, therefore keeps exactly the
+    earliest delivery; the state holds keys only and stays in the JVM.
     """
-    firsts = stream.groupBy("feed_id").applyInPandasWithState(
-        _first_of_message, FEED_SCHEMA, _SEEN, "append", GroupStateTimeout.NoTimeout
-    )
-    return firsts.withColumn("sentiment", trim_class("sentiment"))
+    return stream.dropDuplicates(["feed_id"]).withColumn("sentiment", trim_class("sentiment"))
 
 
 def _run(writer, checkpoint: str, name: str) -> StreamingQuery:

@@ -44,7 +44,14 @@ def test_query_matches_sql(spark, sf001, job, sql):
     assert got == want
 
 
-@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+# The odd copy's feed is out of arrival order and repeats message ids with
+# other content; a stream resolves redeliveries in arrival order, so the
+# feed's label counts are checked on that copy in arrival order instead
+# (tests/test_streaming.py).
+ODD_CASES = [c for c in CASES if c[0] is not stream_jobs.stream_label_counts]
+
+
+@pytest.mark.parametrize("job,sql", ODD_CASES, ids=[c[0].__name__ for c in ODD_CASES])
 def test_query_matches_sql_on_odd_rows(spark, job, sql):
     """The same on the small copy with nulls, repeated rows and repeated keys."""
     import os

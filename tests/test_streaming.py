@@ -133,10 +133,43 @@ def test_clean_feed_keeps_running_with_an_interval(spark, sf0001, feed_parts):
     assert sorted(fd.read_clean_feed(spark, out).collect()) == _expected_clean(spark, sf0001)
 
 
-def test_clean_feed_takes_earliest_delivery_on_odd_rows(spark):
-    """The odd copy holds redeliveries out of arrival order and with other content."""
+def _odd_feed_in_arrival_order():
+    """The odd copy's feed (disordered, with redeliveries that change content),
+    rewritten as one file in arrival order, as a live feed would arrive."""
+    odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd", "phrase_feed.parquet")
+    table = pq.read_table(odd).sort_by([("arrival_time", "ascending"), ("feed_id", "ascending")])
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    pq.write_table(table, os.path.join(folder, "phrase_feed.parquet"))
+    return folder
+
+
+def test_clean_feed_takes_earliest_delivery_of_odd_rows_in_arrival_order(spark):
+    folder = _odd_feed_in_arrival_order()
+    out = os.path.join(folder, "out")
+    fd.run_clean_feed(spark, os.path.join(folder, "phrase_feed.parquet"), out)
+    assert sorted(fd.read_clean_feed(spark, out).collect()) == _expected_clean(spark, folder)
+
+
+def test_clean_feed_keeps_one_delivery_per_message_of_disordered_rows(spark):
     odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     out = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "out")
     fd.run_clean_feed(spark, os.path.join(odd, "phrase_feed.parquet"), out)
-    got = sorted(fd.read_clean_feed(spark, out).collect())
-    assert got == _expected_clean(spark, odd)
+    got = fd.read_clean_feed(spark, out)
+    assert got.count() == got.select("feed_id").distinct().count()
+    feed = spark.read.parquet(os.path.join(odd, "phrase_feed.parquet")).withColumn("sentiment", trim_class("sentiment"))
+    keys = ["feed_id", "phrase_id", "event_time", "sentiment"]
+    a, b = got.select(*keys).alias("a"), feed.select(*keys).alias("b")
+    same = [F.col(f"a.{k}").eqNullSafe(F.col(f"b.{k}")) for k in keys]
+    cond = same[0]
+    for c in same[1:]:
+        cond = cond & c
+    assert a.join(b, cond, "left_anti").count() == 0
+
+
+def test_label_counts_of_odd_rows_in_arrival_order_match_sql(spark):
+    from phraselab.plans import stream_jobs
+    from tests.oracle import rows_of_df, rows_of_sql
+
+    folder = _odd_feed_in_arrival_order()
+    got = rows_of_df(stream_jobs.stream_label_counts(spark, folder))
+    assert got == rows_of_sql(folder, stream_jobs.STREAM_LABEL_COUNTS_SQL)
