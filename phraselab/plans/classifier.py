@@ -26,6 +26,8 @@ import json
 import uuid
 from dataclasses import asdict, dataclass, field
 
+import numpy as np
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import StringIndexer, StringIndexerModel, Tokenizer
@@ -165,17 +167,99 @@ def class_index(counts: list[tuple[str, int]], input_col: str = "sentiment") ->
     return StringIndexerModel.from_labels(labels, inputCol=input_col, outputCol="label", handleInvalid="skip")
 
 
+def class_bucket_sums(train: DataFrame, widths: list[int]) -> dict:
+    """Summed bucket counts per fold, class and width, for every width in one
+    pass: ``{(fold, class, width_index): array of length width}``.
+
+    These are the multinomial Naive Bayes sufficient statistics; any set of
+    folds is fitted from their sums.  Each task adds its rows' hashed vectors
+    into one dense vector per fold, class and width (``Summarizer``, as the
+    Naive Bayes fit itself aggregates), so the result is bounded by folds ×
+    classes × the sum of the widths whatever the number of rows; like the
+    class vectors of any Naive Bayes fit it is gathered on the driver.
+    """
+    from pyspark.ml.stat import Summarizer
+
+    hashed = train.select("fold", "sentiment", "words")
+    for i, w in enumerate(widths):
+        hashed = hashing(w, "words", f"_h{i}").transform(hashed)
+    sums = hashed.groupBy("fold", "sentiment").agg(
+        *[Summarizer.sum(F.col(f"_h{i}")).alias(f"s{i}") for i in range(len(widths))]
+    )
+    out = {}
+    for r in sums.collect():
+        for i in range(len(widths)):
+            out[(r["fold"], r["sentiment"], i)] = r[f"s{i}"].toArray()
+    return out
+
+
+def naive_bayes_from_sums(
+    spark: SparkSession,
+    class_sums: dict,
+    class_rows: dict[str, int],
+    index: StringIndexerModel,
+    width: int,
+    smoothing: float,
+):
+    """Fit stock ``NaiveBayes`` from class bucket sums instead of rows.
+
+    ``class_sums`` maps a class to its summed bucket counts (a NumPy array of
+    length ``width``).  Each class becomes two weighted rows: its sums with
+    weight 1, and an empty vector with weight ``n - 1``.  The weighted sums
+    Naive Bayes forms are then the class's row count and bucket sums, so the
+    model is the one a fit on the rows gives, from a job over 2K rows.
+    """
+    from pyspark.ml.linalg import DenseVector, SparseVector, VectorUDT
+    from pyspark.sql import types as T
+
+    rows = [(c, DenseVector(v), 1.0) for c, v in class_sums.items()]
+    rows += [(c, SparseVector(width, [], []), float(n - 1)) for c, n in class_rows.items() if n > 1]
+    schema = T.StructType(
+        [
+            T.StructField("sentiment", T.StringType()),
+            T.StructField("features", VectorUDT()),
+            T.StructField("weight", T.DoubleType()),
+        ]
+    )
+    nb = NaiveBayes(smoothing=smoothing, modelType="multinomial", featuresCol="features", labelCol="label", weightCol="weight")
+    return nb.fit(index.transform(spark.createDataFrame(rows, schema)))
+
+
+def fit_width_from_sums(
+    spark: SparkSession,
+    sums: dict,
+    class_rows: dict[str, int],
+    index: StringIndexerModel,
+    widths: list[int],
+    i: int,
+    smoothing: float,
+    held_out: int | None = None,
+):
+    """(hashing, Naive Bayes) of width ``widths[i]`` from the sums of every
+    fold but ``held_out``."""
+    class_sums: dict = {}
+    for (g, c, j), v in sums.items():
+        if j == i and g != held_out:
+            class_sums[c] = class_sums[c] + v if c in class_sums else v.copy()
+    nb = naive_bayes_from_sums(spark, class_sums, class_rows, index, widths[i], smoothing)
+    return hashing(widths[i], "words", "features"), nb
+
+
 def cross_validate(train: DataFrame, cfg: ClassifierConfig):
     """Choose the hash width by k-fold cross-validation on the ``fold`` column.
 
-    One aggregate gives the class counts of every fold; a held-out fold's
-    class index comes from the counts of the other folds (validation rows of
-    classes unseen there are skipped).  One Naive Bayes model is fitted per
-    fold and width, several at a time, each reading the cached training rows;
-    one pass over a fold's validation rows then scores every width at once.
-    The score is weighted F1; a width's result is the plain mean over folds
-    and the first best wins.  Returns ``(model fitted on all rows with the
-    best width, score rows)``.
+    Two aggregates give everything the fits need: class row counts per fold
+    and class bucket sums per fold and width (one pass for all widths).  A
+    held-out fold's class index and models come from the sums of the other
+    folds, each model a small job over per-class rows (see
+    :func:`naive_bayes_from_sums`), several at a time; validation rows of
+    classes unseen there are skipped.  One pass over a fold's validation rows
+    scores every width at once.  The score is weighted F1; a width's result
+    is the plain mean over folds and the first best wins.  The models are the
+    ones stock fits on the rows would give, so the scores equal those of
+    ``CrossValidator`` with the same fold column, while the training rows are
+    read about three times instead of once per fit.  Returns ``(model fitted
+    on all rows with the best width, score rows)``.
     """
     from collections import defaultdict
     from concurrent.futures import ThreadPoolExecutor
@@ -186,18 +270,20 @@ def cross_validate(train: DataFrame, cfg: ClassifierConfig):
     for r in train.groupBy("fold", "sentiment").agg(F.count("*").alias("n")).collect():
         per_fold[r["fold"]][r["sentiment"]] = r["n"]
 
-    def index_without(f: int | None) -> StringIndexerModel:
+    def rows_without(f: int | None) -> dict[str, int]:
         totals: dict[str, int] = defaultdict(int)
         for g, classes in per_fold.items():
             if g != f:
                 for c, n in classes.items():
                     totals[c] += n
-        return class_index(list(totals.items()))
+        return dict(totals)
 
-    indexes = {f: index_without(f) for f in folds}
+    indexes = {f: class_index(list(rows_without(f).items())) for f in folds}
+    sums = class_bucket_sums(train, widths)
+    spark = train.sparkSession
 
-    def fitting(f: int) -> DataFrame:
-        return indexes[f].transform(train.where(F.col("fold") != f).select("sentiment", "words"))
+    def fit(f: int | None, i: int, index: StringIndexerModel):
+        return fit_width_from_sums(spark, sums, rows_without(f), index, widths, i, cfg.smoothing, held_out=f)
 
     def evaluate(f: int, models) -> dict[int, float]:
         indexed = indexes[f].transform(train.where(F.col("fold") == f).select("sentiment", "words"))
@@ -205,17 +291,17 @@ def cross_validate(train: DataFrame, cfg: ClassifierConfig):
 
     threads = cfg.parallelism or _fit_threads(train, len(widths) * len(folds))
     with ThreadPoolExecutor(max_workers=threads) as pool:
-        fits = {(f, w): pool.submit(_fit_width, fitting(f), w, cfg.smoothing) for f in folds for w in widths}
-        evaluations = [pool.submit(evaluate, f, [fits[(f, w)].result() for w in widths]) for f in folds]
+        fits = {(f, i): pool.submit(fit, f, i, indexes[f]) for f in folds for i in range(len(widths))}
+        evaluations = [pool.submit(evaluate, f, [fits[(f, i)].result() for i in range(len(widths))]) for f in folds]
         fold_scores = [e.result() for e in evaluations]
     scores = [sum(fs[i] for fs in fold_scores) / len(folds) for i in range(len(widths))]
     best = max(range(len(scores)), key=lambda i: (scores[i], -i))
+    full_index = class_index(list(rows_without(None).items()))
+    htf, nb = fit(None, best, full_index)
     rows = [
         {"num_features": int(w), "grid_index": i, "mean_f1": scores[i], "is_best": i == best}
         for i, w in enumerate(widths)
     ]
-    full_index = index_without(None)
-    htf, nb = _fit_width(full_index.transform(train.select("sentiment", "words")), widths[best], cfg.smoothing)
     return PipelineModel(stages=[full_index, htf, nb]), rows
 
 
@@ -242,20 +328,6 @@ def weighted_f1_per_model(indexed: DataFrame, models) -> dict[int, float]:
     return {r["widx"]: float(r["weighted_f1"]) for r in per_model.select("widx", "weighted_f1").collect()}
 
 
-def fit_widths(indexed: DataFrame, widths: list[int], smoothing: float, threads: int) -> list:
-    """One (hashing, Naive Bayes) model per width, fitted concurrently."""
-    from concurrent.futures import ThreadPoolExecutor
-
-    with ThreadPoolExecutor(max_workers=max(1, threads)) as pool:
-        return list(pool.map(lambda w: _fit_width(indexed, w, smoothing), widths))
-
-
-def _fit_width(indexed: DataFrame, width: int, smoothing: float):
-    """Hashing of one width and the Naive Bayes model fitted on it."""
-    _, htf, nb = nb_pipeline(width, smoothing)[0].getStages()
-    return htf, nb.fit(htf.transform(indexed))
-
-
 def score(model: PipelineModel, df: DataFrame) -> DataFrame:
     """Score raw phrases: every model column plus ``label`` (when a class is present),
     ``probability`` and ``raw_prediction`` as arrays."""

@@ -248,26 +248,28 @@ WHERE phrase_id IS NOT NULL AND NULLIF(trim(sentiment, {_PADDING_SQL}), '') IS N
 def width_accuracy_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out weighted F1 of every candidate width next to its tuning score.
 
-    Each width of the grid is refit on all training rows (concurrently) and
-    all of them score the test rows in one pass; test rows of classes unseen
+    Each width of the grid is refit on all training rows (from one pass of
+    class bucket sums) and all of them score the test rows in one pass; test rows of classes unseen
     in training are left out.  One row per width: ``num_features``,
     ``grid_index``, ``mean_f1`` (cross-validation mean) and ``test_f1``, to
     see how well the fold scores predict held-out quality.
     """
-    from collections import Counter
+    from concurrent.futures import ThreadPoolExecutor
 
     cfg = clf.ClassifierConfig()
     _, _, info = _tuned(spark, data_dir, cfg)
     train = clf.shared_training_table(spark, data_dir, cfg).persist()
     try:
-        counts = Counter({r["sentiment"]: r["n"] for r in train.groupBy("sentiment").agg(F.count("*").alias("n")).collect()})
+        counts = {r["sentiment"]: r["n"] for r in train.groupBy("sentiment").agg(F.count("*").alias("n")).collect()}
         index = clf.class_index(list(counts.items()))
-        models = clf.fit_widths(
-            index.transform(train.select("sentiment", "words")),
-            cfg.widths,
-            cfg.smoothing,
-            clf._fit_threads(train, len(cfg.widths)),
-        )
+        sums = clf.class_bucket_sums(train, cfg.widths)
+        with ThreadPoolExecutor(max_workers=clf._fit_threads(train, len(cfg.widths))) as pool:
+            models = list(
+                pool.map(
+                    lambda i: clf.fit_width_from_sums(spark, sums, counts, index, cfg.widths, i, cfg.smoothing),
+                    range(len(cfg.widths)),
+                )
+            )
         test = clf.labelled_split(spark, data_dir, cfg).where(F.col("is_test"))
         tokens = clf.tokens_of_clean(clf.clean(spread(test.select("phrase", "sentiment"))))
         scores = clf.weighted_f1_per_model(index.transform(tokens.select("sentiment", "words")), models)

@@ -157,3 +157,18 @@ def test_clean_text_stage_equals_separate_stages(spark, sf0001):
     loaded = PipelineModel.load(folder + "/m").stages[0]
     assert loaded.getOrDefault(loaded.stopWords) == ["the"]
     assert sorted(loaded.transform(df).collect()) == sorted(stage.transform(df).collect())
+
+
+def test_models_from_sums_equal_models_from_rows(spark, sf0001):
+    import numpy as np
+
+    cfg = clf.ClassifierConfig(widths=[12200])
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    train = clf.training_table(spark, sf0001, cfg, folder + "/t")
+    from_sums, _ = clf.cross_validate(train, cfg)
+    from_rows = clf.nb_pipeline(12200, 1.0)[0].fit(train)
+    assert list(from_sums.stages[0].labels) == list(from_rows.stages[0].labels)
+    a, b = from_sums.stages[2], from_rows.stages[2]
+    assert np.array_equal(a.pi.toArray(), b.pi.toArray())
+    # The same sums in another order of addition: equal up to one unit in the last place.
+    np.testing.assert_array_max_ulp(a.theta.toArray(), b.theta.toArray(), maxulp=1)
