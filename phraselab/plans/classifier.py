@@ -4,17 +4,19 @@ Plan of one run (``train_or_reuse``):
 
 1. Phrases with a class are cleaned once (lowercase, strip tags, fold,
    second fold or stop-word removal, Porter stem), tokenized, given a keyed
-   split and written as a compact table under the work folder.  The tuning
-   fits all read that table, which cuts the cleaning out of their lineage
-   and survives the loss of executors.
+   split and written as a compact table under the work folder.  Tuning reads
+   that table, which cuts the cleaning out of its lineage and survives the
+   loss of executors.
 2. Cross-validation searches the hash widths with the fixed ``fold`` column
-   (so scores do not depend on partitioning), scoring weighted F1.  Each fold
-   indexes classes on its own fitting rows and skips validation rows of
-   unseen classes; all widths of a fold are scored in one pass.  The winning
-   width is refit on all training rows.
+   (so scores do not depend on partitioning), scoring weighted F1.  One pass
+   sums hashed counts per fold, class and width; every fold/width model is
+   fitted from those sums; each fold indexes classes on its own fitting rows
+   and skips validation rows of unseen classes; all widths of a fold are
+   scored in one pass.  The winning width is refit from the sums of all
+   training rows.
 3. The saved model is a ``PipelineModel`` that takes raw text: the cleaning
-   stages, a null-to-empty step, the tokenizer, the hashing, Naive Bayes and
-   a stage mapping class indices back to class values.
+   stage (with a null-to-empty text column), the tokenizer, the hashing,
+   Naive Bayes and a stage mapping class indices back to class values.
 4. Test rows are scored and written with every column.  A folder counts only
    when complete, and predictions count only if written by the same model.
 """

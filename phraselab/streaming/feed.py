@@ -2,7 +2,8 @@
 
 The feed is a folder (or file) of Parquet messages read as a stream in
 arrival order.  A message is one ``feed_id``; redeliveries repeat it with a
-later ``arrival_time``.  Every job:
+later ``arrival_time``, and a message's first delivery is the one that
+counts.  Every job:
 
 * keeps each message's first delivery with ``dropDuplicates("feed_id")``,
   whose keyed state lives in the state store, partitioned by ``feed_id``
@@ -24,9 +25,9 @@ from __future__ import annotations
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from phraselab.functions.text import trim_class
 from phraselab.operators import stages as st
