@@ -172,3 +172,12 @@ def test_models_from_sums_equal_models_from_rows(spark, sf0001):
     assert np.array_equal(a.pi.toArray(), b.pi.toArray())
     # The same sums in another order of addition: equal up to one unit in the last place.
     np.testing.assert_array_max_ulp(a.theta.toArray(), b.theta.toArray(), maxulp=1)
+
+
+def test_command_line_runs_a_job(spark, sf0001):
+    from phraselab.__main__ import jobs, main
+
+    assert {"classify_text", "stream_clean_feed", "confusion_matrix"} <= set(jobs())
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/out"
+    assert main(["label_distribution", "--data", sf0001, "--out", out]) == 0
+    assert spark.read.parquet(out).count() >= 2
