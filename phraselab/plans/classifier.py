@@ -169,9 +169,10 @@ def class_index(counts: list[tuple[str, int]], input_col: str = "sentiment") ->
     return StringIndexerModel.from_labels(labels, inputCol=input_col, outputCol="label", handleInvalid="skip")
 
 
-def class_bucket_sums(train: DataFrame, widths: list[int]) -> dict:
-    """Summed bucket counts per fold, class and width, for every width in one
-    pass: ``{(fold, class, width_index): array of length width}``.
+def class_bucket_sums(train: DataFrame, widths: list[int]) -> tuple[dict, dict]:
+    """Rows and summed bucket counts per fold and class, for every width in
+    one pass: ``({(fold, class): rows}, {(fold, class, width_index): array of
+    length width})``.
 
     These are the multinomial Naive Bayes sufficient statistics; any set of
     folds is fitted from their sums.  Each task adds its rows' hashed vectors
@@ -186,13 +187,14 @@ def class_bucket_sums(train: DataFrame, widths: list[int]) -> dict:
     for i, w in enumerate(widths):
         hashed = hashing(w, "words", f"_h{i}").transform(hashed)
     sums = hashed.groupBy("fold", "sentiment").agg(
-        *[Summarizer.sum(F.col(f"_h{i}")).alias(f"s{i}") for i in range(len(widths))]
+        F.count("*").alias("n"), *[Summarizer.sum(F.col(f"_h{i}")).alias(f"s{i}") for i in range(len(widths))]
     )
-    out = {}
+    rows, out = {}, {}
     for r in sums.collect():
+        rows[(r["fold"], r["sentiment"])] = int(r["n"])
         for i in range(len(widths)):
             out[(r["fold"], r["sentiment"], i)] = r[f"s{i}"].toArray()
-    return out
+    return rows, out
 
 
 def naive_bayes_from_sums(
@@ -250,8 +252,8 @@ def fit_width_from_sums(
 def cross_validate(train: DataFrame, cfg: ClassifierConfig):
     """Choose the hash width by k-fold cross-validation on the ``fold`` column.
 
-    Two aggregates give everything the fits need: class row counts per fold
-    and class bucket sums per fold and width (one pass for all widths).  A
+    One aggregate gives everything the fits need: class row counts and class
+    bucket sums per fold and width (one pass for all widths).  A
     held-out fold's class index and models come from the sums of the other
     folds, each model a small job over per-class rows (see
     :func:`naive_bayes_from_sums`), several at a time; validation rows of
@@ -268,9 +270,10 @@ def cross_validate(train: DataFrame, cfg: ClassifierConfig):
 
     widths = list(cfg.widths)
     folds = list(range(cfg.num_folds))
+    class_rows, sums = class_bucket_sums(train, widths)
     per_fold = defaultdict(dict)
-    for r in train.groupBy("fold", "sentiment").agg(F.count("*").alias("n")).collect():
-        per_fold[r["fold"]][r["sentiment"]] = r["n"]
+    for (g, c), n in class_rows.items():
+        per_fold[g][c] = n
 
     def rows_without(f: int | None) -> dict[str, int]:
         totals: dict[str, int] = defaultdict(int)
@@ -281,7 +284,6 @@ def cross_validate(train: DataFrame, cfg: ClassifierConfig):
         return dict(totals)
 
     indexes = {f: class_index(list(rows_without(f).items())) for f in folds}
-    sums = class_bucket_sums(train, widths)
     spark = train.sparkSession
 
     def fit(f: int | None, i: int, index: StringIndexerModel):

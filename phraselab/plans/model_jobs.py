@@ -260,9 +260,11 @@ def width_accuracy_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     _, _, info = _tuned(spark, data_dir, cfg)
     train = clf.shared_training_table(spark, data_dir, cfg).persist()
     try:
-        counts = {r["sentiment"]: r["n"] for r in train.groupBy("sentiment").agg(F.count("*").alias("n")).collect()}
+        class_rows, sums = clf.class_bucket_sums(train, cfg.widths)
+        counts: dict[str, int] = {}
+        for (_, c), n in class_rows.items():
+            counts[c] = counts.get(c, 0) + n
         index = clf.class_index(list(counts.items()))
-        sums = clf.class_bucket_sums(train, cfg.widths)
         with ThreadPoolExecutor(max_workers=clf._fit_threads(train, len(cfg.widths))) as pool:
             models = list(
                 pool.map(
