@@ -136,3 +136,31 @@ def test_width_curve_agrees_with_tuned_run(spark, sf0001):
     assert best.mean_f1 == pytest.approx(info["mean_f1"], abs=1e-12)
     tuned = mt.weighted(mt.per_class(mt.confusion(predictions, []), []), []).first()
     assert best.test_f1 == pytest.approx(tuned.weighted_f1, abs=1e-12)
+
+
+def test_predictions_equal_scoring_by_hand(spark, sf0001):
+    """Score held-out rows from the Naive Bayes table with NumPy and compare."""
+    import numpy as np
+
+    table = model_jobs.naive_bayes_fit(spark, sf0001).collect()
+    k = int(max(r.label for r in table)) + 1
+    prior = np.zeros(k)
+    theta = np.zeros((k, 11000))
+    for r in table:
+        prior[int(r.label)] = r.log_prior
+        theta[int(r.label), r.bucket] = r.log_likelihood
+    split = model_jobs.train_test_split(spark, sf0001).where("is_test").select("phrase_id").distinct()
+    counts = text_jobs.hashed_term_counts(spark, sf0001).join(split, "phrase_id")
+    vectors = {}
+    for r in counts.dropDuplicates(["phrase_id", "bucket"]).collect():
+        vectors.setdefault(r.phrase_id, np.zeros(11000))[r.bucket] = r["count"]
+    got = {}
+    for r in model_jobs.predict(spark, sf0001).collect():
+        got.setdefault(r.phrase_id, set()).add((r.prediction, tuple(np.round(r.probability, 9))))
+    assert set(got) == set(vectors)
+    for pid, x in vectors.items():
+        raw = prior + theta @ x
+        p = np.exp(raw - raw.max())
+        p /= p.sum()
+        want = (float(np.argmax(raw)), tuple(np.round(p, 9)))
+        assert got[pid] == {want}
