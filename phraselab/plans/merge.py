@@ -1,10 +1,15 @@
-"""Upsert of labelled feed messages into a versioned phrase table.
-
-The table is a folder of versions (``v=<n>``) with a ``_CURRENT`` pointer
-written last, so readers always see a complete version and a failed merge
-leaves the current one in place.  A merge is a full outer join on
-``phrase_id`` between the current version and the feed's latest labelled
-message per phrase: one shuffle of each side on the key.
+"""Upsert of labelled feed messages into a phrase table, in place.
+
+The table is Parquet partitioned by ``bucket``, a hash of ``phrase_id``
+(``pmod(xxhash64(phrase_id), buckets)``).  A merge touches only the buckets
+holding phrases of the feed: their current rows are read (partition
+pruning), joined with the feed's latest labelled message per phrase (a full
+outer join on ``phrase_id``), staged, and written back with dynamic
+partition overwrite, which replaces exactly those buckets.  A small feed
+against a large table therefore rewrites a small part of it.  Merging is
+idempotent, so a merge interrupted while replacing buckets is completed by
+applying the same feed again; a ``_APPLIED`` marker names the feed version
+last applied, and applying it again writes nothing.
 """
 
 from __future__ import annotations
@@ -13,30 +18,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from phraselab.sources import io
+from phraselab.session import fresh_path
 from phraselab.streaming.feed import latest_feed_labels
 
 COLUMNS = ["phrase_id", "sentence_id", "phrase", "sentiment", "origin"]
+DEFAULT_BUCKETS = 256
 
 
-def current_version(spark: SparkSession, table: str) -> int | None:
-    raw = io.read_text(spark, table + "/_CURRENT")
-    return int(raw.strip()) if raw else None
-
+def bucket_of(col: str, buckets: int):
+    return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
 
-def read_current(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.parquet(f"{table}/v={current_version(spark, table)}").select(*COLUMNS)
 
-
-def _publish(spark: SparkSession, df: DataFrame, table: str, version: int, info: dict) -> None:
-    folder = f"{table}/v={version}"
-    df.write.mode("overwrite").parquet(folder)
-    io.mark_complete(spark, folder, info)
-    io.write_text(spark, table + "/_CURRENT", str(version))
+def read_table(spark: SparkSession, table: str) -> DataFrame:
+    return spark.read.parquet(table).select(*COLUMNS)
 
 
 def base_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid phrases, one row per phrase id (the smallest class value is kept)."""
-    report = io.ingest_phrases(spark, data_dir, table_dir_for_ingest(spark, data_dir))
+    report = io.ingest_phrases(spark, data_dir, fresh_path(spark, "merge_ingest"))
     valid = io.read_valid_phrases(spark, report)
     one = valid.groupBy("phrase_id").agg(
         F.min_by(F.struct("sentence_id", "phrase", "sentiment"), F.struct("sentiment", "sentence_id", "phrase")).alias("r")
@@ -44,12 +43,6 @@ def base_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return one.select("phrase_id", "r.*", F.lit("base").alias("origin"))
 
 
-def table_dir_for_ingest(spark: SparkSession, data_dir: str) -> str:
-    from phraselab.session import fresh_path
-
-    return fresh_path(spark, "merge_ingest")
-
-
 def merge(current: DataFrame, feed: DataFrame) -> DataFrame:
     """Feed rows replace or add phrases; everything else is kept."""
     latest = latest_feed_labels(feed).select(
@@ -69,19 +62,40 @@ def merge(current: DataFrame, feed: DataFrame) -> DataFrame:
     )
 
 
-def merge_feed(spark: SparkSession, data_dir: str, feed: DataFrame, table: str, feed_key: str | None = None) -> DataFrame:
+def _write_buckets(df: DataFrame, table: str, buckets: int) -> None:
+    df.withColumn("bucket", bucket_of("phrase_id", buckets)).write.mode("overwrite").option(
+        "partitionOverwriteMode", "dynamic"
+    ).partitionBy("bucket").parquet(table)
+
+
+def merge_feed(
+    spark: SparkSession,
+    data_dir: str,
+    feed: DataFrame,
+    table: str,
+    feed_key: str | None = None,
+    buckets: int = DEFAULT_BUCKETS,
+) -> DataFrame:
     """Apply ``feed`` to the table at ``table`` (created from the phrases when absent).
 
-    ``feed_key`` names the feed's version; applying the version the current
-    table already holds writes nothing.  Merging is idempotent either way.
+    ``feed_key`` names the feed's version; applying the version the table
+    already holds writes nothing.
     """
-    version = current_version(spark, table)
-    if version is None:
-        _publish(spark, base_table(spark, data_dir), table, 0, {"feed": None})
-        version = 0
-    applied = io.completion_info(spark, f"{table}/v={version}") or {}
-    if feed_key is not None and applied.get("feed") == feed_key:
-        return read_current(spark, table)
-    merged = merge(read_current(spark, table), feed)
-    _publish(spark, merged, table, version + 1, {"feed": feed_key})
-    return read_current(spark, table)
+    created = io.completion_info(spark, table + "/_CREATED")
+    if created is None:
+        _write_buckets(base_table(spark, data_dir), table, buckets)
+        io.write_text(spark, table + "/_CREATED/_COMPLETE", '{"buckets": %d}' % buckets)
+        created = {"buckets": buckets}
+    buckets = int(created["buckets"])
+    applied = io.read_text(spark, table + "/_APPLIED")
+    if feed_key is not None and applied == feed_key:
+        return read_table(spark, table)
+    touched = latest_feed_labels(feed).select(bucket_of("phrase_id", buckets).alias("bucket")).distinct()
+    current = spark.read.parquet(table).join(touched, "bucket", "left_semi").select(*COLUMNS)
+    # Stage the merged buckets first: a job may not overwrite what it reads.
+    staged = fresh_path(spark, "merge_staging")
+    merge(current, feed).write.parquet(staged)
+    _write_buckets(spark.read.parquet(staged), table, buckets)
+    if feed_key is not None:
+        io.write_text(spark, table + "/_APPLIED", feed_key)
+    return read_table(spark, table)

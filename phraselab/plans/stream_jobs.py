@@ -74,7 +74,7 @@ def merge_feed_into_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the latest labelled feed message of each phrase into the phrase table."""
     from phraselab.plans.merge import merge_feed
 
-    table = work_path(spark, "merged_phrases", clf.input_fingerprint(spark, [table_path(data_dir, "phrases")]))
+    table = work_path(spark, "phrase_table", clf.input_fingerprint(spark, [table_path(data_dir, "phrases")]))
     feed = spark.read.schema(fd.FEED_SCHEMA).parquet(_source(data_dir))
     return merge_feed(spark, data_dir, feed, table, clf.input_fingerprint(spark, [_source(data_dir)]))
 

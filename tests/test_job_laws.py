@@ -164,3 +164,32 @@ def test_predictions_equal_scoring_by_hand(spark, sf0001):
         p /= p.sum()
         want = (float(np.argmax(raw)), tuple(np.round(p, 9)))
         assert got[pid] == {want}
+
+
+def test_merge_against_plain_recomputation(spark, sf001):
+    from tests.oracle import duck
+
+    pad = "' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)"
+    con = duck(sf001)
+    feed = con.execute(
+        f"""
+        SELECT phrase_id, sentence_id, phrase, trim(sentiment, {pad}) AS s FROM (
+          SELECT *, row_number() OVER (PARTITION BY phrase_id
+                                       ORDER BY event_time DESC, arrival_time DESC, feed_id DESC) AS r
+          FROM phrase_feed WHERE nullif(trim(sentiment, {pad}), '') IS NOT NULL AND event_time IS NOT NULL)
+        WHERE r = 1"""
+    ).fetchall()
+    base = con.execute(
+        f"""
+        SELECT phrase_id, list(DISTINCT trim(sentiment, {pad})) FROM phrases
+        WHERE phrase_id IS NOT NULL AND nullif(trim(sentiment, {pad}), '') IS NOT NULL GROUP BY phrase_id"""
+    ).fetchall()
+    got = {r.phrase_id: r for r in stream_jobs.merge_feed_into_phrases(spark, sf001).collect()}
+    from_feed = {r[0]: r for r in feed}
+    classes = dict(base)
+    assert set(got) == set(from_feed) | set(classes)
+    for pid, r in got.items():
+        if pid in from_feed:
+            assert (r.sentence_id, r.phrase, r.sentiment, r.origin) == (*from_feed[pid][1:], "feed")
+        else:
+            assert r.origin == "base" and r.sentiment in classes[pid]
