@@ -63,9 +63,12 @@ def merge(current: DataFrame, feed: DataFrame) -> DataFrame:
 
 
 def _write_buckets(df: DataFrame, table: str, buckets: int) -> None:
-    df.withColumn("bucket", bucket_of("phrase_id", buckets)).write.mode("overwrite").option(
-        "partitionOverwriteMode", "dynamic"
-    ).partitionBy("bucket").parquet(table)
+    # Shuffle by bucket first so that each bucket is written by one task
+    # (one file per bucket instead of one per task and bucket).
+    with_bucket = df.withColumn("bucket", bucket_of("phrase_id", buckets))
+    with_bucket.repartition("bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+        "bucket"
+    ).parquet(table)
 
 
 def merge_feed(
