@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from phraselab.operators.features import hashed_term_counts
+from phraselab.operators.features import hashed_term_counts, hashing
 
 
 def class_bucket_counts(rows: DataFrame, width: int, class_col: str = "label", words_col: str = "words") -> DataFrame:
@@ -66,3 +66,46 @@ def naive_bayes_table(
             F.log((F.coalesce(F.col("tf"), F.lit(0.0)) + lam) / F.col("_denominator")).alias("log_likelihood"),
         )
     )
+
+
+def class_sums(rows: DataFrame, width: int, class_col: str = "label", words_col: str = "words") -> DataFrame:
+    """Per class: row count ``n`` and the dense sum ``sums`` of hashed token counts.
+
+    Each task adds its rows' sparse vectors into one dense vector per class
+    (``Summarizer``), so the shuffle carries K vectors per task whatever the
+    number of rows or distinct tokens.
+    """
+    from pyspark.ml.stat import Summarizer
+
+    hashed = hashing(width, words_col, "_features").transform(rows.select(class_col, words_col))
+    return hashed.groupBy(class_col).agg(F.count("*").alias("n"), Summarizer.sum(F.col("_features")).alias("sums"))
+
+
+def naive_bayes_table_from_sums(sums: DataFrame, width: int, smoothing: float = 1.0, class_col: str = "label") -> DataFrame:
+    """Dense NB parameters from :func:`class_sums`: one row per class and bucket.
+
+    Every bucket of every class comes from the class's dense sum vector
+    (``posexplode``), so no join is needed; the result has K × width rows.
+    """
+    from pyspark.ml.functions import vector_to_array
+
+    lam = F.lit(float(smoothing))
+    everyone = Window.partitionBy()
+    arr = vector_to_array(F.col("sums"))
+    classes = sums.select(
+        class_col,
+        F.log((F.col("n") + lam) / (F.sum("n").over(everyone) + F.count("*").over(everyone) * lam)).alias("log_prior"),
+        arr.alias("_tf"),
+    )
+    total = F.aggregate("_tf", F.lit(0.0), lambda acc, x: acc + x)
+    return classes.select(
+        class_col,
+        "log_prior",
+        (total + F.lit(float(width)) * lam).alias("_denominator"),
+        F.posexplode("_tf").alias("bucket", "tf"),
+    ).select(
+        class_col,
+        F.col("bucket").cast("int").alias("bucket"),
+        "log_prior",
+        F.log((F.col("tf") + lam) / F.col("_denominator")).alias("log_likelihood"),
+    )

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from phraselab.operators import features as ft
 from phraselab.operators import metrics as mt
-from phraselab.operators.naive_bayes import class_bucket_counts, naive_bayes_table
+from phraselab.operators.naive_bayes import class_sums, naive_bayes_table_from_sums
 from phraselab.plans import classifier as clf
 from phraselab.sources import io
 from phraselab.session import fresh_path, spread
@@ -54,9 +54,7 @@ def _indexed_training_tokens(spark: SparkSession, data_dir: str, cfg: clf.Classi
 def naive_bayes_fit(spark: SparkSession, data_dir: str, width: int = ft.DEFAULT_WIDTH) -> DataFrame:
     """Class priors and per-bucket likelihoods as a table (all buckets, every class)."""
     rows = _indexed_training_tokens(spark, data_dir, clf.ClassifierConfig())
-    counts = class_bucket_counts(rows, width, "label", "words")
-    class_rows = rows.groupBy("label").agg(F.count("*").alias("n"))
-    return naive_bayes_table(counts, class_rows, width, 1.0, "label")
+    return naive_bayes_table_from_sums(class_sums(rows, width, "label", "words"), width, 1.0, "label")
 
 
 def _fitted_width(spark: SparkSession, data_dir: str, width: int, cfg: clf.ClassifierConfig | None = None):
