@@ -149,10 +149,20 @@ def model_width(model: PipelineModel) -> int:
 
 
 def fit_classifier(train: DataFrame, width: int = DEFAULT_WIDTH, cfg: ClassifierConfig | None = None) -> PipelineModel:
-    """Fit one width on tokenized training rows; returns a raw-text model."""
+    """Fit one width on tokenized training rows (``fold``, ``sentiment``,
+    ``words``); returns a raw-text model.
+
+    One pass gives the class row counts and bucket sums; the class index and
+    the stock Naive Bayes model are built from them.
+    """
     cfg = cfg or ClassifierConfig()
-    pipeline, _ = nb_pipeline(width, cfg.smoothing)
-    return scoring_model(pipeline.fit(train), cfg.stop_words)
+    class_rows, sums = class_bucket_sums(train, [width])
+    counts: dict[str, int] = {}
+    for (_, c), n in class_rows.items():
+        counts[c] = counts.get(c, 0) + n
+    index = class_index(list(counts.items()))
+    htf, nb = fit_width_from_sums(train.sparkSession, sums, counts, index, [width], 0, cfg.smoothing)
+    return scoring_model(PipelineModel(stages=[index, htf, nb]), cfg.stop_words)
 
 
 def _fit_threads(df: DataFrame, settings: int) -> int:
