@@ -97,11 +97,15 @@ def naive_bayes_table_from_sums(sums: DataFrame, width: int, smoothing: float =
         F.log((F.col("n") + lam) / (F.sum("n").over(everyone) + F.count("*").over(everyone) * lam)).alias("log_prior"),
         arr.alias("_tf"),
     )
+    # The per-class denominator is computed once per class, in its own
+    # projection below the explode (in the same projection Spark would
+    # evaluate it again for every exploded bucket).
     total = F.aggregate("_tf", F.lit(0.0), lambda acc, x: acc + x)
-    return classes.select(
+    per_class = classes.select(class_col, "log_prior", "_tf", (total + F.lit(float(width)) * lam).alias("_denominator"))
+    return per_class.select(
         class_col,
         "log_prior",
-        (total + F.lit(float(width)) * lam).alias("_denominator"),
+        "_denominator",
         F.posexplode("_tf").alias("bucket", "tf"),
     ).select(
         class_col,

@@ -41,3 +41,11 @@ def test_exploded_stems_are_computed_once(spark, sf0001):
 def test_small_dimension_join_is_broadcast(spark, sf0001):
     plan = _plan(report_jobs.predicted_sentiment(spark, sf0001))
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
+
+
+def test_naive_bayes_denominator_is_computed_once_per_class(spark, sf0001):
+    from phraselab.plans import model_jobs
+
+    plan = _plan(model_jobs.naive_bayes_fit(spark, sf0001))
+    generate = [line for line in plan.splitlines() if "Generate posexplode" in line]
+    assert generate and "_denominator" in generate[0]
