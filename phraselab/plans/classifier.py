@@ -28,8 +28,6 @@ import json
 import uuid
 from dataclasses import asdict, dataclass, field
 
-import numpy as np
-
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import StringIndexer, StringIndexerModel, Tokenizer
