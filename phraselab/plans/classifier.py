@@ -42,6 +42,11 @@ from phraselab.sources import io
 from phraselab.session import spread, table_path, work_path
 
 
+# Version of what a run folder holds (model stages, tables); a change of
+# layout gives new folders instead of reusing ones written differently.
+SAVED_LAYOUT = 2
+
+
 @dataclass
 class ClassifierConfig:
     """Settings of a classifier run; numeric defaults are the classic ones."""
@@ -58,6 +63,7 @@ class ClassifierConfig:
     def key(self) -> str:
         cfg = asdict(self)
         cfg.pop("parallelism")
+        cfg["layout"] = SAVED_LAYOUT
         return hashlib.sha1(json.dumps(cfg, sort_keys=True).encode()).hexdigest()[:16]
 
 
