@@ -193,3 +193,42 @@ def test_merge_against_plain_recomputation(spark, sf001):
             assert (r.sentence_id, r.phrase, r.sentiment, r.origin) == (*from_feed[pid][1:], "feed")
         else:
             assert r.origin == "base" and r.sentiment in classes[pid]
+
+
+def test_hash_collisions_by_hand(spark, sf0001):
+    from collections import Counter
+
+    from pyspark.ml.feature import HashingTF
+
+    tokens = {w for r in text_jobs.tokenize(spark, sf0001).collect() for w in r.words}
+    widths = [11000, 18300]
+    got = {r.num_features: r for r in text_jobs.hash_collisions(spark, sf0001, widths).collect()}
+    for w in widths:
+        hashing = HashingTF(numFeatures=w)
+        per_bucket = Counter(hashing.indexOf(t) for t in tokens)
+        shared = [k for k in per_bucket.values() if k >= 2]
+        r = got[w]
+        assert (r.distinct_tokens, r.used_buckets) == (len(tokens), len(per_bucket))
+        assert (r.shared_buckets, r.tokens_in_shared) == (len(shared), sum(shared))
+
+
+def test_histogram_and_top_stems_by_hand(spark, sf0001):
+    from collections import Counter
+
+    from phraselab.sources import io
+
+    tokens = io.with_class(text_jobs._clean_tokens(spark, sf0001, ["phrase", "sentiment"])).collect()
+    want = Counter((r.sentiment, len(r.words)) for r in tokens)
+    got = {(r.sentiment, r.tokens): r.rows for r in text_jobs.tokens_per_phrase_histogram(spark, sf0001).collect()}
+    assert got == dict(want)
+
+    counts = {}
+    for r in text_jobs.class_term_counts(spark, sf0001).collect():
+        counts.setdefault(r.sentiment, []).append((-r.n, r.stem, r.n))
+    top = {}
+    for r in text_jobs.top_stems_per_class(spark, sf0001).collect():
+        top.setdefault(r.sentiment, {})[r.rank] = (r.stem, r.n)
+    for c, items in counts.items():
+        expected = sorted(items)[:20]
+        assert [top[c][i + 1] for i in range(len(expected))] == [(s, n) for _, s, n in expected]
+        assert len(top[c]) == len(expected)
