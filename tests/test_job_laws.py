@@ -232,3 +232,26 @@ def test_histogram_and_top_stems_by_hand(spark, sf0001):
         expected = sorted(items)[:20]
         assert [top[c][i + 1] for i in range(len(expected))] == [(s, n) for _, s, n in expected]
         assert len(top[c]) == len(expected)
+
+
+def test_stem_dictionary_counts_every_word(spark, sf0001):
+    from phraselab.functions import stemming
+    from pyspark.sql import functions as F
+
+    words = spark.read.parquet(f"{sf0001}/phrases.parquet").select(
+        F.size(stemming.extract_words("phrase")).alias("n")
+    )
+    total = words.where("n > 0").agg(F.sum("n")).first()[0]
+    dictionary = text_jobs.stem_dictionary(spark, sf0001)
+    assert dictionary.agg(F.sum("occurrences")).first()[0] == total
+    assert dictionary.count() == dictionary.select("word").distinct().count()
+
+
+def test_best_model_matches_tuning_and_split(spark, sf0001):
+    best = model_jobs.best_model(spark, sf0001).first()
+    chosen = [r for r in model_jobs.cross_validate(spark, sf0001).collect() if r.is_best]
+    assert len(chosen) == 1
+    assert (best.num_features, best.mean_f1) == (chosen[0].num_features, chosen[0].mean_f1)
+    split = model_jobs.train_test_split(spark, sf0001)
+    assert best.n_train == split.where("not is_test").count()
+    assert best.n_classes == model_jobs.index_labels(spark, sf0001).count()
