@@ -173,3 +173,39 @@ def test_label_counts_of_odd_rows_in_arrival_order_match_sql(spark):
     folder = _odd_feed_in_arrival_order()
     got = rows_of_df(stream_jobs.stream_label_counts(spark, folder))
     assert got == rows_of_sql(folder, stream_jobs.STREAM_LABEL_COUNTS_SQL)
+
+
+def test_class_term_counts_equal_batch_counts(spark, sf0001):
+    from phraselab.operators.features import hashed_term_counts, tokenize
+
+    source = os.path.join(sf0001, "phrase_feed.parquet")
+    out = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "out")
+    fd.run_class_term_counts(spark, source, out)
+    got = sorted(fd.read_class_term_counts(spark, out).collect())
+    feed = spark.read.schema(fd.FEED_SCHEMA).parquet(source)
+    first = _first(feed).withColumn("sentiment", trim_class("sentiment")).where("sentiment is not null")
+    tokens = tokenize(clean(first.select("feed_id", "phrase", "sentiment")), "coluna_stemmer", "words")
+    counts = hashed_term_counts(tokens.select("feed_id", "sentiment", "words"), 11000)
+    rows = first.groupBy("sentiment").agg(F.count("*").alias("n_rows"))
+    want = (
+        counts.groupBy("sentiment", "bucket")
+        .agg(F.sum("count").alias("tf"))
+        .join(rows, "sentiment")
+        .select("sentiment", "bucket", "tf", "n_rows")
+    )
+    assert got == sorted(want.collect())
+
+
+def test_scored_feed_equals_batch_scoring(spark, sf0001):
+    from phraselab.plans import classifier as clf
+
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    cfg = clf.ClassifierConfig(widths=[11000, 13200])
+    model, _, info = clf.train_or_reuse(spark, sf0001, cfg, folder + "/run")
+    source = os.path.join(sf0001, "phrase_feed.parquet")
+    fd.run_score_feed(spark, source, folder + "/run/model", folder + "/scored")
+    got = {r.feed_id: (r.prediction, r.predicted_sentiment) for r in fd.read_score_feed(spark, folder + "/scored").collect()}
+    feed = _first(spark.read.schema(fd.FEED_SCHEMA).parquet(source)).withColumn("sentiment", trim_class("sentiment"))
+    unlabelled = feed.where("sentiment is null").drop("sentiment")
+    want = {r.feed_id: (r.prediction, r.predicted_sentiment) for r in clf.score(model, unlabelled).collect()}
+    assert got == want and got
