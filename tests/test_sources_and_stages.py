@@ -181,3 +181,26 @@ def test_command_line_runs_a_job(spark, sf0001):
     out = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/out"
     assert main(["label_distribution", "--data", sf0001, "--out", out]) == 0
     assert spark.read.parquet(out).count() >= 2
+
+
+def test_quarantine_reasons_on_odd_rows(spark):
+    from tests.oracle import duck
+
+    odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    report = io.ingest_phrases(spark, odd, tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/ingest")
+    got = {r.reason: r.n for r in spark.read.parquet(report["quarantine"]).groupBy("reason").count().withColumnRenamed("count", "n").collect()}
+    pad = "' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)"
+    want = dict(
+        duck(odd)
+        .execute(
+            f"""SELECT CASE WHEN phrase_id IS NULL THEN 'missing phrase_id'
+                            WHEN sentiment IS NULL THEN 'missing sentiment'
+                            ELSE 'blank sentiment' END AS reason, count(*)
+                FROM phrases
+                WHERE phrase_id IS NULL OR nullif(trim(sentiment, {pad}), '') IS NULL
+                GROUP BY 1"""
+        )
+        .fetchall()
+    )
+    assert got == want
+    assert report["kept"] + report["quarantined"] == report["read"]
