@@ -60,7 +60,7 @@ def suffix_ranks(lines: DataFrame, longest: int) -> list[DataFrame]:
     while 2 * length <= longest:
         ahead = Window.partitionBy(*DOC).orderBy("at").rangeBetween(length, length)
         pairs = levels[-1].withColumn("next", F.max("rank").over(ahead)).where("next IS NOT NULL")
-        pairs = saved(pairs.withColumnRenamed("rank", "first"), "pairs")
+        pairs = pairs.withColumnRenamed("rank", "first")
         ranks = _repeated(pairs, "first", "next")
         levels.append(saved(pairs.join(ranks, ["first", "next"]).select(*DOC, "at", "rank"), "suffixes"))
         length *= 2
