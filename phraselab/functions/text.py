@@ -62,26 +62,18 @@ def trim_class(c: Column | str) -> Column:
     return F.when(trimmed != "", trimmed)
 
 
-# Largest stop list inlined as a literal array; larger lists go through a join.
-MAX_INLINE_STOP_WORDS = 50_000
-
-
-def remove_stop_words(c: Column | str, words: Iterable[str]) -> Column:
-    """Drop words of ``words`` from space-separated text.
+def remove_stop_words(name: str, words: Iterable[str]) -> Column:
+    """Drop words of ``words`` from the space-separated text in column ``name``.
 
     Trailing spaces are removed first, then the text is split at every single
     space (so a leading space or a double space gives empty words, which are
     kept), words equal to a stop word are dropped (case-sensitive) and the
-    rest are joined with single spaces.  Nothing left gives ''.
+    rest are joined with single spaces.  Nothing left gives ''.  The words
+    become one SQL ``IN`` list, which Spark looks up as a hash set.
     """
-    stop = sorted(set(words))
-    if len(stop) > MAX_INLINE_STOP_WORDS:
-        raise ValueError(
-            f"{len(stop)} stop words is too many to inline; "
-            "use operators.stopwords.remove_stop_words_by_join"
-        )
-    pieces = F.split(F.rtrim(_col(c)), " ", -1)
+    quoted = "`" + name.replace("`", "``") + "`"
+    pieces = f"split(rtrim({quoted}), ' ', -1)"
+    stop = ", ".join("'" + w.replace("\\", "\\\\").replace("'", "\\'") + "'" for w in sorted(set(words)))
     if stop:
-        stop_arr = F.array(*[F.lit(w) for w in stop])
-        pieces = F.filter(pieces, lambda w: ~F.array_contains(stop_arr, w))
-    return F.array_join(pieces, " ")
+        pieces = f"filter({pieces}, w -> w NOT IN ({stop}))"
+    return F.expr(f"array_join({pieces}, ' ')")

@@ -91,7 +91,7 @@ class RemoveStopWords(TextStage):
         return self.getOrDefault(self.stopWords)
 
     def column_expr(self, c: Column) -> Column:
-        return text.remove_stop_words(c, self.getStopWords())
+        return text.remove_stop_words(self.getInputCol(), self.getStopWords())
 
 
 class PorterStem(TextStage):

@@ -363,14 +363,15 @@ def score(model: PipelineModel, df: DataFrame) -> DataFrame:
 
 
 def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
-    """Size and modification time of the inputs, to tell data versions apart."""
+    """A digest of every input file's name, size and modification time, to tell data versions apart."""
     parts = []
     for path in paths:
         fs, p = io._fs_path(spark, path)
-        summary = fs.getContentSummary(p)
-        status = fs.getFileStatus(p)
-        parts.append(f"{p.toString()}:{summary.getLength()}:{summary.getFileCount()}:{status.getModificationTime()}")
-    return hashlib.sha1("|".join(parts).encode()).hexdigest()[:16]
+        files = fs.listFiles(p, True)
+        while files.hasNext():
+            f = files.next()
+            parts.append(f"{f.getPath().toString()}:{f.getLen()}:{f.getModificationTime()}")
+    return hashlib.sha1("|".join(sorted(parts)).encode()).hexdigest()[:16]
 
 
 def run_folder(spark: SparkSession, data_dir: str, cfg: ClassifierConfig, job: str = "classifier") -> str:

@@ -1,15 +1,12 @@
-"""Upsert of labelled feed messages into a phrase table, in place.
-
-The table is Parquet partitioned by ``bucket``, a hash of ``phrase_id``
-(``pmod(xxhash64(phrase_id), buckets)``).  A merge touches only the buckets
-holding phrases of the feed: their current rows are read (partition
-pruning), joined with the feed's latest labelled message per phrase (a full
-outer join on ``phrase_id``), staged, and written back with dynamic
-partition overwrite, which replaces exactly those buckets.  A small feed
-against a large table therefore rewrites a small part of it.  Merging is
-idempotent, so a merge interrupted while replacing buckets is completed by
-applying the same feed again; a ``_APPLIED`` marker names the feed version
-last applied, and applying it again writes nothing.
+"""Upsert of labelled feed messages into a phrase table.
+
+The table is a folder of versions.  A merge joins the newest complete version
+with the feed's latest labelled message per phrase and writes the result once,
+as the next version, which counts from the moment its completion marker is
+there.  Readers therefore see the old table whole until the new one is, and a
+merge that dies leaves only a version that nobody reads and the next merge
+replaces.  A version names the feed it applied; applying that again writes
+nothing.
 """
 
 from __future__ import annotations
@@ -22,20 +19,30 @@ from phraselab.session import fresh_path
 from phraselab.streaming.feed import latest_feed_labels
 
 COLUMNS = ["phrase_id", "sentence_id", "phrase", "sentiment", "origin"]
-DEFAULT_BUCKETS = 256
 
 
-def bucket_of(col: str, buckets: int):
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
+def current_version(spark: SparkSession, table: str) -> tuple[int, dict] | None:
+    """Number and marker of the newest complete version."""
+    fs, path = io._fs_path(spark, table)
+    if not fs.exists(path):
+        return None
+    names = (status.getPath().getName() for status in fs.listStatus(path))
+    for number in sorted((int(n[2:]) for n in names if n.startswith("v=")), reverse=True):
+        info = io.completion_info(spark, f"{table}/v={number}")
+        if info is not None:
+            return number, info
+    return None
 
 
 def read_table(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.parquet(table).select(*COLUMNS)
+    """The newest complete version of the table."""
+    number, _ = current_version(spark, table)
+    return spark.read.parquet(f"{table}/v={number}").select(*COLUMNS)
 
 
-def base_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def base_table(spark: SparkSession, data_dir: str, staging: str) -> DataFrame:
     """Valid phrases, one row per phrase id (the smallest class value is kept)."""
-    report = io.ingest_phrases(spark, data_dir, fresh_path(spark, "merge_ingest"))
+    report = io.ingest_phrases(spark, data_dir, staging)
     valid = io.read_valid_phrases(spark, report)
     one = valid.groupBy("phrase_id").agg(
         F.min_by(F.struct("sentence_id", "phrase", "sentiment"), F.struct("sentiment", "sentence_id", "phrase")).alias("r")
@@ -46,15 +53,15 @@ def base_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge(current: DataFrame, feed: DataFrame) -> DataFrame:
     """Feed rows replace or add phrases; everything else is kept."""
     latest = latest_feed_labels(feed).select(
-        "phrase_id",
+        F.col("phrase_id").alias("f_phrase_id"),
         F.col("sentence_id").alias("f_sentence_id"),
         F.col("phrase").alias("f_phrase"),
         F.col("sentiment").alias("f_sentiment"),
     )
-    joined = current.join(latest, "phrase_id", "full_outer")
+    joined = current.join(latest, F.col("phrase_id").eqNullSafe(F.col("f_phrase_id")), "full_outer")
     from_feed = F.col("f_sentiment").isNotNull()
     return joined.select(
-        "phrase_id",
+        F.coalesce("phrase_id", "f_phrase_id").alias("phrase_id"),
         F.when(from_feed, F.col("f_sentence_id")).otherwise(F.col("sentence_id")).alias("sentence_id"),
         F.when(from_feed, F.col("f_phrase")).otherwise(F.col("phrase")).alias("phrase"),
         F.when(from_feed, F.col("f_sentiment")).otherwise(F.col("sentiment")).alias("sentiment"),
@@ -62,43 +69,24 @@ def merge(current: DataFrame, feed: DataFrame) -> DataFrame:
     )
 
 
-def _write_buckets(df: DataFrame, table: str, buckets: int) -> None:
-    # Shuffle by bucket first so that each bucket is written by one task
-    # (one file per bucket instead of one per task and bucket).
-    with_bucket = df.withColumn("bucket", bucket_of("phrase_id", buckets))
-    with_bucket.repartition("bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-        "bucket"
-    ).parquet(table)
-
-
 def merge_feed(
-    spark: SparkSession,
-    data_dir: str,
-    feed: DataFrame,
-    table: str,
-    feed_key: str | None = None,
-    buckets: int = DEFAULT_BUCKETS,
+    spark: SparkSession, data_dir: str, feed: DataFrame, table: str, feed_key: str | None = None
 ) -> DataFrame:
-    """Apply ``feed`` to the table at ``table`` (created from the phrases when absent).
+    """Apply ``feed`` to the table at ``table`` (begun from the phrases when absent).
 
     ``feed_key`` names the feed's version; applying the version the table
     already holds writes nothing.
     """
-    created = io.completion_info(spark, table + "/_CREATED")
-    if created is None:
-        _write_buckets(base_table(spark, data_dir), table, buckets)
-        io.write_text(spark, table + "/_CREATED/_COMPLETE", '{"buckets": %d}' % buckets)
-        created = {"buckets": buckets}
-    buckets = int(created["buckets"])
-    applied = io.read_text(spark, table + "/_APPLIED")
-    if feed_key is not None and applied == feed_key:
+    number, info = current_version(spark, table) or (0, {})
+    if feed_key is not None and info.get("feed") == feed_key:
         return read_table(spark, table)
-    touched = latest_feed_labels(feed).select(bucket_of("phrase_id", buckets).alias("bucket")).distinct()
-    current = spark.read.parquet(table).join(touched, "bucket", "left_semi").select(*COLUMNS)
-    # Stage the merged buckets first: a job may not overwrite what it reads.
-    staged = fresh_path(spark, "merge_staging")
-    merge(current, feed).write.parquet(staged)
-    _write_buckets(spark.read.parquet(staged), table, buckets)
-    if feed_key is not None:
-        io.write_text(spark, table + "/_APPLIED", feed_key)
+    staging = fresh_path(spark, "merge_ingest")
+    try:
+        current = read_table(spark, table) if number else base_table(spark, data_dir, staging)
+        version = f"{table}/v={number + 1}"
+        merge(current, feed).write.mode("overwrite").parquet(version)
+        io.mark_complete(spark, version, {"feed": feed_key})
+    finally:
+        fs, path = io._fs_path(spark, staging)
+        fs.delete(path, True)
     return read_table(spark, table)

@@ -9,7 +9,7 @@ job that needs the tuned model reuses a complete one (see
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from phraselab.operators import features as ft
@@ -17,7 +17,7 @@ from phraselab.operators import metrics as mt
 from phraselab.operators.naive_bayes import class_sums, naive_bayes_table_from_sums
 from phraselab.plans import classifier as clf
 from phraselab.sources import io
-from phraselab.session import fresh_path, spread
+from phraselab.session import fresh_path, spread, table_path, work_path
 
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,8 +124,13 @@ def model_round_trip(spark: SparkSession, data_dir: str, width: int = ft.DEFAULT
     io.save_model(model, path, info)
     io.save_model(model, path, info)  # a second save replaces the first
     # Load in a fresh session: nothing cached in this one can leak into it.
+    # Stages load in the active session, which creating a table switches.
     other = spark.newSession()
-    loaded = PipelineModel.load(path)
+    other.createDataFrame([(0,)], "n int")
+    try:
+        loaded = PipelineModel.load(path)
+    finally:
+        spark.createDataFrame([(0,)], "n int")
     rows = spread(io.read_unscored(other, data_dir))
     first = clf.score(model, rows).select(
         "phrase_id",
@@ -161,6 +166,58 @@ def classify_text(spark: SparkSession, data_dir: str, cfg: clf.ClassifierConfig
     return _class_report(predictions, info["labels"])
 
 
+def phrases_from_tsv(spark: SparkSession, path: str) -> str:
+    """Store a tab-separated file of phrases as a data folder, which any phrase job can read.
+
+    The folder belongs to the file's version and is written once.
+    """
+    folder = work_path(spark, "phrases_from_tsv", clf.input_fingerprint(spark, [path]))
+    if io.completion_info(spark, folder) is None:
+        io.read_phrases_tsv(spark, path).write.mode("overwrite").parquet(table_path(folder, "phrases"))
+        io.mark_complete(spark, folder, {"source": path})
+    return folder
+
+
+def classify_tsv(spark: SparkSession, path: str) -> DataFrame:
+    """``classify_text`` on a tab-separated file of labelled phrases."""
+    return classify_text(spark, phrases_from_tsv(spark, path))
+
+
+def evaluate_trained_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every figure of the model just trained, over its held-out phrases.
+
+    One row per figure: ``metric``, ``label``, ``prediction``, ``value``.  The
+    confusion matrix has a row per pair of classes that occurs, class metrics
+    one per class, overall metrics one each.
+    """
+    _, predictions, _ = _tuned(spark, data_dir)
+    cells = mt.confusion(predictions, [])
+    classes = mt.per_class(cells, [])
+    none = F.lit(None).cast("double")
+
+    def figures(values: dict[str, str], label: Column) -> Column:
+        return F.inline(
+            F.array(
+                *[
+                    F.struct(
+                        F.lit(name).alias("metric"),
+                        label.alias("label"),
+                        none.alias("prediction"),
+                        F.col(column).cast("double").alias("value"),
+                    )
+                    for name, column in values.items()
+                ]
+            )
+        )
+
+    overall = ["accuracy", "weighted_precision", "weighted_recall", "weighted_f1", "weighted_tpr", "weighted_fpr"]
+    return (
+        cells.select(F.lit("confusion").alias("metric"), "label", "prediction", F.col("n").cast("double").alias("value"))
+        .union(classes.select(figures({f"class_{m}": m for m in ("precision", "recall", "f1")}, F.col("label"))))
+        .union(mt.weighted(classes, []).where("n > 0").select(figures({m: m for m in overall}, none)))
+    )
+
+
 def classify_by_sentence_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """``classify_text`` with held-out sentences instead of held-out rows."""
     return classify_text(spark, data_dir, clf.ClassifierConfig(split_by="sentence"))
@@ -271,7 +328,7 @@ def width_accuracy_curve(spark: SparkSession, data_dir: str) -> DataFrame:
                 )
             )
         test = clf.labelled_split(spark, data_dir, cfg).where(F.col("is_test"))
-        tokens = clf.tokens_of_clean(clf.clean(spread(test.select("phrase", "sentiment"))))
+        tokens = clf.tokens_of_clean(clf.clean(spread(test.select("phrase_id", "phrase", "sentiment"))))
         scores = clf.weighted_f1_per_model(index.transform(tokens.select("sentiment", "words")), models)
     finally:
         train.unpersist()

@@ -10,7 +10,7 @@ broadcast from its measured size.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from phraselab.functions.text import trim_class
@@ -136,6 +136,39 @@ def prediction_mix_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.withColumn("share", F.col("n") / total)
 
 
+def class_prior_drift(spark: SparkSession, data_dir: str, threshold: float = 0.1) -> DataFrame:
+    """Predicted class shares per run and UTC day next to the shares the run was trained on.
+
+    Every class of the run has a row for every day with predictions, and so has
+    any other value predicted that day (training share 0).  ``drifted`` marks
+    days on which some class moved by more than ``threshold``.  Runs whose
+    training counts are unknown have null there.
+    """
+    counts = (
+        _log(spark, data_dir)
+        .groupBy("run_id", utc_day().alias("day"), F.col("predicted_sentiment").alias("sentiment"))
+        .agg(F.count("*").alias("n"))
+    )
+    days = counts.groupBy("run_id", "day").agg(F.sum("n").alias("total"))
+    runs = read_table(spark, data_dir, "model_runs").join(read_table(spark, data_dir, "run_training"), "run_id")
+    rows = F.aggregate("class_rows", F.lit(0).cast("bigint"), lambda a, x: a + x)
+    priors = runs.select("run_id", rows.alias("rows"), F.inline(F.arrays_zip("label_order", "class_rows"))).select(
+        "run_id", F.col("label_order").alias("sentiment"), (F.col("class_rows") / F.col("rows")).alias("training_share")
+    )
+    known = days.join(priors, "run_id").select("run_id", "day", "sentiment", "training_share")
+    both = counts.join(known, ["run_id", "day", "sentiment"], "full").join(days, ["run_id", "day"])
+    of_day = Window.partitionBy("run_id", "day")
+    trained = F.max(F.col("training_share").isNotNull()).over(of_day)
+    moved = F.abs(F.col("predicted_share") - F.col("training_share")) > threshold
+    return (
+        both.withColumn("n", F.coalesce("n", F.lit(0)).cast("bigint"))
+        .withColumn("predicted_share", F.col("n") / F.col("total"))
+        .withColumn("training_share", F.when(trained, F.coalesce("training_share", F.lit(0.0))))
+        .withColumn("drifted", F.max(moved).over(of_day))
+        .select("run_id", "day", "sentiment", "n", "predicted_share", "training_share", "drifted")
+    )
+
+
 def confusion_by_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per run, true class value (trimmed) and predicted class value."""
     log = _log(spark, data_dir).withColumn("true_sentiment", trim_class("sentiment"))
@@ -189,29 +222,29 @@ def run_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per pair of runs: phrases both scored, and how many got equal answers.
 
     A run's answer for a phrase is the set of class values it predicted for
-    it.  Answers are first reduced to one row per run and phrase; pairs of
-    runs are then formed per phrase by an equi-join on ``phrase_id`` (the
-    number of runs per phrase is bounded by the number of runs).
+    it.  The log is dealt by phrase once, which serves both groupings; pairs of
+    runs are formed inside the phrase's row (runs are few).
     """
-    answers = (
-        _log(spark, data_dir)
-        .groupBy("run_id", "phrase_id")
-        .agg(F.array_sort(F.collect_set("predicted_sentiment")).alias("answer"))
-    )
-    a = answers.select(F.col("run_id").alias("run_a"), "phrase_id", F.col("answer").alias("answer_a"))
-    b = answers.select(F.col("run_id").alias("run_b"), "phrase_id", F.col("answer").alias("answer_b"))
-    pairs = a.join(b, "phrase_id").where(F.col("run_a") < F.col("run_b"))
-    return (
-        pairs.groupBy("run_a", "run_b")
-        .agg(
-            F.count("*").alias("common"),
-            F.sum(F.when(F.col("answer_a") == F.col("answer_b"), 1).otherwise(0)).cast("bigint").alias("agreeing"),
+    log = _log(spark, data_dir).select("phrase_id", "run_id", "predicted_sentiment").repartition("phrase_id")
+    answers = log.groupBy("phrase_id", "run_id").agg(F.array_sort(F.collect_set("predicted_sentiment")).alias("answer"))
+    phrases = answers.groupBy("phrase_id").agg(F.collect_list(F.struct("run_id", "answer")).alias("runs"))
+
+    def pairs_of(a: Column) -> Column:
+        return F.transform(
+            F.filter("runs", lambda b: b["run_id"] > a["run_id"]),
+            lambda b: F.struct(
+                a["run_id"].alias("run_a"), b["run_id"].alias("run_b"), (a["answer"] == b["answer"]).alias("equal")
+            ),
         )
+
+    return (
+        phrases.select(F.inline(F.flatten(F.transform("runs", pairs_of))))
+        .groupBy("run_a", "run_b")
+        .agg(F.count("*").alias("common"), F.count_if("equal").alias("agreeing"))
         .withColumn("agreement", F.col("agreeing") / F.col("common"))
     )
 
 
-
 # --- the same reports in plain SQL, over a view named prediction_log ---------
 # (and model_runs); used to check the DataFrame plans on small tables.
 
@@ -377,14 +410,14 @@ GROUP BY x.run_id, y.run_id
 # --- reports added beyond the evaluation basics -----------------------------
 
 
-def misclassified_stems(spark: SparkSession, data_dir: str, k: int = 20, min_rows: int = 5) -> DataFrame:
+def misclassified_stems(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     """Per run, the stems most over-represented in its wrong predictions.
 
     Each logged prediction with a true class is joined (on ``phrase_id``) to
     the cleaned text of its phrase; a stem's lift is its smoothed share of
-    wrong rows over its smoothed share of right rows.  Stems in fewer than
-    ``min_rows`` rows of a run are left out; the ``k`` highest lifts per run
-    are returned with their row counts, ties by stem.
+    wrong rows over its smoothed share of right rows, which tempers rare
+    stems.  The ``k`` highest lifts per run are returned with their row counts,
+    ties by stem.  Of a phrase id with several texts the first in order counts.
     """
     from phraselab.operators import features as ft
     from phraselab.plans.classifier import clean
@@ -394,7 +427,8 @@ def misclassified_stems(spark: SparkSession, data_dir: str, k: int = 20, min_row
     log = mt.counted(_log(spark, data_dir)).select(
         "run_id", "phrase_id", (F.col("label") == F.col("prediction")).alias("right")
     )
-    texts = spread(io.read_phrases(spark, data_dir).select("phrase_id", "phrase").dropDuplicates(["phrase_id"]))
+    logged = io.read_phrases(spark, data_dir).join(log.select("phrase_id").distinct(), "phrase_id", "left_semi")
+    texts = spread(logged.groupBy("phrase_id").agg(F.min("phrase").alias("phrase")))
     stems = clean(texts).select("phrase_id", F.array_distinct(ft.stems_of(F.col("coluna_stemmer"))).alias("stems"))
     rows = log.join(stems, "phrase_id")
     per_run = rows.groupBy("run_id").agg(
@@ -408,8 +442,7 @@ def misclassified_stems(spark: SparkSession, data_dir: str, k: int = 20, min_row
     )
     lift = ((F.col("wrong_rows") + 1) / (F.col("n_wrong") + 2)) / ((F.col("right_rows") + 1) / (F.col("n_right") + 2))
     scored = (
-        counts.where(F.col("wrong_rows") + F.col("right_rows") >= min_rows)
-        .join(per_run, "run_id")
+        counts.join(per_run, "run_id")
         .withColumn("lift", lift)
         .select("run_id", "stem", "wrong_rows", "right_rows", "lift")
     )

@@ -25,18 +25,21 @@ KLL_K = 2000
 def approx_distinct_stems(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct stems per class, and over all rows (``sentiment`` null).
 
-    One pass: a rollup builds a sketch per class and one for all rows
-    (rows without a class only count in the latter).
+    One pass builds a sketch per class (rows without a class have their own);
+    the few sketches are then merged for the total.  A class without stems has 0.
     """
     rows = stems_by_class(spark, data_dir, labelled_only=False)
-    stems = ft.drop_empty(rows.select("sentiment", ft.explode_computed("stems").alias("stem")), "stem")
-    sketches = stems.rollup("sentiment").agg(
-        F.hll_sketch_agg("stem", HLL_LG_K).alias("sketch"), F.grouping("sentiment").alias("is_total")
-    )
-    return sketches.where((F.col("is_total") == 1) | F.col("sentiment").isNotNull()).select(
-        F.when(F.col("is_total") == 0, F.col("sentiment")).alias("sentiment"),
-        F.hll_sketch_estimate("sketch").cast("double").alias("approx_stems"),
+    stems = rows.select("sentiment", F.explode_outer("stems").alias("stem"))
+    per_class = stems.groupBy("sentiment").agg(F.hll_sketch_agg(F.nullif("stem", F.lit("")), HLL_LG_K).alias("sketch"))
+    of_class = F.struct(F.lit(False).alias("is_total"), F.col("sentiment"))
+    of_all = F.struct(F.lit(True).alias("is_total"), F.lit(None).cast("string").alias("sentiment"))
+    merged = (
+        per_class.select(F.explode(F.array(of_class, of_all)).alias("of"), "sketch")
+        .where("of.is_total OR of.sentiment IS NOT NULL")
+        .groupBy("of")
+        .agg(F.hll_union_agg("sketch").alias("sketch"))
     )
+    return merged.select("of.sentiment", F.hll_sketch_estimate("sketch").cast("double").alias("approx_stems"))
 
 
 def approx_heavy_stems(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:

@@ -3,23 +3,37 @@ read each job's final result once everything that has arrived is processed."""
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from phraselab.operators import metrics as mt
 from phraselab.plans import classifier as clf
 from phraselab.plans.model_jobs import _tuned
-from phraselab.session import fresh_path, read_table, table_path, work_path
+from phraselab.session import read_table, table_path, work_path
 from phraselab.streaming import feed as fd
 
+# Raised when what a job keeps in its folder changes form.
+LAYOUT = 2
+
 
 def _source(data_dir: str) -> str:
     return table_path(data_dir, "phrase_feed")
 
 
+def _job_folder(spark: SparkSession, job: str, data_dir: str, *settings: object) -> str:
+    """Where a feed job keeps its progress and result: one folder per source and settings.
+
+    Running the job again goes on from there with what has arrived since.
+    """
+    key = "|".join(map(str, (LAYOUT, _source(data_dir), *settings)))
+    return work_path(spark, job, hashlib.sha1(key.encode()).hexdigest()[:16])
+
+
 def stream_clean_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned first deliveries of every feed message."""
-    folder = fresh_path(spark, "stream_clean_feed")
+    folder = _job_folder(spark, "stream_clean_feed", data_dir)
     fd.run_clean_feed(spark, _source(data_dir), folder)
     return fd.read_clean_feed(spark, folder)
 
@@ -27,38 +41,38 @@ def stream_clean_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_score_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores of unlabelled feed messages by the tuned model of the phrase table."""
     _, _, info = _tuned(spark, data_dir)
-    folder = fresh_path(spark, "stream_score_feed")
+    folder = _job_folder(spark, "stream_score_feed", data_dir, info["model_id"])
     fd.run_score_feed(spark, _source(data_dir), info["folder"] + "/model", folder)
     return fd.read_score_feed(spark, folder)
 
 
 def stream_label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labelled messages per UTC event hour and class, up to two hours late."""
-    folder = fresh_path(spark, "stream_label_counts")
+    folder = _job_folder(spark, "stream_label_counts", data_dir)
     fd.run_label_counts(spark, _source(data_dir), folder)
     return fd.read_label_counts(spark, folder)
 
 
 def stream_class_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per class and bucket, summed token counts of labelled feed messages."""
-    folder = fresh_path(spark, "stream_class_term_counts")
+    folder = _job_folder(spark, "stream_class_term_counts", data_dir)
     fd.run_class_term_counts(spark, _source(data_dir), folder)
     return fd.read_class_term_counts(spark, folder)
 
 
 def stream_incremental_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Naive Bayes table of training phrases plus labelled feed messages, kept current."""
-    folder = fresh_path(spark, "stream_incremental_model")
     cfg = clf.ClassifierConfig()
-    training = clf.labelled_split(spark, data_dir, cfg).where(~F.col("is_test"))
-    fd.base_counts(training, fd.DEFAULT_WIDTH, folder)
+    training = clf.input_fingerprint(spark, [table_path(data_dir, "phrases")])
+    folder = _job_folder(spark, "stream_incremental_model", data_dir, training, cfg.key())
+    fd.base_counts(clf.shared_training_table(spark, data_dir, cfg), fd.DEFAULT_WIDTH, folder)
     fd.run_incremental_model(spark, _source(data_dir), folder)
     return fd.read_incremental_model(spark, folder)
 
 
 def stream_feedback_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accuracy of each run against the latest class the feed gives a phrase."""
-    folder = fresh_path(spark, "stream_feedback_accuracy")
+    folder = _job_folder(spark, "stream_feedback_accuracy", data_dir)
     fd.run_feed_labels(spark, _source(data_dir), folder)
     labels = fd.read_feed_labels(spark, folder).select("phrase_id", F.col("sentiment").alias("feed_label"))
     log = read_table(spark, data_dir, "prediction_log").select("run_id", "phrase_id", "predicted_sentiment")
@@ -74,7 +88,7 @@ def merge_feed_into_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the latest labelled feed message of each phrase into the phrase table."""
     from phraselab.plans.merge import merge_feed
 
-    table = work_path(spark, "phrase_table", clf.input_fingerprint(spark, [table_path(data_dir, "phrases")]))
+    table = work_path(spark, f"phrase_table-{LAYOUT}", clf.input_fingerprint(spark, [table_path(data_dir, "phrases")]))
     feed = spark.read.schema(fd.FEED_SCHEMA).parquet(_source(data_dir))
     return merge_feed(spark, data_dir, feed, table, clf.input_fingerprint(spark, [_source(data_dir)]))
 

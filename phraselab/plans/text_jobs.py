@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from phraselab.functions import stemming, text
 from phraselab.operators import features as ft
 from phraselab.operators import stages as st
-from phraselab.operators.stopwords import remove_stop_words as remove_stop_words_any_size
 from phraselab.operators.topk import top_k_per_group
 from phraselab.plans.classifier import clean
 from phraselab.sources import io
@@ -46,9 +45,8 @@ def fold_ascii(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def remove_stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Phrases with the stop list's words removed (case-sensitive)."""
-    df = _phrases(spark, data_dir).select("phrase_id", "phrase")
-    out = remove_stop_words_any_size(df, "phrase", io.ingest_stop_list(spark, data_dir), "without_stop")
-    return out.select("phrase_id", "without_stop")
+    words = io.stop_word_list(io.ingest_stop_list(spark, data_dir))
+    return _phrases(spark, data_dir).select("phrase_id", text.remove_stop_words("phrase", words).alias("without_stop"))
 
 
 def stem_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,7 +150,9 @@ def top_stems_per_class(spark: SparkSession, data_dir: str, k: int = 20) -> Data
 def label_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per class and their share, plus a null-class row for rows without one."""
     df = io.with_class(_phrases(spark, data_dir).select("sentiment"))
-    counts = df.groupBy("sentiment").agg(F.count("*").alias("n"))
+    none = spark.createDataFrame([(None, 0)], "sentiment string, n bigint")
+    counts = df.groupBy("sentiment").agg(F.count("*").alias("n")).union(none)
+    counts = counts.groupBy("sentiment").agg(F.sum("n").alias("n"))
     labelled_total = F.sum(F.when(F.col("sentiment").isNotNull(), F.col("n"))).over(Window.partitionBy())
     return counts.select(
         "sentiment", "n", F.when(F.col("sentiment").isNotNull(), F.col("n") / labelled_total).alias("share")

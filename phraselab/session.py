@@ -6,11 +6,12 @@ import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 WORK_SUBDIR = "phraselab"
 # Optional session setting that points one job (or a test) at its own folder.
 WORK_DIR_CONF = "spark.phraselab.workDir"
+# Optional number of tasks for CPU-heavy row maps over tables with few splits.
+MAP_TASKS_CONF = "spark.phraselab.mapTasks"
 
 
 def work_root(spark: SparkSession) -> str:
@@ -57,16 +58,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str, schema=None) -> Da
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Give CPU-heavy row maps enough tasks.
+    """Deal rows out to the number of tasks that ``spark.phraselab.mapTasks`` names.
 
-    A scan of a few large row groups yields fewer tasks than cores; only then
-    is a repartition worth its shuffle.  Large inputs already come in many
-    splits and are left untouched.  Rows are hash-partitioned on all their
-    columns: as balanced as round-robin for distinct rows, repeatable on
-    retry without the sort that a round-robin repartition performs first.
+    A scan of few large row groups yields fewer tasks than a CPU-heavy row map
+    could use; set the number then.  Unset, the scan's own splits are kept and
+    nothing is shuffled.  Rows are hash-partitioned on all their columns: as
+    balanced as round-robin for distinct rows, repeatable on retry without the
+    sort that a round-robin repartition performs first.
     """
-    spark = df.sparkSession
-    target = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target, *[F.col(c) for c in df.columns])
-    return df
+    tasks = df.sparkSession.conf.get(MAP_TASKS_CONF, None)
+    return df.repartition(int(tasks), *df.columns) if tasks else df

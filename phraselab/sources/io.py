@@ -110,10 +110,10 @@ def read_phrases_tsv(spark: SparkSession, path: str) -> DataFrame:
     Columns are ``PhraseId, SentenceId, Phrase, Sentiment`` as in the
     classic sentiment-treebank export; they are renamed to the table's
     names and typed with the declared schema.  An empty field is null;
-    double quotes protect tabs; short rows are padded with nulls.
+    double quotes protect tabs, and are doubled inside them; backslashes are
+    plain characters; short rows are padded with nulls, surplus fields dropped.
     """
-    raw = spark.read.csv(path, sep="\t", header=True, schema=PHRASE_SCHEMA, quote='"', mode="PERMISSIVE")
-    return raw
+    return spark.read.csv(path, sep="\t", header=True, schema=PHRASE_SCHEMA, quote='"', escape='"', mode="PERMISSIVE")
 
 
 def with_class(df: DataFrame, col: str = "sentiment") -> DataFrame:
@@ -192,16 +192,9 @@ def read_stop_file(spark: SparkSession, path: str) -> DataFrame:
     return lines.select(words).where(F.col("word") != "").distinct()
 
 
-# Largest stop list gathered onto the driver to become a model parameter.
-MAX_STOP_WORDS = 50_000
-
-
 def stop_word_list(stop_words: DataFrame) -> list[str]:
-    """Gather a (small) stop list for use as a stage parameter, size-checked."""
-    head = stop_words.limit(MAX_STOP_WORDS + 1).collect()
-    if len(head) > MAX_STOP_WORDS:
-        raise ValueError(f"stop list exceeds {MAX_STOP_WORDS} words; remove them with a join instead")
-    return sorted(r["word"] for r in head)
+    """Gather a stop list, a table of fixed size, for use as a stage parameter."""
+    return sorted(r["word"] for r in stop_words.collect())
 
 
 # --- predictions and models -------------------------------------------------

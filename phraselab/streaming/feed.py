@@ -5,13 +5,10 @@ arrival order.  A message is one ``feed_id``; redeliveries repeat it with a
 later ``arrival_time``, and a message's first delivery is the one that
 counts.  Every job:
 
-* keeps each message's first delivery with ``dropDuplicates("feed_id")``,
-  whose keyed state lives in the state store, partitioned by ``feed_id``
-  across the shuffle partitions and checkpointed with the query;
-* writes through an exactly-once sink: the Parquet file sink (its commit
-  log makes a replayed batch invisible) or ``foreachBatch`` writing one
-  folder per batch id with overwrite, so a batch replayed after a failure
-  replaces its own output;
+* takes each message's earliest delivery of a batch and leaves out messages
+  that an earlier batch accepted (their ids are kept beside the result);
+* writes one folder per batch id with overwrite, so a batch replayed after a
+  failure replaces its own output;
 * keeps its offsets and state under a checkpoint folder, so stopping and
   restarting it at any point neither loses nor repeats a message.
 
@@ -23,7 +20,10 @@ result from the sink.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.ml import PipelineModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -31,8 +31,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from phraselab.functions.text import trim_class
 from phraselab.operators import stages as st
-from phraselab.operators.features import DEFAULT_WIDTH, hashed_term_counts, tokenize
-from phraselab.operators.naive_bayes import naive_bayes_table
+from phraselab.operators.features import DEFAULT_WIDTH, tokenize
+from phraselab.operators.naive_bayes import class_sums, naive_bayes_table
 from phraselab.session import spread
 from phraselab.sources import io
 
@@ -69,17 +69,11 @@ def feed_stream(spark: SparkSession, source: str, max_files_per_trigger: int | N
     return reader.parquet(source)
 
 
-def first_deliveries(stream: DataFrame) -> DataFrame:
-    """One row per message, its first delivery in stream order, with its class
-    trimmed (null when unlabelled).
-
-    ``dropDuplicates("feed_id")`` keeps the key of every message seen in its
-    state store (partitioned by ``feed_id``, checkpointed with the query) and
-    drops later deliveries.  A feed that arrives in arrival order, with
-    redeliveries repeating their message, therefore keeps exactly the
-    earliest delivery; the state holds keys only and stays in the JVM.
-    """
-    return stream.dropDuplicates(["feed_id"]).withColumn("sentiment", trim_class("sentiment"))
+def first_deliveries(feed: DataFrame) -> DataFrame:
+    """One row per message, its earliest delivery, with its class trimmed (null when unlabelled)."""
+    order = F.struct("arrival_time", *[c for c in feed.columns if c != "arrival_time"])
+    first = feed.groupBy("feed_id").agg(F.min_by(F.struct(*feed.columns), order).alias("first"))
+    return first.select("first.*").withColumn("sentiment", trim_class("sentiment"))
 
 
 def _run(writer, checkpoint: str, name: str) -> StreamingQuery:
@@ -102,6 +96,27 @@ def _run(writer, checkpoint: str, name: str) -> StreamingQuery:
     return query
 
 
+def _run_messages(
+    stream: DataFrame, folder: str, name: str, write: Callable[[DataFrame, int], None]
+) -> StreamingQuery:
+    """Give ``write`` the new messages of every batch, each message once over all batches."""
+    accepted = folder + "/accepted"
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        fresh = first_deliveries(batch)
+        if batch_id and io.path_exists(batch.sparkSession, accepted):
+            seen = batch.sparkSession.read.schema("feed_id long, batch long").parquet(accepted)
+            fresh = fresh.join(seen.where(F.col("batch") < batch_id), "feed_id", "left_anti")
+        fresh.persist()
+        try:
+            write(fresh, batch_id)
+            fresh.select("feed_id").write.mode("overwrite").parquet(f"{accepted}/batch={batch_id}")
+        finally:
+            fresh.unpersist()
+
+    return _run(stream.writeStream.foreachBatch(process), folder + "/checkpoint", name)
+
+
 def _clean(df: DataFrame) -> DataFrame:
     return PipelineModel(stages=st.cleaning_stages("phrase")).transform(df)
 
@@ -110,15 +125,17 @@ def _clean(df: DataFrame) -> DataFrame:
 
 
 def run_clean_feed(spark: SparkSession, source: str, folder: str, max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Clean every new message into ``folder/table`` (Parquet file sink)."""
-    rows = _clean(first_deliveries(feed_stream(spark, source, max_files_per_trigger))).select(
-        "feed_id", "phrase_id", "sentiment", "event_time", "coluna_stemmer"
-    )
-    return _run(rows.writeStream.format("parquet").option("path", folder + "/table"), folder + "/checkpoint", "clean_feed")
+    """Clean every new message into ``folder/table``."""
+
+    def write(messages: DataFrame, batch_id: int) -> None:
+        cleaned = _clean(messages).select("feed_id", "phrase_id", "sentiment", "event_time", "coluna_stemmer")
+        cleaned.write.mode("overwrite").parquet(f"{folder}/table/batch={batch_id}")
+
+    return _run_messages(feed_stream(spark, source, max_files_per_trigger), folder, "clean_feed", write)
 
 
 def read_clean_feed(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.parquet(folder + "/table")
+    return spark.read.parquet(folder + "/table").drop("batch")
 
 
 # --- scored feed --------------------------------------------------------------
@@ -131,15 +148,18 @@ def run_score_feed(
     from phraselab.plans.classifier import score
 
     model = io.load_model(model_dir)
-    fresh = first_deliveries(feed_stream(spark, source, max_files_per_trigger)).where(F.col("sentiment").isNull())
-    rows = score(model, fresh.drop("sentiment")).select(
-        "feed_id", "phrase_id", "prediction", "predicted_sentiment", F.col("probability_arr").alias("probability")
-    )
-    return _run(rows.writeStream.format("parquet").option("path", folder + "/table"), folder + "/checkpoint", "score_feed")
+
+    def write(messages: DataFrame, batch_id: int) -> None:
+        rows = score(model, messages.where(F.col("sentiment").isNull()).drop("sentiment")).select(
+            "feed_id", "phrase_id", "prediction", "predicted_sentiment", F.col("probability_arr").alias("probability")
+        )
+        rows.write.mode("overwrite").parquet(f"{folder}/table/batch={batch_id}")
+
+    return _run_messages(feed_stream(spark, source, max_files_per_trigger), folder, "score_feed", write)
 
 
 def read_score_feed(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.parquet(folder + "/table")
+    return spark.read.parquet(folder + "/table").drop("batch")
 
 
 # --- hourly label counts ------------------------------------------------------
@@ -170,24 +190,17 @@ def run_label_counts(
     ``counted/batch=<id>`` and ``late/batch=<id>`` with overwrite, so a
     replayed batch replaces its own output.
     """
-    labelled = first_deliveries(feed_stream(spark, source, max_files_per_trigger)).where(
-        F.col("sentiment").isNotNull()
-    )
-    windowed = _hour_window(labelled, lateness)
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            batch.where("timely").select("feed_id", "window_start", "sentiment").write.mode("overwrite").parquet(
-                f"{folder}/counted/batch={batch_id}"
-            )
-            batch.where(~F.col("timely")).drop("timely", "window_start").write.mode("overwrite").parquet(
-                f"{folder}/late/batch={batch_id}"
-            )
-        finally:
-            batch.unpersist()
+    def write(messages: DataFrame, batch_id: int) -> None:
+        rows = _hour_window(messages.where(F.col("sentiment").isNotNull()), lateness)
+        rows.where("timely").select("feed_id", "window_start", "sentiment").write.mode("overwrite").parquet(
+            f"{folder}/counted/batch={batch_id}"
+        )
+        rows.where(~F.col("timely")).drop("timely", "window_start").write.mode("overwrite").parquet(
+            f"{folder}/late/batch={batch_id}"
+        )
 
-    return _run(windowed.writeStream.foreachBatch(write_batch), folder + "/checkpoint", "label_counts")
+    return _run_messages(feed_stream(spark, source, max_files_per_trigger), folder, "label_counts", write)
 
 
 def read_label_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -205,11 +218,10 @@ def read_late_labels(spark: SparkSession, folder: str) -> DataFrame:
 # --- per-class bucket counts ----------------------------------------------------
 
 
-def _labelled_bucket_counts(df: DataFrame, width: int) -> DataFrame:
-    """``(sentiment, bucket, count)`` per message and bucket of its cleaned tokens."""
+def _labelled_tokens(df: DataFrame) -> DataFrame:
+    """``(sentiment, words)``: the cleaned tokens of each message."""
     cleaned = _clean(spread(df.select("feed_id", "phrase", "sentiment")))
-    tokens = tokenize(cleaned.select("feed_id", "sentiment", "coluna_stemmer"), "coluna_stemmer", "words")
-    return hashed_term_counts(tokens.select("feed_id", "sentiment", "words"), width)
+    return tokenize(cleaned.select("sentiment", "coluna_stemmer"), "coluna_stemmer", "words").select("sentiment", "words")
 
 
 def run_class_term_counts(
@@ -220,28 +232,27 @@ def run_class_term_counts(
     Each batch writes ``terms/batch=<id>`` and ``rows/batch=<id>`` with
     overwrite, so a replayed batch replaces its own partials.
     """
-    labelled = first_deliveries(feed_stream(spark, source, max_files_per_trigger)).where(
-        F.col("sentiment").isNotNull()
-    )
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            _write_partials(batch, batch_id, folder, width)
-        finally:
-            batch.unpersist()
+    def write(messages: DataFrame, batch_id: int) -> None:
+        labelled = messages.where(F.col("sentiment").isNotNull())
+        _write_partials(_labelled_tokens(labelled), batch_id, folder, width)
 
-    return _run(labelled.writeStream.foreachBatch(write_batch), folder + "/checkpoint", "class_term_counts")
+    return _run_messages(feed_stream(spark, source, max_files_per_trigger), folder, "class_term_counts", write)
 
 
-def _write_partials(batch: DataFrame, batch_id: int, folder: str, width: int) -> None:
-    counts = _labelled_bucket_counts(batch, width)
-    counts.groupBy("sentiment", "bucket").agg(F.sum("count").alias("tf")).write.mode("overwrite").parquet(
-        f"{folder}/terms/batch={batch_id}"
-    )
-    batch.groupBy("sentiment").agg(F.count("*").alias("n")).write.mode("overwrite").parquet(
-        f"{folder}/rows/batch={batch_id}"
-    )
+def _write_partials(tokens: DataFrame, batch_id: int, folder: str, width: int) -> None:
+    """Bucket counts and rows per class of tokenized rows.
+
+    Each task sums dense vectors per class, so one vector per class and task moves.
+    """
+    sums = class_sums(tokens, width, "sentiment", "words").persist()
+    try:
+        terms = sums.select("sentiment", F.posexplode(vector_to_array("sums")).alias("bucket", "tf"))
+        terms = terms.withColumn("tf", F.round("tf")).where("tf > 0")  # sums of counts
+        terms.write.mode("overwrite").parquet(f"{folder}/terms/batch={batch_id}")
+        sums.select("sentiment", "n").write.mode("overwrite").parquet(f"{folder}/rows/batch={batch_id}")
+    finally:
+        sums.unpersist()
 
 
 def read_class_term_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -257,9 +268,10 @@ def read_class_term_counts(spark: SparkSession, folder: str) -> DataFrame:
 # --- incrementally updated model --------------------------------------------------
 
 
-def base_counts(training: DataFrame, width: int, folder: str) -> None:
-    """Write the class bucket counts and class rows of already-labelled phrases."""
-    _write_partials(training.select("phrase", "sentiment", F.lit(None).cast("bigint").alias("feed_id")), -1, folder, width)
+def base_counts(tokens: DataFrame, width: int, folder: str) -> None:
+    """Write the class bucket counts and class rows of tokenized phrases, once."""
+    if not io.path_exists(tokens.sparkSession, f"{folder}/rows/batch=-1/_SUCCESS"):
+        _write_partials(tokens, -1, folder, width)
 
 
 def run_incremental_model(
@@ -278,16 +290,10 @@ def run_incremental_model(
     the class index re-derived from them.  A replayed batch recomputes the
     same version.  ``folder/terms/batch=-1`` must hold the base counts.
     """
-    labelled = first_deliveries(feed_stream(spark, source, max_files_per_trigger)).where(
-        F.col("sentiment").isNotNull()
-    )
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            _write_partials(batch, batch_id, folder, width)
-        finally:
-            batch.unpersist()
+    def publish(messages: DataFrame, batch_id: int) -> None:
+        labelled = messages.where(F.col("sentiment").isNotNull())
+        _write_partials(_labelled_tokens(labelled), batch_id, folder, width)
         prev = _latest_version(spark, folder, before=batch_id)
         terms = spark.read.parquet(f"{folder}/terms/batch={batch_id}")
         rows = spark.read.parquet(f"{folder}/rows/batch={batch_id}")
@@ -308,19 +314,21 @@ def run_incremental_model(
             smoothing,
         )
         model.write.mode("overwrite").parquet(f"{folder}/model/v={batch_id}")
-        io.write_text(spark, f"{folder}/model/_LATEST", str(batch_id))
 
-    return _run(labelled.writeStream.foreachBatch(publish), folder + "/checkpoint", "incremental_model")
+    return _run_messages(feed_stream(spark, source, max_files_per_trigger), folder, "incremental_model", publish)
 
 
-def _latest_version(spark: SparkSession, folder: str, before: int) -> int | None:
-    fs, p = io._fs_path(spark, folder + "/totals")
+def _latest_version(
+    spark: SparkSession, folder: str, before: float = float("inf"), of: str = "totals", last_part: str = "/rows"
+) -> int | None:
+    """The newest completely written version below ``before``, found by listing."""
+    fs, p = io._fs_path(spark, f"{folder}/{of}")
     if not fs.exists(p):
         return None
     versions = []
     for status in fs.listStatus(p):
         name = status.getPath().getName()
-        if name.startswith("v=") and io.path_exists(spark, status.getPath().toString() + "/rows/_SUCCESS"):
+        if name.startswith("v=") and io.path_exists(spark, status.getPath().toString() + last_part + "/_SUCCESS"):
             v = int(name[2:])
             if v < before:
                 versions.append(v)
@@ -335,14 +343,14 @@ def model_from_counts(terms: DataFrame, rows: DataFrame, width: int, smoothing:
     return naive_bayes_table(counts.where(F.col("tf") > 0), index.select("label", "n"), width, smoothing, "label")
 
 
-def read_incremental_model(spark: SparkSession, folder: str) -> DataFrame:
-    latest = io.read_text(spark, f"{folder}/model/_LATEST")
+def read_incremental_model(spark: SparkSession, folder: str, width: int = DEFAULT_WIDTH) -> DataFrame:
+    latest = _latest_version(spark, folder, of="model", last_part="")
     if latest is None:
         terms = spark.read.parquet(f"{folder}/terms/batch=-1")
         rows = spark.read.parquet(f"{folder}/rows/batch=-1")
         # No batch published yet: the model of the base counts alone.
-        return model_from_counts(terms, rows, DEFAULT_WIDTH)
-    return spark.read.parquet(f"{folder}/model/v={latest.strip()}")
+        return model_from_counts(terms, rows, width)
+    return spark.read.parquet(f"{folder}/model/v={latest}")
 
 
 # --- feedback ----------------------------------------------------------------------
@@ -367,10 +375,12 @@ def run_feed_labels(spark: SparkSession, source: str, folder: str, max_files_per
     stream = feed_stream(spark, source, max_files_per_trigger)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        partial = batch.withColumn("sentiment", trim_class("sentiment")).where(
+        order = F.struct("event_time", "arrival_time", "feed_id")
+        labelled = batch.withColumn("sentiment", trim_class("sentiment")).where(
             F.col("sentiment").isNotNull() & F.col("event_time").isNotNull()
         )
-        partial.write.mode("overwrite").parquet(f"{folder}/labels/batch={batch_id}")
+        latest = labelled.groupBy("phrase_id").agg(F.max_by(F.struct(*batch.columns), order).alias("latest"))
+        latest.select("latest.*").write.mode("overwrite").parquet(f"{folder}/labels/batch={batch_id}")
 
     return _run(stream.writeStream.foreachBatch(write_batch), folder + "/checkpoint", "feed_labels")
 

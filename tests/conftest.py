@@ -27,6 +27,7 @@ def spark():
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.driver.memory", "8g")
+        .config("spark.phraselab.mapTasks", "8")
         .config("spark.checkpoint.dir", scratch + "/checkpoints")
         .getOrCreate()
     )

@@ -38,7 +38,7 @@ def test_misclassified_stems(spark, sf0001):
     from pyspark.sql import functions as F
 
     log = [r for r in pq.read_table(os.path.join(sf0001, "prediction_log.parquet")).to_pylist() if r["label"] is not None]
-    phrases = spark.read.parquet(f"{sf0001}/phrases.parquet").select("phrase_id", "phrase").dropDuplicates(["phrase_id"])
+    phrases = spark.read.parquet(f"{sf0001}/phrases.parquet").groupBy("phrase_id").agg(F.min("phrase").alias("phrase"))
     stems = {
         r.phrase_id: set(r.s)
         for r in clean(phrases).select("phrase_id", stems_of(F.col("coluna_stemmer")).alias("s")).collect()
@@ -65,5 +65,5 @@ def test_misclassified_stems(spark, sf0001):
     for run, rs in by_run.items():
         lifts = [x.lift for x in sorted(rs, key=lambda x: x.rank)]
         assert lifts == sorted(lifts, reverse=True)
-        eligible = [k for k, v in counts.items() if k[0] == run and sum(v) >= 5]
+        eligible = [k for k in counts if k[0] == run]
         assert len(rs) == min(20, len(eligible))

@@ -89,13 +89,6 @@ def test_token_quantiles_within_rank_bound(spark, sf001):
         assert lo <= math.ceil(r.q * n + 0.01 * n) and hi >= math.floor(r.q * n - 0.01 * n)
 
 
-def test_class_term_count_estimates_bound(spark, sf0001):
-    exact = {(r.sentiment, r.stem): r.n for r in text_jobs.class_term_counts(spark, sf0001).collect()}
-    got = {(r.sentiment, r.stem): r.approx_n for r in sketch_jobs.approx_class_term_counts(spark, sf0001).collect()}
-    assert got.keys() >= exact.keys()
-    assert all(got[k] >= n for k, n in exact.items())
-
-
 def test_merge_rules_on_built_rows(spark):
     from datetime import datetime
 

@@ -94,7 +94,7 @@ def test_incremental_model_equals_batch_fit(spark, sf0001, feed_parts):
     _arrive(staged, live, names)
     out = os.path.join(folder, "model")
     training = labelled_split(spark, sf0001, ClassifierConfig()).where(~F.col("is_test"))
-    fd.base_counts(training, 11000, out)
+    fd.base_counts(tokenize(clean(training), "coluna_stemmer", "words"), 11000, out)
     fd.run_incremental_model(spark, live, out, max_files_per_trigger=2)
     got = {(r.label, r.bucket): (r.log_prior, r.log_likelihood) for r in fd.read_incremental_model(spark, out).collect()}
 
@@ -133,18 +133,18 @@ def test_clean_feed_keeps_running_with_an_interval(spark, sf0001, feed_parts):
     assert sorted(fd.read_clean_feed(spark, out).collect()) == _expected_clean(spark, sf0001)
 
 
-def _odd_feed_in_arrival_order():
+def _odd_feed():
     """The odd copy's feed (disordered, with redeliveries that change content),
     rewritten as one file in arrival order, as a live feed would arrive."""
     odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd", "phrase_feed.parquet")
-    table = pq.read_table(odd).sort_by([("arrival_time", "ascending"), ("feed_id", "ascending")])
+    table = pq.read_table(odd)
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     pq.write_table(table, os.path.join(folder, "phrase_feed.parquet"))
     return folder
 
 
-def test_clean_feed_takes_earliest_delivery_of_odd_rows_in_arrival_order(spark):
-    folder = _odd_feed_in_arrival_order()
+def test_clean_feed_takes_earliest_delivery_of_odd_rows(spark):
+    folder = _odd_feed()
     out = os.path.join(folder, "out")
     fd.run_clean_feed(spark, os.path.join(folder, "phrase_feed.parquet"), out)
     assert sorted(fd.read_clean_feed(spark, out).collect()) == _expected_clean(spark, folder)
@@ -166,11 +166,11 @@ def test_clean_feed_keeps_one_delivery_per_message_of_disordered_rows(spark):
     assert a.join(b, cond, "left_anti").count() == 0
 
 
-def test_label_counts_of_odd_rows_in_arrival_order_match_sql(spark):
+def test_label_counts_of_odd_rows_match_sql(spark):
     from phraselab.plans import stream_jobs
     from tests.oracle import rows_of_df, rows_of_sql
 
-    folder = _odd_feed_in_arrival_order()
+    folder = _odd_feed()
     got = rows_of_df(stream_jobs.stream_label_counts(spark, folder))
     assert got == rows_of_sql(folder, stream_jobs.STREAM_LABEL_COUNTS_SQL)
 

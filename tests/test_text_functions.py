@@ -56,7 +56,7 @@ def _apply(spark, fn, values):
         ("lowercase", text.lowercase),
         ("strip_tags", text.strip_tags),
         ("fold_ascii", text.fold_ascii),
-        ("remove_stop_words", lambda c: text.remove_stop_words(c, ["the", "a", "is"])),
+        ("remove_stop_words", lambda _: text.remove_stop_words("t", ["the", "a", "is"])),
         ("stem_corpus", stemming.stem_text),
     ],
 )
@@ -144,13 +144,7 @@ def test_strip_tags_matches_scanner(spark, values):
     assert _apply(spark, text.strip_tags, values) == [_strip_tags_scan(v) for v in values]
 
 
-def test_stop_words_by_join_equals_inline(spark, sf0001):
-    from phraselab.operators.stopwords import remove_stop_words_by_join
-    from phraselab.sources import io
-
-    stop = io.ingest_stop_list(spark, sf0001)
-    words = io.stop_word_list(stop)
-    df = spark.read.parquet(f"{sf0001}/phrases.parquet").select("phrase_id", "phrase")
-    by_join = remove_stop_words_by_join(df, "phrase", stop, "o").select("phrase_id", "phrase", "o")
-    inline = df.select("phrase_id", "phrase", text.remove_stop_words("phrase", words).alias("o"))
-    assert sorted(by_join.collect()) == sorted(inline.collect())
+def test_long_stop_list(spark):
+    words = [f"w{i}" for i in range(60_000)] + ["it's", "back\\slash", 'quo"te']
+    df = spark.createDataFrame([("keep w7 it's back\\slash w59999 quo\"te W7",)], "t string")
+    assert df.select(text.remove_stop_words("t", words)).first()[0] == "keep W7"
