@@ -131,8 +131,10 @@ def delete_repeated_passages(docs: DataFrame, text: str = "text", min_words: int
     document of smallest id stays.  Columns and rows are those of ``docs``; null
     and empty texts stay as they are, and a text that repeats others throughout
     becomes empty.  Repeated rows count as one document and are treated alike.
+    Rows without an id keep their texts and are no one's earlier copy.
     """
-    gone = later_copies(docs, text, min_words).alias("gone")
+    # The deletions grow with the documents, so the two meet by a shuffle at any size.
+    gone = later_copies(docs, text, min_words).hint("merge").alias("gone")
     text_hash = spare_name(docs, "text_hash")
     own = docs.withColumn(text_hash, F.xxhash64(text)).alias("own")
     same = F.col("own.doc_id").eqNullSafe(F.col("gone.doc")) & (F.col(f"own.{text_hash}") == F.col("gone.text_hash"))
