@@ -49,6 +49,7 @@ ASIDE_WORDS = re.compile(
     r"|comments?|replies|discussion|disqus|respond|newsletter|subscribe|subscription|signup|login|search|pagination|pager|toolbar|hidden)(?:$|[^a-z])"
 )
 ENOUGH = 0.6
+BETWEEN_BLOCKS = "\n\n"
 
 
 @dataclass(frozen=True)
@@ -160,7 +161,7 @@ def text_along(blocks: list[Block], path: str | None) -> str:
             steps = tuple(wanted.split("/")) if wanted else ()
             found = [b.text for b in blocks if b.path[: len(steps)] == steps]
             if found:
-                return "\n".join(found)
+                return BETWEEN_BLOCKS.join(found)
     return ""
 
 
@@ -190,7 +191,7 @@ def _host(url: str):
 
 
 def extract_pages(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
-    """``page_id``, ``url`` and the main ``text`` of every page, its blocks parted by line ends.
+    """``page_id``, ``url`` and the main ``text`` of every page, its blocks parted by an empty line.
 
     Character references are decoded and white space inside a block becomes one
     space.  Null and empty pages, and pages without main text, give an empty

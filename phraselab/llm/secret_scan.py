@@ -40,13 +40,14 @@ CLASS_LIMITS = [
     (re.compile(r"[A-Za-z0-9]+"), 3.5),
     (re.compile(r"[A-Za-z0-9+/_=-]+"), 3.7),
 ]
+WORD = r"(?:[A-Z]?[a-z]+|[A-Z]+|[0-9]+)"
 # Long strings that are public by nature: identifiers, sample values, words joined by signs.
 ALLOWED = [
     re.compile(r"[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}", re.IGNORECASE),
     re.compile(r".*(?:example|sample|dummy|placeholder|changeme|x{6}|0123456789|abcdefghij).*", re.IGNORECASE),
     re.compile(r"[A-Za-z+/_=-]+"),
     re.compile(r"[0-9+/_=-]+"),
-    re.compile(r"(?:[A-Z]?[a-z]*|[A-Z]+|[0-9]+)(?:[-_/+=]+(?:[A-Z]?[a-z]*|[A-Z]+|[0-9]+))*"),
+    re.compile(rf"[-_/+=]*{WORD}(?:[-_/+=]+{WORD})*[-_/+=]*"),
 ]
 
 Span = tuple[int, str, int]
@@ -92,11 +93,14 @@ def window_entropies(text: str, window: int = WINDOW) -> Iterator[float]:
 def random_strings(text: str, known: list[Span]) -> list[Span]:
     """Spans of high entropy that no known secret covers and no allow-list entry explains."""
     found = []
+    covered = bytearray(len(text) if known else 0)
+    for start, _, end in known:
+        covered[start:end] = b"\1" * (end - start)
     for run in RUN.finditer(text):
         value = run[0]
         if len(value) < WINDOW or any(a.fullmatch(value) for a in ALLOWED):
             continue
-        if any(start < run.end() and run.start() < end for start, _, end in known):
+        if 1 in covered[run.start() : run.end()]:
             continue
         limit = next(limit for pattern, limit in CLASS_LIMITS if pattern.fullmatch(value))
         hot = [i for i, bits in enumerate(window_entropies(value)) if bits >= limit]
