@@ -1,145 +1,165 @@
-"""Deleting runs of lines that repeat an earlier passage, by a suffix array of lines.
-
-Lines that occur once can't be part of a repeated run and drop out first.  The
-suffixes that begin at the others are ranked by prefix doubling: ranks of runs of
-one line give ranks of two, of four, and so on; a rank is a run's place in the
-sorted order of all runs of its length.  Suffixes with a common prefix then lie
-side by side, and an interval of the array whose common prefix holds enough words
-is one repeated passage: equal pairs of ranks that overlap to the prefix's length.
-The first place of each interval stays and the later ones are deleted.
-
-An interval needs no more lines than the least number of words, since every line
-counted has one; that bounds the number of doublings for texts of any length.
+"""Deleting passages that repeat an earlier one, wherever in a line they begin or end.
+
+A passage repeats when a window of ``min_words`` words in a row occurs earlier; the
+windows that do so overlap to passages of any greater length.  Windows are compared
+by hashes of runs of words, built by doubling: hashes of one word give those of two,
+of four, and so on.
+
+Comparing the windows at every word would move far more than the texts themselves,
+so a sample of shorter runs is counted first.  Which runs belong to it depends on
+their own words only, and where a whole window would have none, all of its runs are
+taken.  Equal windows thus hold equal samples, and only windows around a run that
+occurs twice are compared.  The first place of each stays and the later ones go.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from phraselab.llm.tables import saved, spare_name
 
 MIN_WORDS = 50
+ONE_IN = 8
+WHITE = " \t\n\x0b\f\r"
 DOC = ["doc", "text_hash"]
 
 
-def _lines(docs: DataFrame, text: str) -> DataFrame:
-    """Every line with a word: its document, place ``at`` among those, ``pos`` in the text, words."""
-    numbered = F.transform(F.split(text, "\n"), lambda line, i: F.struct(i.alias("pos"), line.alias("line")))
-    written = F.filter(numbered, lambda line: F.trim(line["line"]) != "")
-    lines = docs.select(F.col("doc_id").alias("doc"), F.xxhash64(text).alias("text_hash"), F.posexplode(written).alias("at", "of"))
-    line = F.trim("of.line")
-    return lines.select(
-        *DOC,
-        "at",
-        "of.pos",
-        F.xxhash64("of.line").alias("h1"),
-        F.xxhash64(F.lit(1), "of.line").alias("h2"),
-        (F.length(line) - F.length(F.replace(line, F.lit(" "))) + 1).alias("words"),
-    )
+def _power_within(n: int) -> int:
+    """The largest power of two that is at most ``n``, and at least one."""
+    return 1 << max(0, n.bit_length() - 1)
+
 
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is computed once, however often it is named there."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
 
-def _ranked(values: DataFrame, *by: str) -> DataFrame:
-    """Distinct values with ``rank``, a number that grows in their order across all tasks."""
-    ordered = values.repartitionByRange(*by).sortWithinPartitions(*by)
-    return saved(ordered.withColumn("rank", F.monotonically_increasing_id()), "ranks")
 
+def _run_hashes(body: Column, length: int) -> Column:
+    """A hash of the ``length`` words from each word on, as far as the text has as many.
 
-def _repeated(rows: DataFrame, *by: str) -> DataFrame:
-    """The values that occur twice or more, ranked."""
-    return _ranked(rows.groupBy(*by).agg(F.count("*").alias("n")).where("n > 1").select(*by), *by)
+    ``length`` is a power of two.
+    """
+    runs = F.transform(F.split(body, r"\s+"), lambda word: F.xxhash64(word))
+    done = 1
+    while done < length:
+        runs = _bound(runs, lambda r: F.zip_with(r, F.slice(r, F.lit(done + 1), F.size(r)), lambda a, b: F.xxhash64(a, b)))
+        done *= 2
+    return _bound(runs, lambda r: F.slice(r, F.lit(1), F.greatest(F.size(r) - length + 1, F.lit(0))))
 
 
-def suffix_ranks(lines: DataFrame, longest: int) -> list[DataFrame]:
-    """Ranks of the repeated runs of 1, 2, 4, ... lines: ``(doc, text_hash, at, rank)`` each.
+def _sampled(runs: Column, reach: int) -> Column:
+    """Places of the sampled runs: some in any ``reach`` runs side by side."""
 
-    ``lines`` has the document, the place ``at`` and the first ``rank``.
-    """
-    levels = [lines.select(*DOC, "at", "rank")]
-    length = 1
-    while 2 * length <= longest:
-        ahead = Window.partitionBy(*DOC).orderBy("at").rangeBetween(length, length)
-        pairs = levels[-1].withColumn("next", F.max("rank").over(ahead)).where("next IS NOT NULL")
-        pairs = pairs.withColumnRenamed("rank", "first")
-        ranks = _repeated(pairs, "first", "next")
-        levels.append(saved(pairs.join(ranks, ["first", "next"]).select(*DOC, "at", "rank"), "suffixes"))
-        length *= 2
-    return levels
-
-
-def _passages(lines: DataFrame, min_words: int) -> DataFrame:
-    """The shortest runs of repeated lines with enough words, from every start and to every end."""
-    unbroken = F.col("at") - F.row_number().over(Window.partitionBy(*DOC).orderBy("at"))
-    lines = lines.withColumn("stretch", unbroken)
-    stretch = Window.partitionBy(*DOC, "stretch")
-    lines = lines.withColumn("end", F.sum("words").over(stretch.orderBy("at"))).withColumn("start", F.col("end") - F.col("words"))
-    found = []
-    for window in (
-        stretch.orderBy("start").rangeBetween(0, min_words - 1),
-        stretch.orderBy("end").rangeBetween(1 - min_words, 0),
-    ):
-        found.append(
-            lines.select(
-                *DOC,
-                F.min("at").over(window).alias("at"),
-                F.count("*").over(window).alias("length"),
-                F.min("pos").over(window).alias("first_pos"),
-                F.max("pos").over(window).alias("last_pos"),
-                F.sum("words").over(window).alias("words"),
-            ).where(F.col("words") >= min_words)
-        )
-    return found[0].union(found[1]).drop("words").distinct()
+    def with_gaps(chosen: Column) -> Column:
+        before, after = F.concat(F.array(F.lit(-1)), chosen), F.concat(chosen, F.array(F.size(runs)))
+        return F.flatten(F.zip_with(before, after, lambda b, a: F.when(a - b > reach, F.sequence(b + 1, a)).otherwise(F.array(a))))
+
+    chosen = F.filter(F.transform(runs, lambda run, i: F.when(run % ONE_IN == 0, i)), lambda i: i.isNotNull())
+    return _bound(chosen, with_gaps)
+
+
+def _bodies(docs: DataFrame, text: str) -> DataFrame:
+    """Document, hash of its text, and the text without white space around it."""
+    return docs.where(F.col("doc_id").isNotNull()).select(
+        F.col("doc_id").alias("doc"), F.xxhash64(text).alias("text_hash"), F.btrim(F.col(text), F.lit(WHITE)).alias("body")
+    ).where("body != ''")
+
+
+def _repeated_runs(bodies: DataFrame, length: int, reach: int) -> DataFrame:
+    """Places of sampled runs that occur twice or more: ``(doc, text_hash, hits)``, in order."""
+    def sample_of(runs: Column) -> Column:
+        places = F.transform(_sampled(runs, reach), lambda i: F.struct(i.alias("at"), F.get(runs, i).alias("run")))
+        return F.when(F.size(runs) >= reach, places)
+
+    # The outer form keeps Spark from testing the array's size first, which would build it twice.
+    pairs = F.inline_outer(_bound(_run_hashes(F.col("body"), length), sample_of))
+    sample = saved(bodies.select(*DOC, pairs).where("run IS NOT NULL"), "runs")
+    repeated = sample.groupBy("run").agg(F.count("*").alias("n")).where("n > 1").select("run")
+    return sample.join(repeated, "run").groupBy(*DOC).agg(F.sort_array(F.collect_set("at")).alias("hits"))
 
 
 def later_copies(docs: DataFrame, text: str = "text", min_words: int = MIN_WORDS) -> DataFrame:
-    """Lines to delete of each document: ``(doc, text_hash, gone)``, a flag for each line.
+    """Windows to delete of each document: ``(doc, text_hash, gone)``, their first words in order."""
+    short, long = _power_within(min_words // 2), _power_within(min_words)
+    reach = min_words - short + 1
+    bodies = _bodies(docs, text)
+    hits = _repeated_runs(bodies, short, reach).hint("merge")
+    # Every window that holds a hit, once: from the hit before it, or as far back as one reaches.
+    starts = F.transform(
+        "hits",
+        lambda hit, i: F.sequence(
+            F.greatest(hit - reach + 1, F.coalesce(F.get("hits", i - 1), F.lit(-1)) + 1, F.lit(0)), hit
+        ),
+    )
 
-    The flags end with the last line to delete.
-    """
-    lines = _lines(docs, text)
-    ranks = _repeated(lines, "h1", "h2")
-    # A repeated row is one document: from here on its lines count once.
-    lines = saved(lines.join(ranks, ["h1", "h2"]).drop("h1", "h2").distinct(), "lines")
-    levels = suffix_ranks(lines, min_words)
-    array = levels[0].withColumn("level", F.lit(0))
-    for level, suffixes in enumerate(levels[1:], 1):
-        array = array.union(suffixes.withColumn("level", F.lit(level)))
-
-    level = F.floor(F.log2("length")).cast("int")
-    overlap = F.col("at") + F.col("length") - F.pow(F.lit(2), "level").cast("int")
-    passages = _passages(lines, min_words).withColumn("level", level).withColumn("second_at", overlap)
-    key = ["level", *DOC]
-    second = array.withColumnsRenamed({"at": "second_at", "rank": "second"})
-    placed = passages.join(array, [*key, "at"])
-    placed = saved(placed.join(second, [*key, "second_at"]), "passages")
+    def windows_of(runs: Column) -> Column:
+        # Two overlapping runs make up a window.
+        return F.transform(
+            F.filter(F.flatten(starts), lambda i: i < F.size(runs) - (min_words - long)),
+            lambda i: F.struct(i.alias("at"), F.get(runs, i).alias("head"), F.get(runs, i + min_words - long).alias("tail")),
+        )
+
+    near = F.inline_outer(_bound(_run_hashes(F.col("body"), long), windows_of))
+    windows = saved(bodies.join(hits, DOC).select(*DOC, near).where("head IS NOT NULL"), "windows")
     place = F.struct(*DOC, "at")
-    interval = ["length", "rank", "second"]
-    first = placed.groupBy(*interval).agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
-    copies = placed.join(first, interval).where(place != F.col("first"))
-    gone = copies.select(*DOC, F.explode(F.sequence("first_pos", "last_pos")).alias("pos")).groupBy(*DOC)
-    gone = gone.agg(F.sort_array(F.collect_set("pos")).alias("gone"))
-    before = F.concat(F.array(F.lit(-1)), F.slice("gone", F.lit(1), F.size("gone") - 1))
-    flags = F.zip_with("gone", before, lambda p, q: F.concat(F.array_repeat(F.lit(False), p - q - 1), F.array(F.lit(True))))
-    return saved(gone.select(*DOC, F.flatten(flags).alias("gone")), "gone")
+    first = windows.groupBy("head", "tail").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
+    copies = windows.join(first, ["head", "tail"]).where(place != F.col("first"))
+    return saved(copies.groupBy(*DOC).agg(F.sort_array(F.collect_set("at")).alias("gone")), "gone")
+
+
+def _without(text: Column, gone: Column, min_words: int) -> Column:
+    """The text without the windows that begin at the words ``gone``.
+
+    White space inside a passage goes with it, and so does one sign or line end
+    next to it, unless that would join two lines.
+    """
+    body = F.ltrim(text, F.lit(WHITE))
+    lead = F.substring(text, F.lit(1), F.length(text) - F.length(body))
+    words = F.split(body, r"(?<=\s)(?=\S)")  # each with the white space after it
+    starts = F.filter(gone, lambda s, i: (i == 0) | (s - F.get(gone, i - 1) >= min_words))
+    ends = F.transform(
+        F.filter(gone, lambda s, i: (i == F.size(gone) - 1) | (F.get(gone, i + 1) - s >= min_words)), lambda s: s + min_words
+    )
+
+    def rest(parts: Column) -> Column:
+        def between(start: Column, end: Column) -> Column:
+            space = F.regexp_extract(F.get(parts, end - 1), r"\s*\z", 0)
+            inside = (start > 0) & ~F.contains(F.get(parts, start - 1), F.lit("\n"))
+            return F.when(inside & F.contains(space, F.lit("\n")), space).otherwise(F.regexp_replace(space, r"\A(?:\r\n|\s)", ""))
+
+        spaces = F.concat(F.array(F.lit("")), F.zip_with(starts, ends, between))
+        kept = F.zip_with(
+            F.concat(F.array(F.lit(0)), ends),
+            F.concat(starts, F.array(F.size(parts))),
+            lambda a, b: F.array_join(F.slice(parts, a + 1, b - a), ""),
+        )
+        left = F.concat(lead, F.array_join(F.zip_with(spaces, kept, lambda s, k: F.concat(s, k)), ""))
+        at_end = (F.element_at(ends, -1) == F.size(parts)) & F.element_at(parts, -1).rlike(r"\S\z")
+        return F.when(at_end, F.regexp_replace(left, r"(?:\r\n|\s)\z", "")).otherwise(left)
+
+    return _bound(words, rest)
 
 
 def delete_repeated_passages(docs: DataFrame, text: str = "text", min_words: int = MIN_WORDS) -> DataFrame:
     """The rows with later copies of repeated passages deleted from their texts.
 
-    A passage is a run of lines of at least ``min_words`` words (parted by spaces);
-    blank lines neither count nor break it, and go with it.  The copy in the
-    document of smallest id stays.  Columns and rows are those of ``docs``; null
-    and empty texts stay as they are, and a text that repeats others throughout
-    becomes empty.  Repeated rows count as one document and are treated alike.
-    Rows without an id keep their texts and are no one's earlier copy.
+    A passage is a run of at least ``min_words`` words (parted by white space, of
+    whatever kind) and may begin and end inside lines.  The copy in the document of
+    smallest id stays.  Columns and rows are those of ``docs``; null and empty texts
+    stay as they are, and a text that repeats others throughout becomes empty.
+    Repeated rows count as one document and are treated alike.  Rows without an id
+    keep their texts and are no one's earlier copy.
     """
     # The deletions grow with the documents, so the two meet by a shuffle at any size.
     gone = later_copies(docs, text, min_words).hint("merge").alias("gone")
     text_hash = spare_name(docs, "text_hash")
     own = docs.withColumn(text_hash, F.xxhash64(text)).alias("own")
     same = F.col("own.doc_id").eqNullSafe(F.col("gone.doc")) & (F.col(f"own.{text_hash}") == F.col("gone.text_hash"))
-    stays = F.filter(F.split(f"own.{text}", "\n"), lambda _, i: ~F.coalesce(F.get("gone.gone", i), F.lit(False)))
-    shorter = F.when(F.col("gone.gone").isNull(), F.col(f"own.{text}")).otherwise(F.array_join(stays, "\n"))
+    whole = F.col(f"own.{text}")
+    shorter = F.when(F.col("gone.gone").isNull(), whole).otherwise(_without(whole, F.col("gone.gone"), min_words))
     columns = [shorter.alias(c) if c.lower() == text.lower() else F.col(f"own.`{c}`") for c in docs.columns]
     return own.join(gone, same, "left").select(*columns)
 
@@ -150,7 +170,7 @@ def drop_repeated_passages(docs: DataFrame, text: str = "text", min_words: int =
     Rows that held no word before stay.  A column ``n_chars`` follows its text.
     """
     before = spare_name(docs, "before")
-    written = F.coalesce(F.trim(F.translate(text, "\n", " ")) != "", F.lit(False))
+    written = F.coalesce(F.btrim(F.col(text), F.lit(WHITE)) != "", F.lit(False))
     shorter = delete_repeated_passages(docs.withColumn(before, written), text, min_words).where(written | ~F.col(before))
     if "n_chars" in docs.columns:
         shorter = shorter.withColumn("n_chars", F.length(text).cast(docs.schema["n_chars"].dataType))
