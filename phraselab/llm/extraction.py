@@ -24,7 +24,7 @@ from phraselab.llm.tables import saved, text_slices
 MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(/?)([A-Za-z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)(?:>|\Z)|<[!?][^>]*(?:>|\Z)""", re.DOTALL
 )
-ATTRIBUTE = re.compile(r"""\b(class|id|role|hidden|aria-hidden)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""", re.IGNORECASE)
+ATTRIBUTE = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
 
 # Elements whose content is not markup.
 RAW = {"script", "style", "textarea", "title", "noscript", "iframe", "template", "xmp"}
@@ -71,7 +71,7 @@ def _is_aside(tag: str, attributes: str) -> tuple[bool, str]:
             aside = aside or (tag not in ("body", "html", "article", "main") and bool(ASIDE_WORDS.search(value)))
         elif name == "role":
             aside = aside or value in ASIDE_ROLES
-        elif name == "hidden" or value == "true":
+        elif name == "hidden" or (name == "aria-hidden" and value == "true"):
             aside = True
     return aside, classes
 
