@@ -48,7 +48,10 @@ ASIDE_WORDS = re.compile(
     r"|overlay|nav|navbar|navigation|menu|breadcrumbs?|header|masthead|footer|sidebar|side|aside|widget|related|recommended|share|sharing|social"
     r"|comments?|replies|discussion|disqus|respond|newsletter|subscribe|subscription|signup|login|search|pagination|pager|toolbar|hidden)(?:$|[^a-z])"
 )
-ENOUGH = 0.6
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+# Shares of a page's text: what the chosen container holds at least, and what counts as most.
+NEARLY_ALL = 0.98
+MOST = 0.5
 BETWEEN_BLOCKS = "\n\n"
 
 
@@ -58,6 +61,7 @@ class Block:
 
     path: tuple[str, ...]
     text: str
+    heading: bool = False
 
 
 def _is_aside(tag: str, attributes: str) -> tuple[bool, str]:
@@ -88,7 +92,8 @@ def page_blocks(page: str) -> list[Block]:
         if text:
             words = references.unescape("".join(text)).split()
             if words and not (open_elements and open_elements[-1][1]):
-                blocks.append(Block(tuple(path), " ".join(words)))
+                heading = bool(open_elements) and open_elements[-1][0] in HEADINGS
+                blocks.append(Block(tuple(path), " ".join(words), heading))
             text.clear()
 
     def close(depth: int) -> None:
@@ -135,22 +140,24 @@ def page_blocks(page: str) -> list[Block]:
 
 
 def best_path(blocks: list[Block]) -> str | None:
-    """The deepest container that holds most of the page's text, as a path.
+    """The deepest container that holds nearly all of the page's text, as a path.
 
-    Containers are scored by their characters of text; an article element that
-    holds any counts before others.
+    It also holds every heading, however short.  An article element that holds most
+    of the text counts before others.
     """
     if not blocks:
         return None
     scores: defaultdict[tuple[str, ...], int] = defaultdict(int)
+    headings: defaultdict[tuple[str, ...], int] = defaultdict(int)
     for block in blocks:
         for depth in range(1, len(block.path) + 1):
             scores[block.path[:depth]] += len(block.text)
-    total = sum(len(b.text) for b in blocks)
-    articles = [p for p in scores if p[-1].partition(".")[0] == "article"]
+            headings[block.path[:depth]] += block.heading
+    total, all_headings = sum(len(b.text) for b in blocks), sum(b.heading for b in blocks)
+    articles = [p for p, n in scores.items() if p[-1].partition(".")[0] == "article" and n > MOST * total]
     if articles:
         return "/".join(max(articles, key=lambda p: (scores[p], -len(p))))
-    large = [p for p, n in scores.items() if n >= ENOUGH * total]
+    large = [p for p, n in scores.items() if n >= NEARLY_ALL * total and headings[p] == all_headings]
     return "/".join(max(large, key=lambda p: (len(p), scores[p]))) if large else ""
 
 
