@@ -62,22 +62,40 @@ class Block:
     path: tuple[str, ...]
     text: str
     heading: bool = False
+    doubts: tuple[int, ...] = ()  # numbers of the elements around it that may be asides
 
 
-def _is_aside(tag: str, attributes: str) -> tuple[bool, str]:
-    """Whether an element stands beside the main text, and its class made general."""
-    classes, aside = "", tag in ASIDE
+def _without_asides(blocks: list[Block]) -> list[Block]:
+    """The blocks outside doubtful elements, except those that hold most of the page's text."""
+    held: defaultdict[int, int] = defaultdict(int)
+    for block in blocks:
+        for doubt in block.doubts:
+            held[doubt] += len(block.text)
+    most = MOST * sum(len(b.text) for b in blocks)
+    return [b for b in blocks if all(held[d] > most for d in b.doubts)]
+
+
+def _is_aside(tag: str, attributes: str) -> tuple[bool, bool, str]:
+    """Whether an element stands beside the main text, whether it only may, and its class made general.
+
+    A name that is such a word marks the element for certain.  One that has it as a
+    part, like ``has-sidebar``, may as well tell what else is on the page.
+    """
+    classes, aside, doubtful = "", tag in ASIDE, False
     for m in ATTRIBUTE.finditer(attributes):
         name, value = m[1].lower(), (m[2] or m[3] or m[4] or "").lower()
         if name == "class":
             classes = re.sub(r"\d+", "#", ".".join(value.split()))
         if name in ("class", "id"):
-            aside = aside or (tag not in ("body", "html", "article", "main") and bool(ASIDE_WORDS.search(value)))
+            if tag not in ("body", "html", "article", "main"):
+                marked = [m for m in map(ASIDE_WORDS.search, value.split()) if m]
+                aside = aside or any(m[0] == m.string for m in marked)
+                doubtful = doubtful or bool(marked)
         elif name == "role":
             aside = aside or value in ASIDE_ROLES
         elif name == "hidden" or (name == "aria-hidden" and value == "true"):
             aside = True
-    return aside, classes
+    return aside, doubtful and not aside, classes
 
 
 def page_blocks(page: str) -> list[Block]:
@@ -85,6 +103,7 @@ def page_blocks(page: str) -> list[Block]:
     blocks: list[Block] = []
     text: list[str] = []
     open_elements: list[tuple[str, bool]] = []  # tag, and whether it is or lies in an aside
+    doubts: list[tuple[int, int]] = []  # depth and number of open elements that may be asides
     path: list[str] = []
     lengths: list[int] = []  # of the path, before each open element
 
@@ -93,13 +112,15 @@ def page_blocks(page: str) -> list[Block]:
             words = references.unescape("".join(text)).split()
             if words and not (open_elements and open_elements[-1][1]):
                 heading = bool(open_elements) and open_elements[-1][0] in HEADINGS
-                blocks.append(Block(tuple(path), " ".join(words), heading))
+                blocks.append(Block(tuple(path), " ".join(words), heading, tuple(n for _, n in doubts)))
             text.clear()
 
     def close(depth: int) -> None:
         del open_elements[depth:]
         del path[lengths[depth] :]
         del lengths[depth:]
+        while doubts and doubts[-1][0] >= depth:
+            doubts.pop()
 
     at = 0
     while m := MARKUP.search(page, at):
@@ -129,14 +150,16 @@ def page_blocks(page: str) -> list[Block]:
             close(len(open_elements) - 1)
         elif open_elements and open_elements[-1][0] == "p":
             close(len(open_elements) - 1)
-        aside, classes = _is_aside(tag, m[3])
+        aside, doubtful, classes = _is_aside(tag, m[3])
+        if doubtful:
+            doubts.append((len(open_elements), at))
         lengths.append(len(path))
         open_elements.append((tag, aside or bool(open_elements and open_elements[-1][1])))
         if tag not in LEAVES:
             path.append(f"{tag}.{classes}" if classes else tag)
     text.append(page[at:])
     flush()
-    return blocks
+    return _without_asides(blocks)
 
 
 def best_path(blocks: list[Block]) -> str | None:
