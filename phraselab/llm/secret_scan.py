@@ -44,11 +44,13 @@ WORD = r"(?:[A-Z]?[a-z]+|[A-Z]+|[0-9]+)"
 # Long strings that are public by nature: identifiers, sample values, words joined by signs.
 ALLOWED = [
     re.compile(r"[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}", re.IGNORECASE),
-    re.compile(r".*(?:example|sample|dummy|placeholder|changeme|x{6}|0123456789|abcdefghij).*", re.IGNORECASE),
     re.compile(r"[A-Za-z+/_=-]+"),
     re.compile(r"[0-9+/_=-]+"),
     re.compile(rf"[-_/+=]*{WORD}(?:[-_/+=]+{WORD})*[-_/+=]*"),
 ]
+# Parts between signs that hold one of these are sample values; what stands next to them may be none.
+PART = re.compile(r"[A-Za-z0-9]+")
+SAMPLE = re.compile(r"example|sample|dummy|placeholder|changeme|x{6}|0123456789|abcdefghij", re.IGNORECASE)
 
 Span = tuple[int, str, int]
 
@@ -90,6 +92,17 @@ def window_entropies(text: str, window: int = WINDOW) -> Iterator[float]:
             yield math.log2(window) - weighted / window
 
 
+def _unexplained(run: re.Match[str], covered: bytearray) -> Iterator[tuple[int, int]]:
+    """Stretches of a run outside known secrets and sample values."""
+    taken = covered[run.start() : run.end()] or bytearray(len(run[0]))
+    if SAMPLE.search(run[0]):
+        for part in PART.finditer(run[0]):
+            if SAMPLE.search(part[0]):
+                taken[part.start() : part.end()] = b"\1" * len(part[0])
+    for free in re.finditer(rb"\0+", taken):
+        yield run.start() + free.start(), run.start() + free.end()
+
+
 def random_strings(text: str, known: list[Span]) -> list[Span]:
     """Spans of high entropy that no known secret covers and no allow-list entry explains."""
     found = []
@@ -97,15 +110,16 @@ def random_strings(text: str, known: list[Span]) -> list[Span]:
     for start, _, end in known:
         covered[start:end] = b"\1" * (end - start)
     for run in RUN.finditer(text):
-        value = run[0]
-        if len(value) < WINDOW or any(a.fullmatch(value) for a in ALLOWED):
-            continue
-        if 1 in covered[run.start() : run.end()]:
+        if len(run[0]) < WINDOW:
             continue
-        limit = next(limit for pattern, limit in CLASS_LIMITS if pattern.fullmatch(value))
-        hot = [i for i, bits in enumerate(window_entropies(value)) if bits >= limit]
-        if hot:
-            found.append((run.start() + hot[0], "entropy", run.start() + hot[-1] + WINDOW))
+        for start, end in _unexplained(run, covered):
+            value = text[start:end]
+            if len(value) < WINDOW or any(a.fullmatch(value) or a.fullmatch(value.strip("+/_=-")) for a in ALLOWED):
+                continue
+            limit = next(limit for pattern, limit in CLASS_LIMITS if pattern.fullmatch(value))
+            hot = [i for i, bits in enumerate(window_entropies(value)) if bits >= limit]
+            if hot:
+                found.append((start + hot[0], "entropy", start + hot[-1] + WINDOW))
     return found
 
 
