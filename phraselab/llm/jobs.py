@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from phraselab.llm import archives, extraction, line_runs, mixing, ngram_join, packing, quality, secret_scan
-from phraselab.llm import token_counts, top_k
+from phraselab.llm import archives, extraction, lexical_search, line_runs, mixing, ngram_join, packing, quality
+from phraselab.llm import secret_scan, token_counts, top_k
 from phraselab.session import fresh_path, read_table
 
 QUERY_EVERY = 50
@@ -84,3 +84,9 @@ def delete_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def count_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bytes and tokens of every document."""
     return token_counts.count_tokens(read_table(spark, data_dir, "documents"), vocabulary("byte_bpe_50k.json"))
+
+
+def search_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fifty best documents for the words of each benchmark item."""
+    docs, items = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return lexical_search.rank_documents(docs, items)
