@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from phraselab.llm import archives, extraction, lexical_search, line_runs, mixing, ngram_join, packing, quality
-from phraselab.llm import secret_scan, token_counts, top_k
+from phraselab.llm import repeated_bytes, secret_scan, token_counts, top_k
 from phraselab.session import fresh_path, read_table
 
 QUERY_EVERY = 50
@@ -90,3 +90,15 @@ def search_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fifty best documents for the words of each benchmark item."""
     docs, items = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
     return lexical_search.rank_documents(docs, items)
+
+
+def remove_repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document repeats elsewhere in strings of 400 bytes, and a digest of the rest."""
+    found = repeated_bytes.remove_repeated_bytes(read_table(spark, data_dir, "documents"))
+    return found.select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
