@@ -19,6 +19,7 @@ Equal texts are found first, and one of them stands for all.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache, reduce
 
@@ -34,7 +35,7 @@ LENGTH = 400
 SEED = 17
 BUFFER = 1_000_000
 CROWDED = 10_000
-SYMBOLS_AT_ONCE = 1_000_000
+SYMBOLS_AT_ONCE = 300_000
 
 TEXT = ["hash", "check"]
 SEGMENT = "hash long, check long, first int, width int, core binary, before binary, after binary"
@@ -174,18 +175,21 @@ def repeated_suffixes(symbols: np.ndarray, length: int, longest: int) -> np.ndar
     """
     array = suffix_array(symbols, longest)
     transform = symbols[array - 1]
-    back = np.empty(len(array), np.int64)
+    back = np.empty(len(array), np.int32)
     back[np.argsort(transform, kind="stable")] = np.arange(len(array))
-    rows, interval = np.arange(len(array)), np.zeros(len(array), np.int64)
-    of_row = np.empty(len(array), np.int64)
+    other_symbol = np.diff(symbols[array], prepend=-1) != 0
+    rows, interval = np.arange(len(array), dtype=np.int32), np.zeros(len(array), np.int32)
+    of_row = np.empty(len(array), np.int32)
     for _ in range(length):
+        here = np.zeros(len(array) + 1, bool)
         moved = back[rows]
-        of_row[moved] = transform[rows] * (len(array) + 1) + interval
-        rows = np.sort(moved)
-        begins = np.diff(of_row[rows], prepend=-1) != 0
-        begins |= np.diff(rows, prepend=-2) != 1
+        here[moved], of_row[moved] = True, interval
+        rows = np.flatnonzero(here)
+        owner = of_row[rows]
+        begins = other_symbol[rows] | ~here[rows - 1]
+        begins[1:] |= owner[1:] != owner[:-1]
         alone = begins & np.append(begins[1:], True)
-        rows, interval = rows[~alone], np.cumsum(begins)[~alone]
+        rows, interval = rows[~alone], np.cumsum(begins, dtype=np.int32)[~alone]
         if not len(rows):
             break
     return array[rows]
@@ -210,8 +214,22 @@ def _compare(segments: DataFrame) -> DataFrame:
     """Runs of repeated strings in every bucket: ``(hash, check, first, last)``."""
 
     def results(rows: list[tuple]) -> pa.RecordBatch:
-        runs = repeated_runs([row[4:] for row in rows], rows[0][3])
-        found = [(rows[i][0], rows[i][1], rows[i][2] + first, rows[i][2] + last) for i, first, last in runs]
+        width, alike = rows[0][3], {}
+        for text, check, start, _, *segment in rows:
+            alike.setdefault(tuple(segment), []).append((text, check, start))
+        # Equal segments repeat throughout; one of them meets the others of its core.
+        found = [
+            (text, check, start, start + len(before) + len(after) + 1 - width)
+            for (_, before, after), places in alike.items()
+            if len(places) > 1
+            for text, check, start in places
+        ]
+        kinds = Counter(core for core, _, _ in alike)
+        bucket = [segment for segment in alike if kinds[segment[0]] > 1]
+        for i, first, last in repeated_runs(bucket, width) if bucket else ():
+            if len(alike[bucket[i]]) == 1:
+                [(text, check, start)] = alike[bucket[i]]
+                found.append((text, check, start + first, start + last))
         columns = list(zip(*found)) or [()] * 4
         types = [pa.int64(), pa.int64(), pa.int32(), pa.int32()]
         return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=["hash", "check", "first", "last"])
