@@ -15,9 +15,9 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from phraselab.plans import model_jobs, report_jobs, sketch_jobs, stream_jobs, text_jobs
+from phraselab.plans import model_jobs, report_jobs, sketch_jobs, stream_jobs, study_jobs, text_jobs
 
-MODULES = [text_jobs, model_jobs, report_jobs, sketch_jobs, stream_jobs]
+MODULES = [text_jobs, model_jobs, report_jobs, sketch_jobs, stream_jobs, study_jobs]
 
 
 def jobs() -> dict:

@@ -32,7 +32,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import StringIndexer, StringIndexerModel, Tokenizer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from phraselab.operators import stages as st
@@ -323,12 +323,12 @@ def cross_validate(train: DataFrame, cfg: ClassifierConfig):
     return PipelineModel(stages=[full_index, htf, nb]), rows
 
 
-def weighted_f1_per_model(indexed: DataFrame, models) -> dict[int, float]:
-    """Weighted F1 of several (hashing, Naive Bayes) models on the same rows.
+def figures_per_model(indexed: DataFrame, models) -> dict[int, Row]:
+    """``n``, ``accuracy`` and ``weighted_f1`` of several (hashing, Naive Bayes) models on the same rows.
 
-    ``indexed`` holds ``label`` and ``words``; every model predicts in the
-    same projection, so the rows are read once, and one confusion aggregate
-    keyed by model position gives every score.
+    ``indexed`` holds ``label`` and the hashings' input columns; every model
+    predicts in the same projection, so the rows are read once, and one
+    confusion aggregate keyed by model position gives every figure.
     """
     from phraselab.operators import metrics as mt
 
@@ -343,7 +343,12 @@ def weighted_f1_per_model(indexed: DataFrame, models) -> dict[int, float]:
         F.inline(F.array(*[F.struct(F.lit(i).alias("widx"), F.col(f"_p{i}").alias("prediction")) for i in range(len(models))])),
     )
     per_model = mt.weighted(mt.per_class(mt.confusion(stacked, ["widx"]), ["widx"]), ["widx"])
-    return {r["widx"]: float(r["weighted_f1"]) for r in per_model.select("widx", "weighted_f1").collect()}
+    return {r["widx"]: r for r in per_model.select("widx", "n", "accuracy", "weighted_f1").collect()}
+
+
+def weighted_f1_per_model(indexed: DataFrame, models) -> dict[int, float]:
+    """Weighted F1 of several (hashing, Naive Bayes) models on the same rows."""
+    return {i: float(r["weighted_f1"]) for i, r in figures_per_model(indexed, models).items()}
 
 
 def score(model: PipelineModel, df: DataFrame) -> DataFrame:

@@ -7,6 +7,9 @@ there.  Readers therefore see the old table whole until the new one is, and a
 merge that dies leaves only a version that nobody reads and the next merge
 replaces.  A version names the feed it applied; applying that again writes
 nothing.
+
+A row taken from a feed keeps the times and id of its message, and only a later
+message replaces it.  So feeds may be applied in any order, and more than once.
 """
 
 from __future__ import annotations
@@ -16,9 +19,10 @@ from pyspark.sql import functions as F
 
 from phraselab.sources import io
 from phraselab.session import fresh_path
-from phraselab.streaming.feed import latest_feed_labels
+from phraselab.streaming.feed import LATEST, latest_feed_labels
 
 COLUMNS = ["phrase_id", "sentence_id", "phrase", "sentiment", "origin"]
+MESSAGE = "struct<event_time:timestamp,arrival_time:timestamp,feed_id:bigint>"
 
 
 def current_version(spark: SparkSession, table: str) -> tuple[int, dict] | None:
@@ -36,36 +40,46 @@ def current_version(spark: SparkSession, table: str) -> tuple[int, dict] | None:
 
 def read_table(spark: SparkSession, table: str) -> DataFrame:
     """The newest complete version of the table."""
+    return _stored(spark, table).select(*COLUMNS)
+
+
+def _stored(spark: SparkSession, table: str) -> DataFrame:
     number, _ = current_version(spark, table)
-    return spark.read.parquet(f"{table}/v={number}").select(*COLUMNS)
+    return spark.read.parquet(f"{table}/v={number}")
 
 
 def base_table(spark: SparkSession, data_dir: str, staging: str) -> DataFrame:
-    """Valid phrases, one row per phrase id (the smallest class value is kept)."""
+    """Valid phrases, one row per phrase id (the smallest by class value, phrase and sentence)."""
     report = io.ingest_phrases(spark, data_dir, staging)
     valid = io.read_valid_phrases(spark, report)
     one = valid.groupBy("phrase_id").agg(
-        F.min_by(F.struct("sentence_id", "phrase", "sentiment"), F.struct("sentiment", "sentence_id", "phrase")).alias("r")
+        F.min_by(F.struct("sentence_id", "phrase", "sentiment"), F.struct("sentiment", "phrase", "sentence_id")).alias("r")
     )
     return one.select("phrase_id", "r.*", F.lit("base").alias("origin"))
 
 
 def merge(current: DataFrame, feed: DataFrame) -> DataFrame:
-    """Feed rows replace or add phrases; everything else is kept."""
-    latest = latest_feed_labels(feed).select(
-        F.col("phrase_id").alias("f_phrase_id"),
-        F.col("sentence_id").alias("f_sentence_id"),
-        F.col("phrase").alias("f_phrase"),
-        F.col("sentiment").alias("f_sentiment"),
+    """Feed rows replace or add phrases, unless a later message has already; everything else is kept.
+
+    ``message`` holds what tells a row's message from later ones; a table
+    without that column is taken as one that no feed has changed.
+    """
+    if "message" not in current.columns:
+        current = current.withColumn("message", F.lit(None).cast(MESSAGE))
+    latest = latest_feed_labels(feed).withColumn("message", F.struct(*LATEST)).alias("new")
+    joined = current.alias("old").join(latest, F.col("old.phrase_id").eqNullSafe(F.col("new.phrase_id")), "full_outer")
+    replaced = F.col("new.sentiment").isNotNull() & (
+        F.col("old.message").isNull() | (F.col("new.message") > F.col("old.message"))
     )
-    joined = current.join(latest, F.col("phrase_id").eqNullSafe(F.col("f_phrase_id")), "full_outer")
-    from_feed = F.col("f_sentiment").isNotNull()
+
+    def newest(column: str):
+        return F.when(replaced, F.col(f"new.{column}")).otherwise(F.col(f"old.{column}")).alias(column)
+
     return joined.select(
-        F.coalesce("phrase_id", "f_phrase_id").alias("phrase_id"),
-        F.when(from_feed, F.col("f_sentence_id")).otherwise(F.col("sentence_id")).alias("sentence_id"),
-        F.when(from_feed, F.col("f_phrase")).otherwise(F.col("phrase")).alias("phrase"),
-        F.when(from_feed, F.col("f_sentiment")).otherwise(F.col("sentiment")).alias("sentiment"),
-        F.when(from_feed, F.lit("feed")).otherwise(F.col("origin")).alias("origin"),
+        F.coalesce("old.phrase_id", "new.phrase_id").alias("phrase_id"),
+        *[newest(c) for c in ("sentence_id", "phrase", "sentiment")],
+        F.when(replaced, F.lit("feed")).otherwise(F.col("old.origin")).alias("origin"),
+        newest("message"),
     )
 
 
@@ -82,7 +96,7 @@ def merge_feed(
         return read_table(spark, table)
     staging = fresh_path(spark, "merge_ingest")
     try:
-        current = read_table(spark, table) if number else base_table(spark, data_dir, staging)
+        current = _stored(spark, table) if number else base_table(spark, data_dir, staging)
         version = f"{table}/v={number + 1}"
         merge(current, feed).write.mode("overwrite").parquet(version)
         io.mark_complete(spark, version, {"feed": feed_key})

@@ -15,7 +15,7 @@ from phraselab.session import read_table, table_path, work_path
 from phraselab.streaming import feed as fd
 
 # Raised when what a job keeps in its folder changes form.
-LAYOUT = 2
+LAYOUT = 3
 
 
 def _source(data_dir: str) -> str:

@@ -356,6 +356,10 @@ def read_incremental_model(spark: SparkSession, folder: str, width: int = DEFAUL
 # --- feedback ----------------------------------------------------------------------
 
 
+# What makes one labelled message later than another, the first that differs deciding.
+LATEST = ["event_time", "arrival_time", "feed_id"]
+
+
 def latest_feed_labels(feed: DataFrame) -> DataFrame:
     """Per phrase, the class of its latest labelled message with an event time.
 
@@ -364,9 +368,9 @@ def latest_feed_labels(feed: DataFrame) -> DataFrame:
     labelled = feed.withColumn("sentiment", trim_class("sentiment")).where(
         F.col("sentiment").isNotNull() & F.col("event_time").isNotNull()
     )
-    order = F.struct("event_time", "arrival_time", "feed_id")
+    order = F.struct(*LATEST)
     return labelled.groupBy("phrase_id").agg(
-        F.max_by(F.struct("sentence_id", "phrase", "sentiment", "feed_id"), order).alias("latest")
+        F.max_by(F.struct("sentence_id", "phrase", "sentiment", *LATEST), order).alias("latest")
     ).select("phrase_id", "latest.*")
 
 
@@ -375,7 +379,7 @@ def run_feed_labels(spark: SparkSession, source: str, folder: str, max_files_per
     stream = feed_stream(spark, source, max_files_per_trigger)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        order = F.struct("event_time", "arrival_time", "feed_id")
+        order = F.struct(*LATEST)
         labelled = batch.withColumn("sentiment", trim_class("sentiment")).where(
             F.col("sentiment").isNotNull() & F.col("event_time").isNotNull()
         )
@@ -387,5 +391,5 @@ def run_feed_labels(spark: SparkSession, source: str, folder: str, max_files_per
 
 def read_feed_labels(spark: SparkSession, folder: str) -> DataFrame:
     if not io.path_exists(spark, folder + "/labels"):
-        return spark.createDataFrame([], "phrase_id bigint, sentence_id bigint, phrase string, sentiment string, feed_id bigint")
+        return latest_feed_labels(spark.createDataFrame([], FEED_SCHEMA))
     return latest_feed_labels(spark.read.parquet(folder + "/labels").drop("batch"))
