@@ -21,8 +21,9 @@ from pyspark.sql import types as T
 
 from phraselab.llm.tables import saved, text_slices
 
+# A quote opens a string only as the first sign of an attribute's value.
 MARKUP = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<(/?)([A-Za-z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)(?:>|\Z)|<[!?][^>]*(?:>|\Z)""", re.DOTALL
+    r"""<!--.*?(?:-->|\Z)|<(/?)([A-Za-z][^\s/>]*)((?:=\s*(?:"[^"]*"|'[^']*')|[^>])*+)(?:>|\Z)|<[!?][^>]*(?:>|\Z)""", re.DOTALL
 )
 ATTRIBUTE = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
 
@@ -79,9 +80,10 @@ def _is_aside(tag: str, attributes: str) -> tuple[bool, bool, str]:
     """Whether an element stands beside the main text, whether it only may, and its class made general.
 
     A name that is such a word marks the element for certain.  One that has it as a
-    part, like ``has-sidebar``, may as well tell what else is on the page.
+    part, like ``has-sidebar``, may as well tell what else is on the page, and a tag
+    like ``nav`` counts only once its end is found.
     """
-    classes, aside, doubtful = "", tag in ASIDE, False
+    classes, aside, doubtful = "", False, tag in ASIDE
     for m in ATTRIBUTE.finditer(attributes):
         name, value = m[1].lower(), (m[2] or m[3] or m[4] or "").lower()
         if name == "class":
@@ -104,6 +106,7 @@ def page_blocks(page: str) -> list[Block]:
     text: list[str] = []
     open_elements: list[tuple[str, bool]] = []  # tag, and whether it is or lies in an aside
     doubts: list[tuple[int, int]] = []  # depth and number of open elements that may be asides
+    sure: set[int] = set()  # numbers of those that are, as they ended where they should
     path: list[str] = []
     lengths: list[int] = []  # of the path, before each open element
 
@@ -144,13 +147,17 @@ def page_blocks(page: str) -> list[Block]:
         if m[1]:
             depth = next((i for i in range(len(open_elements) - 1, -1, -1) if open_elements[i][0] == tag), None)
             if depth is not None:
+                if tag in ASIDE:
+                    sure.update(number for at_depth, number in doubts if at_depth == depth)
                 close(depth)
             continue
         if tag in SELF_CLOSING and open_elements and open_elements[-1][0] == tag:
             close(len(open_elements) - 1)
         elif open_elements and open_elements[-1][0] == "p":
             close(len(open_elements) - 1)
-        aside, doubtful, classes = _is_aside(tag, m[3])
+        # The header of an article holds its headline.
+        own_header = tag == "header" and any(t in ("article", "main") for t, _ in open_elements)
+        aside, doubtful, classes = _is_aside("article" if own_header else tag, m[3])
         if doubtful:
             doubts.append((len(open_elements), at))
         lengths.append(len(path))
@@ -159,7 +166,7 @@ def page_blocks(page: str) -> list[Block]:
             path.append(f"{tag}.{classes}" if classes else tag)
     text.append(page[at:])
     flush()
-    return _without_asides(blocks)
+    return _without_asides([b for b in blocks if sure.isdisjoint(b.doubts)])
 
 
 def best_path(blocks: list[Block]) -> str | None:
@@ -185,14 +192,21 @@ def best_path(blocks: list[Block]) -> str | None:
 
 
 def text_along(blocks: list[Block], path: str | None) -> str:
-    """Text of the blocks inside containers of the path, or of the page's own best."""
-    for wanted in (path, best_path(blocks)):
-        if wanted is not None:
-            steps = tuple(wanted.split("/")) if wanted else ()
-            found = [b.text for b in blocks if b.path[: len(steps)] == steps]
-            if found:
-                return BETWEEN_BLOCKS.join(found)
-    return ""
+    """Text of the blocks inside containers of the path, or of the page's own best.
+
+    The path must hold most of the page's text or all of its headings.
+    """
+
+    def along(wanted: str) -> list[Block]:
+        steps = tuple(wanted.split("/")) if wanted else ()
+        return [b for b in blocks if b.path[: len(steps)] == steps]
+
+    found = along(path) if path is not None else []
+    headings = sum(b.heading for b in blocks)
+    all_headings = headings and sum(b.heading for b in found) == headings
+    if not all_headings and sum(len(b.text) for b in found) <= MOST * sum(len(b.text) for b in blocks):
+        found = along(best_path(blocks) or "")
+    return BETWEEN_BLOCKS.join(b.text for b in found)
 
 
 @F.arrow_udf(T.StringType())

@@ -23,8 +23,7 @@ TOPIC_BITS = 3
 TOPIC_WORD_BYTES = 6
 TEMPERATURE = 0.7
 KEEP = 0.8
-SWEEPS = 12
-SETTLED = 0.01
+SETTLED = 0.001
 DIMENSIONS = ["source", "lang", "topic"]
 
 
@@ -62,9 +61,11 @@ def tempered_targets(cells: DataFrame, temperature: float = TEMPERATURE) -> Data
     return sizes.join(total, "dimension").select("dimension", "category", (F.col("size") / F.col("total")).alias("share"))
 
 
-def rake(cells: DataFrame, targets: DataFrame, keep: float = KEEP) -> DataFrame:
+def rake(cells: DataFrame, targets: DataFrame, keep: float = KEEP, settled: float = SETTLED) -> DataFrame:
     """Add ``probability`` to cells so that tokens kept meet the targets' shares.
 
+    Goes on until no probability moves by ``settled`` in a sweep over the dimensions.
+
     ``cells`` holds the dimensions and ``tokens``; ``keep`` is the share of all
     tokens to keep.  A category with fewer tokens than its target is kept whole;
     one without a target is dropped.
@@ -77,7 +78,7 @@ def rake(cells: DataFrame, targets: DataFrame, keep: float = KEEP) -> DataFrame:
         )
         cells = cells.join(goal, d, "left").fillna(0.0, [f"{d}_goal"])
     cells = saved(cells, "cells")
-    for _ in range(SWEEPS):
+    while True:
         before = cells
         cells = cells.withColumn("before", F.col("probability"))
         for d in DIMENSIONS:
@@ -89,11 +90,23 @@ def rake(cells: DataFrame, targets: DataFrame, keep: float = KEEP) -> DataFrame:
         moved = cells.agg(F.max(F.abs(F.col("probability") - F.col("before")))).first()[0]
         cells = cells.drop("before")
         cells._saved_path = before._saved_path
-        if not moved or moved < SETTLED:
+        if not moved or moved < settled:
             break
     return cells.select(*DIMENSIONS, "probability")
 
 
+def reached_shares(cells: DataFrame, probabilities: DataFrame, targets: DataFrame) -> DataFrame:
+    """``(dimension, category, share, reached)``: each target next to the share of tokens kept.
+
+    The two differ where a category has too few tokens for its target.
+    """
+    kept = cells.join(probabilities, DIMENSIONS).withColumn("kept", F.col("tokens") * F.col("probability"))
+    total = kept.agg(F.sum("kept")).first()[0] or 1.0
+    dims = F.explode(F.array(*[F.struct(F.lit(d).alias("dimension"), F.col(d).alias("category")) for d in DIMENSIONS]))
+    sizes = kept.select("kept", dims.alias("of")).groupBy("of.dimension", "of.category").agg((F.sum("kept") / total).alias("reached"))
+    return targets.join(sizes, ["dimension", "category"], "left").fillna(0.0, ["reached"])
+
+
 def _described(docs: DataFrame, text: str, about: str) -> DataFrame:
     """Add a struct of the dimensions and the tokens of each document."""
     docs = docs.withColumn(about, _describe(F.col(text)))
