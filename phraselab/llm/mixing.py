@@ -23,7 +23,7 @@ TOPIC_BITS = 3
 TOPIC_WORD_BYTES = 6
 TEMPERATURE = 0.7
 KEEP = 0.8
-SETTLED = 0.001
+SETTLED = 0.01
 DIMENSIONS = ["source", "lang", "topic"]
 
 
