@@ -24,6 +24,7 @@ TOPIC_WORD_BYTES = 6
 TEMPERATURE = 0.7
 KEEP = 0.8
 SETTLED = 0.01
+CELLS_AT_ONCE = 100_000
 DIMENSIONS = ["source", "lang", "topic"]
 
 
@@ -61,10 +62,31 @@ def tempered_targets(cells: DataFrame, temperature: float = TEMPERATURE) -> Data
     return sizes.join(total, "dimension").select("dimension", "category", (F.col("size") / F.col("total")).alias("share"))
 
 
-def rake(cells: DataFrame, targets: DataFrame, keep: float = KEEP, settled: float = SETTLED) -> DataFrame:
+def _rake_few(cells: DataFrame, settled: float) -> DataFrame:
+    """The sweeps of :func:`rake` in memory."""
+    few = cells.orderBy(*DIMENSIONS).toPandas()
+    tokens, p = few["tokens"].to_numpy(float), few["probability"].to_numpy(float)
+    places = [(few.groupby(d).ngroup().to_numpy(), few[f"{d}_goal"].to_numpy(float)) for d in DIMENSIONS]
+    moved = settled
+    while len(p) and moved >= settled:
+        before = p
+        for category, goal in places:
+            kept = np.bincount(category, tokens * p)[category]
+            p = np.minimum(1, p * np.divide(goal, kept, out=np.zeros(len(p)), where=kept > 0))
+        moved = np.abs(p - before).max()
+    rows = [(*names, float(chance)) for names, chance in zip(few[DIMENSIONS].itertuples(index=False, name=None), p)]
+    schema = T.StructType([*(cells.schema[d] for d in DIMENSIONS), T.StructField("probability", T.DoubleType())])
+    return saved(cells.sparkSession.createDataFrame(rows, schema), "probabilities")
+
+
+def rake(
+    cells: DataFrame, targets: DataFrame, keep: float = KEEP, settled: float = SETTLED, at_once: int = CELLS_AT_ONCE
+) -> DataFrame:
     """Add ``probability`` to cells so that tokens kept meet the targets' shares.
 
     Goes on until no probability moves by ``settled`` in a sweep over the dimensions.
+    Up to ``at_once`` cells are swept in memory, more of them as a table, to the
+    same result.
 
     ``cells`` holds the dimensions and ``tokens``; ``keep`` is the share of all
     tokens to keep.  A category with fewer tokens than its target is kept whole;
@@ -78,6 +100,8 @@ def rake(cells: DataFrame, targets: DataFrame, keep: float = KEEP, settled: floa
         )
         cells = cells.join(goal, d, "left").fillna(0.0, [f"{d}_goal"])
     cells = saved(cells, "cells")
+    if cells.count() <= at_once:
+        return _rake_few(cells, settled)
     while True:
         before = cells
         cells = cells.withColumn("before", F.col("probability"))
