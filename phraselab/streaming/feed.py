@@ -134,10 +134,19 @@ def run_clean_feed(spark: SparkSession, source: str, folder: str, max_files_per_
     return _run_messages(feed_stream(spark, source, max_files_per_trigger), folder, "clean_feed", write)
 
 
-def read_clean_feed(spark: SparkSession, folder: str) -> DataFrame:
+def _written(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+    """What a job wrote to its table; no rows when no message has arrived yet."""
+    if not io.path_exists(spark, folder + "/table"):
+        return spark.createDataFrame([], schema)
     return spark.read.parquet(folder + "/table").drop("batch")
 
 
+def read_clean_feed(spark: SparkSession, folder: str) -> DataFrame:
+    return _written(
+        spark, folder, "feed_id long, phrase_id long, sentiment string, event_time timestamp, coluna_stemmer string"
+    )
+
+
 # --- scored feed --------------------------------------------------------------
 
 
@@ -159,7 +168,11 @@ def run_score_feed(
 
 
 def read_score_feed(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.parquet(folder + "/table").drop("batch")
+    return _written(
+        spark,
+        folder,
+        "feed_id long, phrase_id long, prediction double, predicted_sentiment string, probability array<double>",
+    )
 
 
 # --- hourly label counts ------------------------------------------------------

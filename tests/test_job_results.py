@@ -1,5 +1,6 @@
 """Jobs checked by their results on small built tables, against independent computations."""
 
+import math
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta
 
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from phraselab.plans import model_jobs, report_jobs, sketch_jobs, stream_jobs, text_jobs
 from phraselab.plans.merge import merge_feed
 from phraselab.session import read_table
-from phraselab.streaming.feed import FEED_SCHEMA
+from phraselab.streaming.feed import FEED_SCHEMA, read_score_feed
 
 NOON = datetime(2026, 3, 1, 12)
 
@@ -115,3 +116,41 @@ def test_changed_file_of_equal_length_is_a_new_version(spark, tmp_path):
     (tmp_path / "a").write_text("SAME LENGTH")
     os.utime(tmp_path / "a", (1, 1))
     assert before != input_fingerprint(spark, [str(tmp_path)])
+
+
+def test_class_report_equals_the_saved_predictions(spark, sf0001):
+    pairs = [(r.label, r.prediction) for r in model_jobs.train_or_reuse(spark, sf0001).collect() if r.label is not None]
+    for r in model_jobs.classify_text(spark, sf0001).collect():
+        right = sum(a == b == r.label for a, b in pairs)
+        support, predicted = (sum(pair[i] == r.label for pair in pairs) for i in (0, 1))
+        assert r.support == support
+        assert r.precision == pytest.approx(right / predicted if predicted else 0.0)
+        assert r.recall == pytest.approx(right / support if support else 0.0)
+        assert r.f1 == pytest.approx(2 * right / (support + predicted) if right else 0.0)
+
+
+def test_fitted_priors_and_counts(spark, sf0001):
+    training = model_jobs.train_test_split(spark, sf0001).where("NOT is_test").select("phrase_id", "fold")
+    classes = read_table(spark, sf0001, "phrases").select("phrase_id", F.trim(F.translate("sentiment", "\t", " ")).alias("c"))
+    ids = {r.phrase_id for r in training.collect()}
+    counts = Counter(r.c for r in classes.collect() if r.c and r.phrase_id in ids)
+    order = sorted(counts, key=lambda c: (-counts[c], c))
+    found = {r.label: r for r in model_jobs.fit_classifier(spark, sf0001).collect()}
+    assert [found[float(i)].sentiment for i in range(len(order))] == order
+    for i, c in enumerate(order):
+        prior = math.log((counts[c] + 1) / (counts.total() + len(order)))
+        assert found[float(i)].n == counts[c] and found[float(i)].log_prior == pytest.approx(prior)
+
+
+def test_reloaded_model_and_predictions_are_the_same(spark, sf0001):
+    rows = model_jobs.model_round_trip(spark, sf0001).collect()
+    assert len(rows) == read_table(spark, sf0001, "unscored_phrases").count() and all(r.same for r in rows)
+    log = read_table(spark, sf0001, "prediction_log")
+    again = report_jobs.predictions_round_trip(spark, sf0001)
+    assert sorted(map(str, again.select(*log.columns).collect())) == sorted(map(str, log.collect()))
+
+
+def test_a_feed_without_messages_gives_empty_tables(spark, tmp_path):
+    (tmp_path / "phrase_feed.parquet").mkdir()
+    assert stream_jobs.stream_clean_feed(spark, str(tmp_path)).count() == 0
+    assert read_score_feed(spark, str(tmp_path)).columns[0] == "feed_id"
