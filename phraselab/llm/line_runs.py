@@ -1,28 +1,30 @@
 """Deleting passages that repeat an earlier one, wherever in a line they begin or end.
 
 A passage repeats when a window of ``min_words`` words in a row occurs earlier; the
-windows that do so overlap to passages of any greater length.  Windows are compared
-by hashes of runs of words, built by doubling: hashes of one word give those of two,
-of four, and so on.
-
-Comparing the windows at every word would move far more than the texts themselves,
-so a sample of shorter runs is counted first.  Which runs belong to it depends on
-their own words only, and where a whole window would have none, all of its runs are
-taken.  Equal windows thus hold equal samples, and only windows around a run that
-occurs twice are compared.  The first place of each stays and the later ones go.
+windows that do so overlap to passages of any greater length.
+
+The suffixes that begin at each word are named by prefix doubling: names of one word
+give those of two words, of four, and so on, up to a whole window.  Suffixes with
+equal names then share a prefix of that length.  To sort them all would move far more
+than the texts themselves, so each window is represented by the run of words inside
+it that has the smallest name.  Neighbouring windows mostly share theirs, and equal
+windows have equal ones.  Runs that occur once drop out with all their windows; the
+windows of the others are sorted, equal ones lie side by side as an interval, the
+first of each interval stays and the later ones go.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from phraselab.llm.tables import saved, spare_name
+from phraselab.llm.tables import discard, saved, spare_name
 
 MIN_WORDS = 50
-ONE_IN = 8
+COMMON_RUN = 10_000
+PLACE_BITS = (1 << 30) - 1  # a text has fewer than 2^30 words
 WHITE = " \t\n\x0b\f\r"
 DOC = ["doc", "text_hash"]
 
@@ -37,28 +39,72 @@ def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
-def _run_hashes(body: Column, length: int) -> Column:
-    """A hash of the ``length`` words from each word on, as far as the text has as many.
+def _with_later(values: Column, by: int, join: Callable[[Column, Column], Column]) -> Column:
+    """Each value joined with the one ``by`` places later, as far as there is one."""
+    return _bound(
+        values,
+        lambda v: F.zip_with(
+            F.slice(v, F.lit(1), F.greatest(F.size(v) - by, F.lit(0))), F.slice(v, F.lit(by + 1), F.size(v)), join
+        ),
+    )
+
+
+def _run_names(body: Column, length: int) -> Column:
+    """A name of the ``length`` words from each word on, as far as the text has as many.
 
     ``length`` is a power of two.
     """
-    runs = F.transform(F.split(body, r"\s+"), lambda word: F.xxhash64(word))
+    names = F.transform(F.split(body, r"\s+"), lambda word: F.xxhash64(word))
     done = 1
     while done < length:
-        runs = _bound(runs, lambda r: F.zip_with(r, F.slice(r, F.lit(done + 1), F.size(r)), lambda a, b: F.xxhash64(a, b)))
+        names = _with_later(names, done, lambda a, b: F.xxhash64(a, b))
         done *= 2
-    return _bound(runs, lambda r: F.slice(r, F.lit(1), F.greatest(F.size(r) - length + 1, F.lit(0))))
+    return names
+
+
+def _smallest(values: Column, reach: int) -> Column:
+    """The smallest of the ``reach`` values from each place on."""
+    done = 1
+    while done < reach:
+        step = min(done, reach - done)
+        values = _with_later(values, step, lambda a, b: F.least(a, b))
+        done += step
+    return values
+
+
+def _representatives(names: Column, reach: int) -> Column:
+    """The run that stands for the windows ``first`` to ``upto`` (exclusive), for all windows.
+
+    A window holds ``reach`` runs; the leftmost of the smallest ones stands for it.
+    """
+
+    def of(names: Column) -> Column:
+        placed = F.transform(names, lambda name, i: name.bitwiseAND(F.lit(~PLACE_BITS)).bitwiseOR(i.cast("long")))
 
+        def spans(best: Column) -> Column:
+            def at(value: Column) -> Column:
+                return value.bitwiseAND(F.lit(PLACE_BITS)).cast("int")
 
-def _sampled(runs: Column, reach: int) -> Column:
-    """Places of the sampled runs: some in any ``reach`` runs side by side."""
+            def start(value: Column, i: Column) -> Column:
+                # A smaller run takes over as soon as a window reaches it, others once the last one is left behind.
+                before = F.get(best, i - 1)
+                return F.when(i == 0, 0).when(value < before, at(value) - (reach - 1)).otherwise(at(before) + 1)
 
-    def with_gaps(chosen: Column) -> Column:
-        before, after = F.concat(F.array(F.lit(-1)), chosen), F.concat(chosen, F.array(F.size(runs)))
-        return F.flatten(F.zip_with(before, after, lambda b, a: F.when(a - b > reach, F.sequence(b + 1, a)).otherwise(F.array(a))))
+            return _bound(
+                F.transform(best, start),
+                lambda starts: F.transform(
+                    best,
+                    lambda value, i: F.struct(
+                        F.get(starts, i).alias("first"),
+                        F.coalesce(F.get(starts, i + 1), F.size(names) - (reach - 1)).alias("upto"),
+                        F.get(names, at(value)).alias("run"),
+                    ),
+                ),
+            )
 
-    chosen = F.filter(F.transform(runs, lambda run, i: F.when(run % ONE_IN == 0, i)), lambda i: i.isNotNull())
-    return _bound(chosen, with_gaps)
+        return F.when(F.size(names) >= reach, _bound(F.array_distinct(_smallest(placed, reach)), spans))
+
+    return _bound(names, of)
 
 
 def _bodies(docs: DataFrame, text: str) -> DataFrame:
@@ -69,45 +115,67 @@ def _bodies(docs: DataFrame, text: str) -> DataFrame:
 
 
 def _repeated_runs(bodies: DataFrame, length: int, reach: int) -> DataFrame:
-    """Places of sampled runs that occur twice or more: ``(doc, text_hash, hits)``, in order."""
-    def sample_of(runs: Column) -> Column:
-        places = F.transform(_sampled(runs, reach), lambda i: F.struct(i.alias("at"), F.get(runs, i).alias("run")))
-        return F.when(F.size(runs) >= reach, places)
-
+    """Windows whose run occurs twice or more: ``(doc, text_hash, hits)``."""
     # The outer form keeps Spark from testing the array's size first, which would build it twice.
-    pairs = F.inline_outer(_bound(_run_hashes(F.col("body"), length), sample_of))
-    sample = saved(bodies.select(*DOC, pairs).where("run IS NOT NULL"), "runs")
-    repeated = sample.groupBy("run").agg(F.count("*").alias("n")).where("n > 1").select("run")
-    return sample.join(repeated, "run").groupBy(*DOC).agg(F.sort_array(F.collect_set("at")).alias("hits"))
+    spans = F.inline_outer(_representatives(_run_names(F.col("body"), length), reach))
+    runs = saved(bodies.select(*DOC, spans).where("run IS NOT NULL"), "runs")
+    repeated = runs.groupBy("run").agg(F.count("*").alias("n")).where("n > 1")
+    hit = F.struct("first", "upto", "run", "n")
+    hits = saved(runs.join(repeated, "run").groupBy(*DOC).agg(F.collect_set(hit).alias("hits")), "hits")
+    discard(runs)
+    return hits
+
+
+def _later_windows(windows: DataFrame) -> DataFrame:
+    """Windows that equal an earlier one: ``(doc, text_hash, at)``.
+
+    ``windows`` has a row for each run, with the names of its windows in order.
+    """
+    place = F.struct(*DOC, "at")
+
+    def single(rows: DataFrame) -> DataFrame:
+        named = rows.select(*DOC, "run", "first", F.posexplode("names").alias("i", "name"))
+        return named.select(*DOC, "run", "name", (F.col("first") + F.col("i")).alias("at"))
+
+    # Partitions by run already hold equal windows together, so they move as arrays.
+    rare = single(windows.where(F.col("n") <= COMMON_RUN).repartition("run"))
+    order = Window.partitionBy("run", "name").orderBy(*DOC, "at")
+    later = rare.withColumn("turn", F.rank().over(order)).where("turn > 1")  # repeated rows share a turn
+    # A very common run would fill one task; its windows are reduced before they move.
+    common = single(windows.where(F.col("n") > COMMON_RUN))
+    first = common.groupBy("run", "name").agg(F.min(place).alias("earliest"))
+    others = common.join(first, ["run", "name"]).where(place != F.col("earliest"))
+    return later.select(*DOC, "at").union(others.select(*DOC, "at"))
 
 
 def later_copies(docs: DataFrame, text: str = "text", min_words: int = MIN_WORDS) -> DataFrame:
     """Windows to delete of each document: ``(doc, text_hash, gone)``, their first words in order."""
     short, long = _power_within(min_words // 2), _power_within(min_words)
-    reach = min_words - short + 1
     bodies = _bodies(docs, text)
-    hits = _repeated_runs(bodies, short, reach).hint("merge")
-    # Every window that holds a hit, once: from the hit before it, or as far back as one reaches.
-    starts = F.transform(
-        "hits",
-        lambda hit, i: F.sequence(
-            F.greatest(hit - reach + 1, F.coalesce(F.get("hits", i - 1), F.lit(-1)) + 1, F.lit(0)), hit
-        ),
-    )
+    hits = _repeated_runs(bodies, short, min_words - short + 1)
 
-    def windows_of(runs: Column) -> Column:
+    def windows_of(names: Column) -> Column:
         # Two overlapping runs make up a window.
-        return F.transform(
-            F.filter(F.flatten(starts), lambda i: i < F.size(runs) - (min_words - long)),
-            lambda i: F.struct(i.alias("at"), F.get(runs, i).alias("head"), F.get(runs, i + min_words - long).alias("tail")),
+        whole = _with_later(names, min_words - long, lambda a, b: F.xxhash64(a, b)) if min_words > long else names
+        return _bound(
+            whole,
+            lambda w: F.transform(
+                "hits",
+                lambda hit: F.struct(
+                    hit["run"].alias("run"),
+                    hit["n"].alias("n"),
+                    hit["first"].alias("first"),
+                    F.slice(w, hit["first"] + 1, hit["upto"] - hit["first"]).alias("names"),
+                ),
+            ),
         )
 
-    near = F.inline_outer(_bound(_run_hashes(F.col("body"), long), windows_of))
-    windows = saved(bodies.join(hits, DOC).select(*DOC, near).where("head IS NOT NULL"), "windows")
-    place = F.struct(*DOC, "at")
-    first = windows.groupBy("head", "tail").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
-    copies = windows.join(first, ["head", "tail"]).where(place != F.col("first"))
-    return saved(copies.groupBy(*DOC).agg(F.sort_array(F.collect_set("at")).alias("gone")), "gone")
+    near = F.inline_outer(windows_of(_run_names(F.col("body"), long)))
+    windows = saved(bodies.join(hits.hint("merge"), DOC).select(*DOC, near), "windows")
+    discard(hits)
+    gone = saved(_later_windows(windows).groupBy(*DOC).agg(F.sort_array(F.collect_set("at")).alias("gone")), "gone")
+    discard(windows)
+    return gone
 
 
 def _without(text: Column, gone: Column, min_words: int) -> Column:
