@@ -3,14 +3,12 @@
 A passage repeats when a window of ``min_words`` words in a row occurs earlier; the
 windows that do so overlap to passages of any greater length.
 
-The suffixes that begin at each word are named by prefix doubling: names of one word
-give those of two words, of four, and so on, up to a whole window.  Suffixes with
-equal names then share a prefix of that length.  To sort them all would move far more
-than the texts themselves, so each window is represented by the run of words inside
-it that has the smallest name.  Neighbouring windows mostly share theirs, and equal
-windows have equal ones.  Runs that occur once drop out with all their windows; the
-windows of the others are sorted, equal ones lie side by side as an interval, the
-first of each interval stays and the later ones go.
+To compare the windows at every word would move far more than the texts themselves,
+so a run of words inside each stands for it: the one that begins at the word with the
+smallest hash.  Neighbouring windows mostly share theirs, and equal windows have equal
+ones.  Runs that occur once drop out with all their windows.  The windows of the
+others are sorted; equal ones then lie side by side, the first stays and the later
+ones go.
 """
 
 from __future__ import annotations
@@ -29,11 +27,6 @@ WHITE = " \t\n\x0b\f\r"
 DOC = ["doc", "text_hash"]
 
 
-def _power_within(n: int) -> int:
-    """The largest power of two that is at most ``n``, and at least one."""
-    return 1 << max(0, n.bit_length() - 1)
-
-
 def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use`` of a value that is computed once, however often it is named there."""
     return F.get(F.transform(F.array(value), use), F.lit(0))
@@ -49,17 +42,17 @@ def _with_later(values: Column, by: int, join: Callable[[Column, Column], Column
     )
 
 
-def _run_names(body: Column, length: int) -> Column:
-    """A name of the ``length`` words from each word on, as far as the text has as many.
+def _word_hashes(body: Column) -> Column:
+    return F.transform(F.split(body, r"\s+"), lambda word: F.xxhash64(word))
 
-    ``length`` is a power of two.
-    """
-    names = F.transform(F.split(body, r"\s+"), lambda word: F.xxhash64(word))
-    done = 1
-    while done < length:
-        names = _with_later(names, done, lambda a, b: F.xxhash64(a, b))
-        done *= 2
-    return names
+
+def _hash_from(words: Column, start: Column, length: int) -> Column:
+    """A hash of the ``length`` words from ``start`` on."""
+    return F.xxhash64(F.slice(words, start + 1, F.lit(length)))
+
+
+def _at(placed: Column) -> Column:
+    return placed.bitwiseAND(F.lit(PLACE_BITS)).cast("int")
 
 
 def _smallest(values: Column, reach: int) -> Column:
@@ -72,23 +65,23 @@ def _smallest(values: Column, reach: int) -> Column:
     return values
 
 
-def _representatives(names: Column, reach: int) -> Column:
+def _representatives(words: Column, length: int, min_words: int) -> Column:
     """The run that stands for the windows ``first`` to ``upto`` (exclusive), for all windows.
 
-    A window holds ``reach`` runs; the leftmost of the smallest ones stands for it.
+    It has ``length`` words; of several that begin with the smallest hash, it is the leftmost.
     """
+    reach = min_words - length + 1  # runs in a window
 
-    def of(names: Column) -> Column:
-        placed = F.transform(names, lambda name, i: name.bitwiseAND(F.lit(~PLACE_BITS)).bitwiseOR(i.cast("long")))
+    def of(words: Column) -> Column:
+        windows = F.size(words) - (min_words - 1)
+        placed = F.transform(words, lambda word, i: word.bitwiseAND(F.lit(~PLACE_BITS)).bitwiseOR(i.cast("long")))
+        smallest = _smallest(placed, reach)
 
         def spans(best: Column) -> Column:
-            def at(value: Column) -> Column:
-                return value.bitwiseAND(F.lit(PLACE_BITS)).cast("int")
-
             def start(value: Column, i: Column) -> Column:
-                # A smaller run takes over as soon as a window reaches it, others once the last one is left behind.
+                # A smaller hash takes over as soon as a window reaches it, others once the last one is left behind.
                 before = F.get(best, i - 1)
-                return F.when(i == 0, 0).when(value < before, at(value) - (reach - 1)).otherwise(at(before) + 1)
+                return F.when(i == 0, 0).when(value < before, _at(value) - (reach - 1)).otherwise(_at(before) + 1)
 
             return _bound(
                 F.transform(best, start),
@@ -96,15 +89,15 @@ def _representatives(names: Column, reach: int) -> Column:
                     best,
                     lambda value, i: F.struct(
                         F.get(starts, i).alias("first"),
-                        F.coalesce(F.get(starts, i + 1), F.size(names) - (reach - 1)).alias("upto"),
-                        F.get(names, at(value)).alias("run"),
+                        F.coalesce(F.get(starts, i + 1), windows).alias("upto"),
+                        _hash_from(words, _at(value), length).alias("run"),
                     ),
                 ),
             )
 
-        return F.when(F.size(names) >= reach, _bound(F.array_distinct(_smallest(placed, reach)), spans))
+        return F.when(windows > 0, _bound(F.array_distinct(F.slice(smallest, F.lit(1), windows)), spans))
 
-    return _bound(names, of)
+    return _bound(words, of)
 
 
 def _bodies(docs: DataFrame, text: str) -> DataFrame:
@@ -114,10 +107,10 @@ def _bodies(docs: DataFrame, text: str) -> DataFrame:
     ).where("body != ''")
 
 
-def _repeated_runs(bodies: DataFrame, length: int, reach: int) -> DataFrame:
+def _repeated_runs(bodies: DataFrame, min_words: int) -> DataFrame:
     """Windows whose run occurs twice or more: ``(doc, text_hash, hits)``."""
     # The outer form keeps Spark from testing the array's size first, which would build it twice.
-    spans = F.inline_outer(_representatives(_run_names(F.col("body"), length), reach))
+    spans = F.inline_outer(_representatives(_word_hashes(F.col("body")), max(1, min_words // 3), min_words))
     runs = saved(bodies.select(*DOC, spans).where("run IS NOT NULL"), "runs")
     repeated = runs.groupBy("run").agg(F.count("*").alias("n")).where("n > 1")
     hit = F.struct("first", "upto", "run", "n")
@@ -129,48 +122,55 @@ def _repeated_runs(bodies: DataFrame, length: int, reach: int) -> DataFrame:
 def _later_windows(windows: DataFrame) -> DataFrame:
     """Windows that equal an earlier one: ``(doc, text_hash, at)``.
 
-    ``windows`` has a row for each run, with the names of its windows in order.
+    ``windows`` has a row for each run, with the hashes of its windows in order.
     """
     place = F.struct(*DOC, "at")
 
     def single(rows: DataFrame) -> DataFrame:
-        named = rows.select(*DOC, "run", "first", F.posexplode("names").alias("i", "name"))
-        return named.select(*DOC, "run", "name", (F.col("first") + F.col("i")).alias("at"))
+        each = rows.select(*DOC, "run", "part", "first", F.posexplode("windows").alias("i", "window"))
+        return each.select("run", "part", "window", F.col("doc"), "text_hash", (F.col("first") + F.col("i")).alias("at"))
+
+    def later(rows: DataFrame, *same: str) -> DataFrame:
+        # Repeated rows of a document share a turn.
+        turn = F.rank().over(Window.partitionBy(*same).orderBy(*DOC, "at"))
+        return rows.withColumn("turn", turn).where("turn > 1").select(*DOC, "at")
+
+    # A very common run is dealt over several parts, each with a first window of its own.
+    parts = F.ceil(F.col("n") / COMMON_RUN)
+    windows = windows.withColumn("part", F.pmod(F.xxhash64("doc"), parts).cast("int"))
+    # Partitioned by run, equal windows are together already, so they move as arrays.
+    within = later(single(windows.repartition("run", "part")), "run", "part", "window")
+    firsts = single(windows.where(F.col("n") > COMMON_RUN)).groupBy("run", "part", "window").agg(F.min(place).alias("place"))
+    return within.union(later(firsts.select("run", "window", "place.*"), "run", "window"))
+
 
-    # Partitions by run already hold equal windows together, so they move as arrays.
-    rare = single(windows.where(F.col("n") <= COMMON_RUN).repartition("run"))
-    order = Window.partitionBy("run", "name").orderBy(*DOC, "at")
-    later = rare.withColumn("turn", F.rank().over(order)).where("turn > 1")  # repeated rows share a turn
-    # A very common run would fill one task; its windows are reduced before they move.
-    common = single(windows.where(F.col("n") > COMMON_RUN))
-    first = common.groupBy("run", "name").agg(F.min(place).alias("earliest"))
-    others = common.join(first, ["run", "name"]).where(place != F.col("earliest"))
-    return later.select(*DOC, "at").union(others.select(*DOC, "at"))
+def _window_hashes(words: Column, length: int) -> Column:
+    """A hash of the ``length`` words from each word on: hashes of 1 word give those of 2, 4, ... words."""
+    done = 1
+    while done < length:
+        step = min(done, length - done)  # the last two may overlap
+        words = _with_later(words, step, lambda a, b: F.xxhash64(a, b))
+        done += step
+    return words
 
 
 def later_copies(docs: DataFrame, text: str = "text", min_words: int = MIN_WORDS) -> DataFrame:
     """Windows to delete of each document: ``(doc, text_hash, gone)``, their first words in order."""
-    short, long = _power_within(min_words // 2), _power_within(min_words)
     bodies = _bodies(docs, text)
-    hits = _repeated_runs(bodies, short, min_words - short + 1)
-
-    def windows_of(names: Column) -> Column:
-        # Two overlapping runs make up a window.
-        whole = _with_later(names, min_words - long, lambda a, b: F.xxhash64(a, b)) if min_words > long else names
-        return _bound(
-            whole,
-            lambda w: F.transform(
-                "hits",
-                lambda hit: F.struct(
-                    hit["run"].alias("run"),
-                    hit["n"].alias("n"),
-                    hit["first"].alias("first"),
-                    F.slice(w, hit["first"] + 1, hit["upto"] - hit["first"]).alias("names"),
-                ),
+    hits = _repeated_runs(bodies, min_words)
+
+    def windows_of(hashes: Column) -> Column:
+        return F.transform(
+            "hits",
+            lambda hit: F.struct(
+                hit["run"].alias("run"),
+                hit["n"].alias("n"),
+                hit["first"].alias("first"),
+                F.slice(hashes, hit["first"] + 1, hit["upto"] - hit["first"]).alias("windows"),
             ),
         )
 
-    near = F.inline_outer(windows_of(_run_names(F.col("body"), long)))
+    near = F.inline_outer(_bound(_window_hashes(_word_hashes(F.col("body")), min_words), windows_of))
     windows = saved(bodies.join(hits.hint("merge"), DOC).select(*DOC, near), "windows")
     discard(hits)
     gone = saved(_later_windows(windows).groupBy(*DOC).agg(F.sort_array(F.collect_set("at")).alias("gone")), "gone")
