@@ -3,8 +3,9 @@
 Every document is measured by a few counts over its whole text.  Rule failures
 are then added up per host; a host's failure rate is shrunk towards the rate of
 the whole corpus by a beta prior that is itself estimated from the hosts, so a
-host with three documents is not judged like one with a million.  Hosts whose
-shrunk rate exceeds a limit are rejected, and the verdict is joined back.
+host with three documents is not judged like one with a million.  A host is
+rejected when most of its documents fail and its odds of failure are far above those
+of the corpus; the verdict is joined back.
 """
 
 from __future__ import annotations
@@ -23,7 +24,8 @@ from phraselab.llm.tables import map_texts, saved, spare_name
 WINDOW = 5
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
-MAX_HOST_FAILURE = 0.8
+MOST = 0.5  # of a host's documents must fail before the host is rejected
+FAR_ABOVE = 4.0  # times the corpus's odds of failure
 SYMBOLS = b"#*$%&|<>"
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
@@ -35,6 +37,12 @@ class HostPrior(NamedTuple):
     failures: float
     passes: float
 
+    @property
+    def limit(self) -> float:
+        """The failure rate above which a host is rejected."""
+        odds = FAR_ABOVE * self.failures / self.passes
+        return max(MOST, odds / (1 + odds))
+
 
 def repeated_words(words: list[bytes], window: int = WINDOW) -> int:
     """Words inside windows of ``window`` words that occur twice or more.
@@ -123,8 +131,8 @@ def fit_prior(hosts: DataFrame) -> HostPrior:
     return HostPrior(mean * strength, (1 - mean) * strength)
 
 
-def rejected_hosts(measured: DataFrame, max_failure: float = MAX_HOST_FAILURE) -> DataFrame:
-    """Hosts whose shrunk failure rate exceeds the limit, from ``(host, base_failed)`` rows.
+def rejected_hosts(measured: DataFrame) -> DataFrame:
+    """Hosts whose shrunk failure rate exceeds the prior's limit, from ``(host, base_failed)`` rows.
 
     Rows without a host are judged by their own rules only.
     """
@@ -136,7 +144,7 @@ def rejected_hosts(measured: DataFrame, max_failure: float = MAX_HOST_FAILURE) -
     prior = fit_prior(hosts)
     rate = (F.col("failed") + prior.failures) / (F.col("n") + prior.failures + prior.passes)
     rates = hosts.select("host", rate.alias("host_failure_rate"))
-    return saved(rates.where(F.col("host_failure_rate") > max_failure), "rejected_hosts")
+    return saved(rates.where(F.col("host_failure_rate") > prior.limit), "rejected_hosts")
 
 
 def measure(docs: DataFrame, text: str = "text", host: str = "source") -> DataFrame:

@@ -44,10 +44,15 @@ WORD = r"(?:[A-Z]?[a-z]+|[A-Z]+|[0-9]+)"
 # Long strings that are public by nature: identifiers, sample values, words joined by signs.
 ALLOWED = [
     re.compile(r"[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}", re.IGNORECASE),
-    re.compile(r"[A-Za-z+/_=-]+"),
     re.compile(r"[0-9+/_=-]+"),
     re.compile(rf"[-_/+=]*{WORD}(?:[-_/+=]+{WORD})*[-_/+=]*"),
 ]
+# Letters and signs alone are random unless they read as words: stretches between changes of
+# case and signs have this many letters on average, and this share of the letters are vowels.
+LETTERS = re.compile(r"[A-Za-z+/_=-]+")
+STRETCH = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+MIN_STRETCH = 3
+MIN_VOWELS = 0.2
 # Parts between signs that hold one of these are sample values; what stands next to them may be none.
 PART = re.compile(r"[A-Za-z0-9]+")
 SAMPLE = re.compile(r"example|sample|dummy|placeholder|changeme|x{6}|0123456789|abcdefghij", re.IGNORECASE)
@@ -92,6 +97,20 @@ def window_entropies(text: str, window: int = WINDOW) -> Iterator[float]:
             yield math.log2(window) - weighted / window
 
 
+def reads_as_words(value: str) -> bool:
+    """Whether letters and signs look like joined words rather than drawn at random."""
+    stretches = STRETCH.findall(value)
+    letters = sum(map(len, stretches))
+    vowels = sum(map(value.lower().count, "aeiouy"))
+    return letters >= MIN_STRETCH * len(stretches) and vowels >= MIN_VOWELS * letters
+
+
+def _allowed(value: str) -> bool:
+    if LETTERS.fullmatch(value):
+        return reads_as_words(value)
+    return any(a.fullmatch(value) or a.fullmatch(value.strip("+/_=-")) for a in ALLOWED)
+
+
 def _unexplained(run: re.Match[str], covered: bytearray) -> Iterator[tuple[int, int]]:
     """Stretches of a run outside known secrets and sample values."""
     taken = covered[run.start() : run.end()] or bytearray(len(run[0]))
@@ -114,7 +133,7 @@ def random_strings(text: str, known: list[Span]) -> list[Span]:
             continue
         for start, end in _unexplained(run, covered):
             value = text[start:end]
-            if len(value) < WINDOW or any(a.fullmatch(value) or a.fullmatch(value.strip("+/_=-")) for a in ALLOWED):
+            if len(value) < WINDOW or _allowed(value):
                 continue
             limit = next(limit for pattern, limit in CLASS_LIMITS if pattern.fullmatch(value))
             hot = [i for i, bits in enumerate(window_entropies(value)) if bits >= limit]
