@@ -70,7 +70,8 @@ def write_archives(pages: DataFrame, path: str, page_id: str = "page_id", url: s
         F.lit("\r\n\r\n"),
     )
     host = F.coalesce(F.regexp_extract("url", r"//([^/?#]+)", 1), F.lit(""))
-    target = F.coalesce(F.regexp_replace("url", r"^[A-Za-z]+://[^/?#]*", ""), F.lit("/"))
+    target = F.coalesce(F.regexp_replace("url", r"^[A-Za-z]+://[^/?#]*", ""), F.lit(""))
+    target = F.when(target.startswith("/"), target).otherwise(F.concat(F.lit("/"), target))
     request = _record(
         "request",
         [("WARC-Record-ID", _record_id(F.lit("request"), F.col("page_id"), F.col("payload"))), date, address,
@@ -221,6 +222,10 @@ def list_captures(captures: DataFrame) -> DataFrame:
         .groupBy(F.col("record_id").alias("refers_to_record"))
         .agg(F.min("page_id").alias("refers_to"))
     )
-    return summary.join(originals, "refers_to_record", "left").select(
+    # Only what refers to a response looks for one; the rest would share a single null key.
+    refers = F.col("refers_to_record").isNotNull()
+    found = summary.where(refers).join(originals, "refers_to_record", "left")
+    plain = summary.where(~refers).withColumn("refers_to", F.lit(None).cast("long"))
+    return found.unionByName(plain).select(
         "page_id", F.col("payload_bytes").cast("long").alias("payload_bytes"), "payload_digest", "record_type", "refers_to", "url"
     )
