@@ -6,12 +6,12 @@ step 2: ``bli -> ble`` replaces ``abli -> able`` and ``logi -> log`` is added.
 In every step only the first suffix that matches is tried, even when its
 condition then fails.
 
-Design: a text is split into its words with ``regexp_extract_all``; every
-step is then one ``transform`` over the word array whose lambda is a
-``CASE WHEN`` over suffixes.  Keeping each step in its own projection keeps
-every lambda small (nesting the steps would copy each step's tree into the
-next).  The work is a pure per-row map: no shuffle, no Python worker, and it
-scales with the number of words.
+Design: the words of a text are joined by single spaces and the whole text is
+reversed, so that every suffix stands right behind a space.  Each step is then
+one or a few regular expression replacements over the text, which compiled
+code runs one after another: a rule is tried once a word, and the condition on
+the rest of the word is a look ahead.  The work is a pure per-row map: no
+shuffle, no Python worker, and it scales with the length of the text.
 
 Porter's conditions need to know which ``y`` is a consonant (one at the start
 of a word or after a vowel).  Such ``y`` are rewritten to ``Y`` before the
@@ -25,6 +25,8 @@ steps so that no suffix rule can fire on them.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -57,141 +59,81 @@ STEP4_SUFFIXES = [
 ]
 
 
-def _cut(w: Column, n: int) -> Column:
-    """``w`` without its last ``n`` characters."""
-    return w.substr(F.lit(1), F.length(w) - F.lit(n))
-
-
-def _m_gt0(stem: Column) -> Column:
-    return stem.rlike("[aeiouy][^aeiouy]")
-
-
-def _m_gt1(stem: Column) -> Column:
-    return stem.rlike("[aeiouy][^aeiouy].*[aeiouy][^aeiouy]")
-
-
-def _m_eq1(stem: Column) -> Column:
-    return _m_gt0(stem) & ~_m_gt1(stem)
-
-
-def _has_vowel(stem: Column) -> Column:
-    return stem.rlike("[aeiouy]")
-
-
-def _ends_cvc(stem: Column) -> Column:
-    return stem.rlike("[^aeiouy][aeiouy][^aeiouywxY]$")
-
-
-def _ends_double_consonant(w: Column) -> Column:
-    last = F.substring(w, -1, 1)
-    same = (last == F.substring(w, -2, 1)) & last.rlike("[^aeiouy]")
-    return (F.length(w) > 1) & (same | w.endswith("yY"))
-
-
-def _rules(w: Column, rules, condition) -> Column:
-    """First matching suffix wins; it is replaced only if ``condition(stem)``."""
-    expr = None
-    for suffix, repl in rules:
-        stem = _cut(w, len(suffix))
-        value = F.when(condition(stem), F.concat(stem, F.lit(repl))).otherwise(w)
-        cond = w.endswith(suffix)
-        expr = F.when(cond, value) if expr is None else expr.when(cond, value)
-    return expr.otherwise(w)
-
-
-def _lower_and_cut(w: Column) -> Column:
-    """Lowercase per character (U+0130 and capital sigma mapped as single
-    characters) and keep the first 500 characters."""
-    return F.lower(F.translate(w, "İΣ", "iσ")).substr(1, MAX_WORD_CHARS)
-
-
-def _prepare(w: Column) -> Column:
-    """Mark consonant ``y`` as ``Y``; give words of one or two letters the sentinel."""
-    marked = F.regexp_replace(F.regexp_replace(w, "(^|[aeiou])y", "$1Y"), "yy", "yY")
-    return F.when(F.length(w) > 2, marked).otherwise(F.concat(w, F.lit(_SHORT)))
+# Conditions on what stands before a suffix, read from its end to its start.
+_HAS_VOWEL = "[^aeiouy ]*+[aeiouy]"
+_M_GT0 = "[aeiouy]*+[^aeiouy ]++[aeiouy]"
+_M_GT1 = "[aeiouy]*+[^aeiouy ]++[aeiouy]++[^aeiouy ]++[aeiouy]"
+# m = 1 and the end is consonant, vowel, consonant (not w, x or y).
+_SHORT_CVC = "[^aeiouywxY ][aeiouy][^aeiouy ]++ "
 
 
-def _step1a(w: Column) -> Column:
-    return (
-        F.when(w.endswith("sses"), _cut(w, 2))
-        .when(w.endswith("ies"), F.concat(_cut(w, 3), F.lit("i")))
-        .when(w.endswith("ss"), w)
-        .when(w.endswith("s"), _cut(w, 1))
-        .otherwise(w)
-    )
-
-
-def _step1b_strip(w: Column) -> Column:
-    # "eed" -> "ee" when m > 0; otherwise drop "ed"/"ing" after a vowel and
-    # flag the word with "1" so that the next projection can tidy the end.
-    return (
-        F.when(w.endswith("eed"), F.when(_m_gt0(_cut(w, 3)), _cut(w, 1)).otherwise(w))
-        .when(w.endswith("ed"), F.when(_has_vowel(_cut(w, 2)), F.concat(_cut(w, 2), F.lit("1"))).otherwise(w))
-        .when(w.endswith("ing"), F.when(_has_vowel(_cut(w, 3)), F.concat(_cut(w, 3), F.lit("1"))).otherwise(w))
-        .otherwise(w)
-    )
-
-
-def _step1b_tidy(w: Column) -> Column:
-    s = _cut(w, 1)
-    last = F.substring(s, -1, 1)
-    tidy = (
-        F.when(s.endswith("at") | s.endswith("bl") | s.endswith("iz"), F.concat(s, F.lit("e")))
-        .when(_ends_double_consonant(s) & ~last.isin("l", "s", "z"), _cut(s, 1))
-        .when(_m_eq1(s) & _ends_cvc(s), F.concat(s, F.lit("e")))
-        .otherwise(s)
-    )
-    return F.when(w.endswith("1"), tidy).otherwise(w)
+def _rules(rules: list[tuple[str, str]], condition: str) -> list[tuple[str, str]]:
+    """Replacements for suffix rules: the first matching suffix wins, and it is
+    replaced only if ``condition`` holds for what stands before it.
 
+    Rules that put the same letters behind the part they keep share one pattern.
+    """
+    by_added: dict[str, list[str]] = {}
+    for i, (suffix, repl) in enumerate(rules):
+        kept = len(os.path.commonprefix([suffix, repl]))
+        cut = len(suffix) - kept
+        earlier = "".join(f"(?!{s[::-1][cut:]})" for s, _ in rules[:i] if s.endswith(suffix))
+        before = "(?=[st])" + condition if suffix == "ion" else condition
+        pattern = f"{suffix[kept:][::-1]}{earlier}(?={suffix[:kept][::-1]}{before})"
+        by_added.setdefault(repl[kept:], []).append(pattern)
+    # Letters are added first: no rule that only cuts applies to what they give.
+    return [(f" (?:{'|'.join(patterns)})", " " + added[::-1]) for added, patterns in sorted(by_added.items(), reverse=True)]
+
+
+# (pattern, replacement) of every step over the reversed text, in order.
+_STEPS = [
+    (" (?=[^ ]{1,2} )", " " + _SHORT),
+    # 1a
+    (" (?:se(?=ss|i)|s(?!s))", " "),
+    # 1b: "eed" -> "ee"; "ed" and "ing" leave a "1" where the end is to be tidied.
+    (f" d(?=ee{_M_GT0})", " "),
+    (f" (?:de(?!e)|gni)(?={_HAS_VOWEL})", " 1"),
+    (" 1(?=ta|lb|zi)", " e"),
+    (r" 1(?:([^aeiouylsz ])(?=\1)|Y(?=y))", " "),
+    (f" 1(?={_SHORT_CVC})", " e"),
+    (" 1", " "),
+    # 1c
+    (f" [yY](?={_HAS_VOWEL})", " i"),
+    *_rules(STEP2_RULES, _M_GT0),
+    *_rules(STEP3_RULES, _M_GT0),
+    *_rules([(suffix, "") for suffix in STEP4_SUFFIXES], _M_GT1),
+    # 5a, 5b
+    (f" e(?={_M_GT0})(?!{_SHORT_CVC})", " "),
+    (f" l(?=l)(?={_M_GT1})", " "),
+]
 
-def _step1c(w: Column) -> Column:
-    stem = _cut(w, 1)
-    return F.when(
-        (w.endswith("y") | w.endswith("Y")) & _has_vowel(stem), F.concat(stem, F.lit("i"))
-    ).otherwise(w)
 
+def _replace(c: Column, old: str, new: str) -> Column:
+    return F.replace(c, F.lit(old), F.lit(new))
 
-def _step4(w: Column) -> Column:
-    expr = None
-    for suffix in STEP4_SUFFIXES:
-        stem = _cut(w, len(suffix))
-        cond = _m_gt1(stem)
-        if suffix == "ion":
-            cond = cond & (stem.endswith("s") | stem.endswith("t"))
-        value = F.when(cond, stem).otherwise(w)
-        hit = w.endswith(suffix)
-        expr = F.when(hit, value) if expr is None else expr.when(hit, value)
-    return expr.otherwise(w)
 
+def _lower(c: Column) -> Column:
+    """Lowercase per character (U+0130 and capital sigma mapped as single characters)."""
+    return F.lower(_replace(_replace(c, "İ", "i"), "Σ", "σ"))
 
-def _step5a(w: Column) -> Column:
-    stem = _cut(w, 1)
-    drop = _m_gt1(stem) | (_m_eq1(stem) & ~_ends_cvc(stem))
-    return F.when(w.endswith("e") & drop, stem).otherwise(w)
 
+def _stem_joined(words: Column) -> Column:
+    """Stems of words joined by single spaces, each stem followed by one space.
 
-def _step5b(w: Column) -> Column:
-    return F.when(w.endswith("ll") & _m_gt1(w), _cut(w, 1)).otherwise(w)
+    The steps stand in a lambda over one text: as part of the surrounding
+    generated method they would make it too long for the JVM to compile.
+    """
+    return F.element_at(F.transform(F.array(words), _run_steps), 1)
 
 
-def _finish(w: Column) -> Column:
-    return F.translate(w, "Y" + _SHORT, "y")
-
-
-_STEPS = [
-    _lower_and_cut,
-    _prepare,
-    _step1a,
-    _step1b_strip,
-    _step1b_tidy,
-    _step1c,
-    lambda w: _rules(w, STEP2_RULES, _m_gt0),
-    lambda w: _rules(w, STEP3_RULES, _m_gt0),
-    _step4,
-    _step5a,
-    _step5b,
-    _finish,
-]
+def _run_steps(words: Column) -> Column:
+    out = F.concat(F.lit(" "), _lower(words), F.lit(" "))
+    out = F.regexp_replace(out, f"( [^ ]{{{MAX_WORD_CHARS}}})[^ ]+", "$1")
+    out = _replace(F.regexp_replace(out, "y(?<=[aeiou ]y)", "Y"), "yy", "yY")
+    out = F.reverse(out)
+    for pattern, replacement in _STEPS:
+        out = F.regexp_replace(out, pattern, replacement)
+    return F.ltrim(_replace(_replace(F.reverse(out), "Y", "y"), _SHORT, ""))
 
 
 def extract_words(c: Column | str) -> Column:
@@ -202,31 +144,14 @@ def extract_words(c: Column | str) -> Column:
 
 def normalise_words(words: Column) -> Column:
     """Lowercase every word character by character and cut it to 500 chars."""
-    return F.transform(words, _lower_and_cut)
-
-
-def stem_words(words: Column) -> Column:
-    """Porter stem of every word of an array of raw words, in order."""
-    out = words
-    for step in _STEPS:
-        out = F.transform(out, step)
-    return out
+    return F.transform(words, lambda w: _lower(w).substr(1, MAX_WORD_CHARS))
 
 
 def stem_word(word: Column) -> Column:
     """Porter stem of a single raw word column (for word tables)."""
-    return F.element_at(stem_words(F.array(word)), 1)
-
-
-def join_stems(stems: Column) -> Column:
-    """Stems in order, each followed by one space; no stems gives ''.
-
-    The array is referenced once, so its (expensive) expression is built once.
-    """
-    return F.array_join(F.transform(stems, lambda s: F.concat(s, F.lit(" "))), "")
+    return F.rtrim(_stem_joined(word))
 
 
 def stem_text(c: Column | str) -> Column:
     """Replace every word of a text with its Porter stem (null stays null)."""
-    col = F.col(c) if isinstance(c, str) else c
-    return F.when(col.isNotNull(), join_stems(stem_words(extract_words(col))))
+    return _stem_joined(F.array_join(extract_words(c), " "))

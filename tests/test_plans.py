@@ -49,3 +49,9 @@ def test_naive_bayes_denominator_is_computed_once_per_class(spark, sf0001):
     plan = _plan(model_jobs.naive_bayes_fit(spark, sf0001))
     generate = [line for line in plan.splitlines() if "Generate posexplode" in line]
     assert generate and "_denominator" in generate[0]
+
+
+def test_stemming_passes_over_whole_texts(spark, sf0001):
+    df = text_jobs.stem_corpus(spark, sf0001)
+    # One lambda over the text, instead of one a step over every word.
+    assert df._jdf.queryExecution().optimizedPlan().toString().count("lambdafunction(") == 1
