@@ -11,14 +11,17 @@ WIDTH_GRID = [11000, 12200, 13200, 13500, 13600, 13700, 14700, 15000, 18000, 183
 DEFAULT_WIDTH = 11000
 
 
-def index_labels(df: DataFrame, col: str = "sentiment") -> DataFrame:
+def index_labels(df: DataFrame, col: str = "sentiment", rows: str | None = None) -> DataFrame:
     """Class values numbered 0..K-1, most frequent first, ties by value.
 
+    ``rows`` names a column saying how many rows each row stands for (default one).
+
     Returns ``(sentiment, n, label)``.  The input is aggregated to one row per
     class (map-side partial counts, one small shuffle); only the K-row result
     is ranked, in one task.
     """
-    counts = df.where(F.col(col).isNotNull()).groupBy(F.col(col).alias("sentiment")).agg(F.count("*").alias("n"))
+    counts = df.where(F.col(col).isNotNull()).groupBy(F.col(col).alias("sentiment"))
+    counts = counts.agg((F.sum(rows) if rows else F.count("*")).alias("n"))
     order = Window.orderBy(F.col("n").desc(), F.col("sentiment").asc())
     return counts.withColumn("label", (F.row_number().over(order) - 1).cast("double"))
 

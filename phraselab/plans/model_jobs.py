@@ -42,19 +42,13 @@ def index_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return ft.index_labels(train).select("sentiment", "n", "label")
 
 
-def _indexed_training_tokens(spark: SparkSession, data_dir: str, cfg: clf.ClassifierConfig) -> DataFrame:
-    """Cleaned, tokenized training rows with their class index ``label``."""
-    train = clf.shared_training_table(spark, data_dir, cfg)
-    index = ft.index_labels(train).select("sentiment", "label")
-    # The class index has one row per class; Spark broadcasts it when its
-    # measured size is under the broadcast threshold, else it shuffles.
-    return train.join(index, "sentiment")
-
-
 def naive_bayes_fit(spark: SparkSession, data_dir: str, width: int = ft.DEFAULT_WIDTH) -> DataFrame:
     """Class priors and per-bucket likelihoods as a table (all buckets, every class)."""
-    rows = _indexed_training_tokens(spark, data_dir, clf.ClassifierConfig())
-    return naive_bayes_table_from_sums(class_sums(rows, width, "label", "words"), width, 1.0, "label")
+    train = clf.shared_training_table(spark, data_dir, clf.ClassifierConfig())
+    # Classes are numbered after the rows are added up, so no row moves for it.
+    sums = class_sums(train, width, "sentiment", "words")
+    index = ft.index_labels(sums.select("sentiment", "n"), rows="n").select("sentiment", "label")
+    return naive_bayes_table_from_sums(sums.join(index, "sentiment"), width, 1.0, "label")
 
 
 def _fitted_width(spark: SparkSession, data_dir: str, width: int, cfg: clf.ClassifierConfig | None = None):

@@ -55,3 +55,17 @@ def test_stemming_passes_over_whole_texts(spark, sf0001):
     df = text_jobs.stem_corpus(spark, sf0001)
     # One lambda over the text, instead of one a step over every word.
     assert df._jdf.queryExecution().optimizedPlan().toString().count("lambdafunction(") == 1
+
+
+def _first_above_scans(plan: str) -> list[str]:
+    """For every scan, the nearest shuffle or aggregate above it."""
+    lines = plan.splitlines()
+    scans = [i for i, line in enumerate(lines) if "Scan parquet" in line]
+    return [next(up for up in reversed(lines[:i]) if "Exchange" in up or "Aggregate(" in up) for i in scans]
+
+
+def test_training_rows_are_added_up_before_any_shuffle(spark, sf0001):
+    from phraselab.plans import model_jobs
+
+    found = _first_above_scans(_plan(model_jobs.naive_bayes_fit(spark, sf0001)))
+    assert found and all("Aggregate(" in line for line in found), found
