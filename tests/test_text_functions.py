@@ -148,3 +148,8 @@ def test_long_stop_list(spark):
     words = [f"w{i}" for i in range(60_000)] + ["it's", "back\\slash", 'quo"te']
     df = spark.createDataFrame([("keep w7 it's back\\slash w59999 quo\"te W7",)], "t string")
     assert df.select(text.remove_stop_words("t", words)).first()[0] == "keep W7"
+
+
+def test_stems_by_word_equal_stems_of_whole_texts(spark):
+    values = [None, "", "  ", "12 !", "Running runs by", "yes syzygy yyy, ay", "a" * 600 + "ing", "École naïve İs", "running running"]
+    assert _apply(spark, stemming.stem_text_by_word, values) == _apply(spark, stemming.stem_text, values)
