@@ -28,15 +28,27 @@ import json
 import uuid
 from dataclasses import asdict, dataclass, field
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import StringIndexer, StringIndexerModel, Tokenizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from phraselab.operators import stages as st
-from phraselab.operators.features import DEFAULT_WIDTH, WIDTH_GRID, hashing, tokenize
+from phraselab.operators.features import (
+    DEFAULT_WIDTH,
+    WIDTH_GRID,
+    bucket_sums,
+    hashing,
+    shared_hashings,
+    token_counts,
+    tokenize,
+)
 from phraselab.operators.split import NUM_FOLDS, SEED, TEST_FRACTION, train_test_split
 from phraselab.sources import io
 from phraselab.session import spread, table_path, work_path
@@ -45,6 +57,8 @@ from phraselab.session import spread, table_path, work_path
 # Version of what a run folder holds (model stages, tables); a change of
 # layout gives new folders instead of reusing ones written differently.
 SAVED_LAYOUT = 2
+# Buckets whose likelihoods one lookup gathers while scoring.
+BUCKETS_AT_ONCE = 100_000
 
 
 @dataclass
@@ -194,26 +208,27 @@ def class_bucket_sums(train: DataFrame, widths: list[int]) -> tuple[dict, dict]:
     length width})``.
 
     These are the multinomial Naive Bayes sufficient statistics; any set of
-    folds is fitted from their sums.  Each task adds its rows' hashed vectors
-    into one dense vector per fold, class and width (``Summarizer``, as the
-    Naive Bayes fit itself aggregates), so the result is bounded by folds ×
-    classes × the sum of the widths whatever the number of rows; like the
-    class vectors of any Naive Bayes fit it is gathered on the driver.
+    folds is fitted from their sums.  Tokens are counted first and only distinct
+    ones hashed.  The result is bounded by folds × classes × the sum of the
+    widths whatever the number of rows; like the class vectors of any Naive
+    Bayes fit it is gathered on the driver.
     """
-    from pyspark.ml.stat import Summarizer
+    keys = ["fold", "sentiment"]
+    counted = train.groupBy(*keys).agg(F.count("*").alias("n")).collect()
+    rows = {(r["fold"], r["sentiment"]): int(r["n"]) for r in counted}
+    return rows, gathered_sums(token_counts(train, keys), keys, widths, rows)
 
-    hashed = train.select("fold", "sentiment", "words")
-    for i, w in enumerate(widths):
-        hashed = hashing(w, "words", f"_h{i}").transform(hashed)
-    sums = hashed.groupBy("fold", "sentiment").agg(
-        F.count("*").alias("n"), *[Summarizer.sum(F.col(f"_h{i}")).alias(f"s{i}") for i in range(len(widths))]
-    )
-    rows, out = {}, {}
-    for r in sums.collect():
-        rows[(r["fold"], r["sentiment"])] = int(r["n"])
-        for i in range(len(widths)):
-            out[(r["fold"], r["sentiment"], i)] = r[f"s{i}"].toArray()
-    return rows, out
+
+def gathered_sums(counts: DataFrame, keys: list[str], widths: list[int], groups) -> dict:
+    """Bucket sums of token counts as ``{(*group, width_index): array}``, for every group of ``groups``."""
+    out = {(*g, i): np.zeros(w) for g in groups for i, w in enumerate(widths)}
+    sums = bucket_sums(counts, keys, widths).groupBy(*keys, "width_index")
+    vectors = sums.agg(F.collect_list(F.struct("bucket", "tf")).alias("sums")).toArrow()
+    for batch in vectors.to_batches():
+        names = zip(*[batch.column(k).to_pylist() for k in (*keys, "width_index")])
+        for name, found in zip(names, batch.column("sums")):
+            out[name][found.values.field("bucket").to_numpy()] = found.values.field("tf").to_numpy()
+    return out
 
 
 def naive_bayes_from_sums(
@@ -233,7 +248,6 @@ def naive_bayes_from_sums(
     model is the one a fit on the rows gives, from a job over 2K rows.
     """
     from pyspark.ml.linalg import DenseVector, SparseVector, VectorUDT
-    from pyspark.sql import types as T
 
     rows = [(c, DenseVector(v), 1.0) for c, v in class_sums.items()]
     rows += [(c, SparseVector(width, [], []), float(n - 1)) for c, n in class_rows.items() if n > 1]
@@ -328,24 +342,63 @@ def cross_validate(train: DataFrame, cfg: ClassifierConfig):
     return PipelineModel(stages=[full_index, htf, nb]), rows
 
 
+def predictions_of_models(models):
+    """A column function from hashed texts to the classes that several Naive Bayes models predict.
+
+    It takes the buckets and counts of a hashing whose width every model's own
+    width divides.  A text's score for a class is the class's log prior plus
+    its counts times their buckets' log likelihoods, as in ``NaiveBayesModel``.
+    """
+    tables = [(nb.pi.toArray(), np.ascontiguousarray(nb.theta.toArray().T)) for nb in models]
+
+    @F.arrow_udf(T.ArrayType(T.DoubleType()))
+    def predict(buckets: pa.Array, counts: pa.Array) -> pa.Array:
+        sizes = pc.list_value_length(buckets).to_numpy(zero_copy_only=False)
+        ends = np.cumsum(sizes)
+        filled = np.flatnonzero(sizes)
+        buckets, counts = buckets.flatten().to_numpy(), counts.flatten().to_numpy()[:, None]
+        classes = np.empty((len(sizes), len(tables)))
+        classes[:] = [prior.argmax() for prior, _ in tables]
+        # Parts keep the looked-up rows small when texts are long.
+        for part in np.array_split(filled, 1 + len(buckets) // BUCKETS_AT_ONCE):
+            if not len(part):
+                continue
+            first, last = ends[part[0]] - sizes[part[0]], ends[part[-1]]
+            starts = ends[part] - sizes[part] - first
+            for m, (prior, likelihoods) in enumerate(tables):
+                found = likelihoods[buckets[first:last] % len(likelihoods)] * counts[first:last]
+                classes[part, m] = (np.add.reduceat(found, starts, axis=0) + prior).argmax(axis=1)
+        offsets = np.arange(len(sizes) + 1, dtype=np.int32) * len(tables)
+        return pa.ListArray.from_arrays(offsets, classes.ravel())
+
+    return predict
+
+
 def figures_per_model(indexed: DataFrame, models) -> dict[int, Row]:
     """``n``, ``accuracy`` and ``weighted_f1`` of several (hashing, Naive Bayes) models on the same rows.
 
-    ``indexed`` holds ``label`` and the hashings' input columns; every model
-    predicts in the same projection, so the rows are read once, and one
+    ``indexed`` holds ``label`` and the hashings' input columns.  The rows are
+    read once for all models (see :func:`predictions_of_models`), and one
     confusion aggregate keyed by model position gives every figure.
     """
     from phraselab.operators import metrics as mt
 
-    scored = indexed
-    for i, (htf, nb) in enumerate(models):
-        scored = htf.copy({htf.outputCol: f"_f{i}"}).transform(scored)
-        scored = nb.copy(
-            {nb.featuresCol: f"_f{i}", nb.predictionCol: f"_p{i}", nb.rawPredictionCol: "", nb.probabilityCol: ""}
-        ).transform(scored)
-    stacked = scored.select(
-        "label",
-        F.inline(F.array(*[F.struct(F.lit(i).alias("widx"), F.col(f"_p{i}").alias("prediction")) for i in range(len(models))])),
+    by_column: dict[str, list[int]] = {}
+    for i, (htf, _) in enumerate(models):
+        by_column.setdefault(htf.getInputCol(), []).append(i)
+    hashed, predicted, order = indexed, [], []
+    for column, places in by_column.items():
+        for width, served in shared_hashings([models[i][0].getNumFeatures() for i in places]):
+            name = f"_hashed{len(predicted)}"
+            hashed = hashing(width, column, name).transform(hashed)
+            vector = F.unwrap_udt(F.col(name))
+            served = [places[i] for i in served]
+            predict = predictions_of_models([models[i][1] for i in served])
+            predicted.append(predict(vector["indices"], vector["values"]))
+            order += served
+    order = F.array(*[F.lit(i) for i in order])
+    stacked = hashed.select("label", F.posexplode_outer(F.concat(*predicted)).alias("_at", "prediction")).select(
+        "label", F.get(order, F.col("_at")).alias("widx"), "prediction"
     )
     per_model = mt.weighted(mt.per_class(mt.confusion(stacked, ["widx"]), ["widx"]), ["widx"])
     return {r["widx"]: r for r in per_model.select("widx", "n", "accuracy", "weighted_f1").collect()}
@@ -405,11 +458,7 @@ def train_or_reuse(spark: SparkSession, data_dir: str, cfg: ClassifierConfig | N
     info = io.completion_info(spark, model_dir)
     reused_model = info is not None
     if info is None:
-        train = shared_training_table(spark, data_dir, cfg).persist()
-        try:
-            best_fit, rows = cross_validate(train, cfg)
-        finally:
-            train.unpersist()
+        best_fit, rows = cross_validate(shared_training_table(spark, data_dir, cfg), cfg)
         model = scoring_model(best_fit, cfg.stop_words)
         best = next(r for r in rows if r["is_best"])
         spark.createDataFrame(rows, "num_features int, grid_index int, mean_f1 double, is_best boolean").coalesce(

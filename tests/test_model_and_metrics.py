@@ -11,6 +11,7 @@ from phraselab.operators import features as ft
 from phraselab.operators import metrics as mt
 from phraselab.operators.naive_bayes import naive_bayes_table
 from phraselab.operators.split import split_by_key
+from phraselab.plans import classifier as clf
 
 
 def test_index_labels_order(spark):
@@ -116,3 +117,25 @@ def test_split_ignores_partitioning(spark):
     assert 0.08 < test_share < 0.12
     assert all((r.fold is None) == r.is_test for r in rows_a)
     assert {r.fold for r in rows_a if not r.is_test} == {0, 1, 2}
+
+
+def test_class_sums_and_joint_predictions_equal_those_of_single_models(spark):
+    rows = [("1", ["a", "good", "a"]), ("1", [""]), ("0", ["bad", "a"]), ("0", ["poor", "bad"]), ("0", [])] * 3
+    texts = spark.createDataFrame([(c, w, i % 3) for i, (c, w) in enumerate(rows)], "sentiment string, words array<string>, fold int")
+    widths = ft.WIDTH_GRID
+    class_rows, sums = clf.class_bucket_sums(texts, widths)
+    assert sum(class_rows.values()) == len(rows)
+    indexed = texts.withColumn("label", F.col("sentiment").cast("double"))
+    models, single = [], []
+    for i, width in enumerate(widths):
+        hashing = ft.hashing(width)
+        hashed = hashing.transform(indexed)
+        vectors = hashed.select("fold", "sentiment", "features").collect()
+        for fold, c in class_rows:
+            of_class = [v.features.toArray() for v in vectors if (v.fold, v.sentiment) == (fold, c)]
+            assert sum(of_class).tolist() == sums[fold, c, i].tolist()
+        fitted = NaiveBayes(smoothing=0.1 + i).fit(hashed)
+        models.append((hashing, fitted))
+        single.append(fitted.transform(hashed).where("prediction = label").count() / len(rows))
+    figures = clf.figures_per_model(indexed, models)
+    assert [figures[i]["accuracy"] for i in range(len(widths))] == pytest.approx(single)
