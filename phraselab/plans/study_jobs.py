@@ -102,12 +102,13 @@ def explain_predictions(spark: SparkSession, data_dir: str, width: int = ft.DEFA
     counts = ft.drop_empty(scored, "token").groupBy("phrase_id", "first", "second", "token").agg(F.count("*").alias("n"))
     hashed = ft.hashed_term_counts(counts.withColumn("words", F.array("token")), width).drop("count")
 
+    # As large as the model.  Joined by bucket, a frequent token's rows would all meet in one task.
     likelihoods = model_jobs.naive_bayes_fit(spark, data_dir, width).groupBy("bucket").agg(
         F.transform(F.array_sort(F.collect_list(F.struct("label", "log_likelihood"))), lambda c: c["log_likelihood"]).alias("by_class")
     )
     labels = F.array(*[F.lit(v) for v in info["labels"]])
     gain = F.get("by_class", F.col("first")) - F.get("by_class", F.col("second"))
-    return hashed.join(likelihoods, "bucket").select(
+    return hashed.join(F.broadcast(likelihoods), "bucket").select(
         "phrase_id",
         "token",
         "n",
