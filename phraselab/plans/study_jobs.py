@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -160,24 +159,23 @@ def cleaning_ablation(spark: SparkSession, data_dir: str, width: int = ft.DEFAUL
 
     def tokens(rows: DataFrame) -> DataFrame:
         rows = spread(rows.select("phrase_id", "sentiment", F.coalesce("phrase", F.lit("")).alias("phrase")))
-        rows = clf.clean(rows, stop_words=stop_words)
+        rows = clf.clean(rows, stop_words=stop_words, by_word=True)
         for i, column in enumerate(CLEAN_COLUMNS):
             rows = ft.tokenize(rows, column, f"words{i}")
         return rows.select("sentiment", *[f"words{i}" for i in range(len(names))])
 
-    hashings = [ft.hashing(width, f"words{i}", f"counts{i}") for i in range(len(names))]
-    hashed = tokens(split.where("NOT is_test"))
-    for step in hashings:
-        hashed = step.transform(hashed)
-    sums = hashed.groupBy("sentiment").agg(
-        F.count("*").alias("n"), *[Summarizer.sum(F.col(f"counts{i}")).alias(f"sum{i}") for i in range(len(names))]
-    ).collect()
-    class_rows = {r["sentiment"]: r["n"] for r in sums}
+    train = split.where("NOT is_test")
+    class_rows = {r["sentiment"]: r["count"] for r in train.groupBy("sentiment").count().collect()}
+    steps = F.array(*[f"words{i}" for i in range(len(names))])
+    after = tokens(train).select("sentiment", F.posexplode_outer(steps).alias("step", "words"))
+    counts = ft.token_counts(after, ["sentiment", "step"])
+    sums = clf.gathered_sums(counts, ["sentiment", "step"], [width], [(c, i) for c in class_rows for i in range(len(names))])
     index = clf.class_index(list(class_rows.items()))
     models = []
-    for i, step in enumerate(hashings):
-        of_class = {r["sentiment"]: r[f"sum{i}"].toArray() for r in sums}
-        models.append((step, clf.naive_bayes_from_sums(spark, of_class, class_rows, index, width, 1.0)))
+    for i in range(len(names)):
+        of_class = {c: sums[c, i, 0] for c in class_rows}
+        fitted = clf.naive_bayes_from_sums(spark, of_class, class_rows, index, width, 1.0)
+        models.append((ft.hashing(width, f"words{i}", f"counts{i}"), fitted))
     figures = clf.figures_per_model(index.transform(tokens(split.where("is_test"))), models)
     rows = [(i + 1, names[i], r["n"], r["accuracy"], r["weighted_f1"]) for i, r in sorted(figures.items())]
     return spark.createDataFrame(rows, "step int, name string, n_test bigint, accuracy double, weighted_f1 double")
