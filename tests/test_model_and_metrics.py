@@ -12,6 +12,7 @@ from phraselab.operators import metrics as mt
 from phraselab.operators.naive_bayes import naive_bayes_table
 from phraselab.operators.split import split_by_key
 from phraselab.plans import classifier as clf
+from phraselab.session import MAP_TASKS_CONF, spread
 
 
 def test_index_labels_order(spark):
@@ -119,6 +120,15 @@ def test_split_ignores_partitioning(spark):
     assert {r.fold for r in rows_a if not r.is_test} == {0, 1, 2}
 
 
+def test_rows_of_one_split_are_dealt_to_several_tasks(spark):
+    tasks = spark.conf.get(MAP_TASKS_CONF)
+    spark.conf.unset(MAP_TASKS_CONF)
+    try:
+        assert spread(spark.range(0, 1000, 1, 1)).rdd.getNumPartitions() >= 3 * spark.sparkContext.defaultParallelism
+    finally:
+        spark.conf.set(MAP_TASKS_CONF, tasks)
+
+
 def test_class_sums_and_joint_predictions_equal_those_of_single_models(spark):
     rows = [("1", ["a", "good", "a"]), ("1", [""]), ("0", ["bad", "a"]), ("0", ["poor", "bad"]), ("0", [])] * 3
     texts = spark.createDataFrame([(c, w, i % 3) for i, (c, w) in enumerate(rows)], "sentiment string, words array<string>, fold int")
