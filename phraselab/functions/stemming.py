@@ -175,25 +175,31 @@ def _compiled_steps() -> list[tuple[re.Pattern, str]]:
 
 @lru_cache(maxsize=REMEMBERED_WORDS)
 def _stem_of(word: str) -> str:
-    """The stem of one lowercase word, followed by a space ('' gives '')."""
-    if not word:
-        return ""
-    out = re.sub("y(?<=[aeiou ]y)", "Y", f" {word[:MAX_WORD_CHARS]} ").replace("yy", "yY")[::-1]
+    """The stem of one lowercase word of at most 500 characters, followed by a space."""
+    out = re.sub("y(?<=[aeiou ]y)", "Y", f" {word} ").replace("yy", "yY")[::-1]
     for pattern, replacement in _compiled_steps():
         out = pattern.sub(replacement, out)
     return out[::-1].replace("Y", "y").replace(_SHORT, "").lstrip(" ")
 
 
+def _stems_in(piece: str) -> str:
+    """The stems of the words in a piece of text, each followed by a space."""
+    if not piece.isalpha() or not piece.isascii():
+        piece = "".join(c if c.isalpha() and c <= "\uffff" else " " for c in piece)
+        piece = piece.replace("İ", "i").replace("Σ", "σ")
+    return "".join([_stem_of(word[:MAX_WORD_CHARS]) for word in piece.lower().split()])
+
+
 @F.arrow_udf(T.StringType())
 def _stem_words(texts: pa.Array) -> pa.Array:
-    """Stems of lowercase words joined by single spaces; each distinct word is stemmed once."""
-    words = pc.split_pattern(pc.fill_null(texts, ""), " ")
-    encoded = words.flatten().dictionary_encode()
-    stems = pa.array([_stem_of(word) for word in encoded.dictionary.to_pylist()], pa.string())
-    joined = pc.binary_join(pa.ListArray.from_arrays(words.offsets, stems.take(encoded.indices)), "")
+    """Stems of whole texts; each distinct piece between spaces is stemmed once."""
+    pieces = pc.split_pattern(pc.fill_null(texts, ""), " ")
+    encoded = pieces.flatten().dictionary_encode()
+    stems = pa.array([_stems_in(piece) for piece in encoded.dictionary.to_pylist()], pa.string())
+    joined = pc.binary_join(pa.ListArray.from_arrays(pieces.offsets, stems.take(encoded.indices)), "")
     return pc.if_else(pc.is_null(texts), pa.scalar(None, pa.string()), joined)
 
 
 def stem_text_by_word(c: Column | str) -> Column:
     """What :func:`stem_text` gives, with every distinct word of a batch stemmed once."""
-    return _stem_words(_lower(F.array_join(extract_words(c), " ")))
+    return _stem_words(F.col(c) if isinstance(c, str) else c)

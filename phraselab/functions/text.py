@@ -3,21 +3,30 @@
 Every function here maps a string ``Column`` to a string ``Column`` with
 built-in Spark SQL expressions only, so the work stays inside whole-stage
 code generation, filters and column pruning still reach the scan, and no
-row ever visits a Python worker.  Null input gives null output.
+row ever visits a Python worker.  The one exception is
+:func:`fold_ascii_in_batches`, which suits large tables.  Null input gives
+null output.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Accented lowercase letters and the ASCII letter each folds to, position by
 # position (60 pairs).
 FOLD_FROM = "àáâãäçćĉḉèéêëẽĝǵĥḧìíîïĩĵḱĺḿñńǹòóôõöṕŕśŝẗùúûüũǘǜṽŵẁẃẅẍýÿŷỳỹźẑ"
 FOLD_TO = "aaaaacccceeeeegghhiiiiijklmnnnoooooprsstuuuuuvvvwwwwxyyyyyzz"
 
+_FOLD_TABLE = str.maketrans(FOLD_FROM, FOLD_TO)
+# Runs of non-letters, but for the single spaces that folding leaves alone.
+_UNFOLDED = " *[^A-Za-z ][^A-Za-z]*|  +"
+
 # White space that surrounds a class value: space, tab, line feed, carriage
 # return, vertical tab and form feed.
 CLASS_PADDING = " \t\n\r\x0b\x0c"
@@ -60,6 +69,20 @@ def fold_ascii(c: Column | str) -> Column:
     return F.rtrim(F.regexp_replace(folded, "[^A-Za-z]+", " "))
 
 
+@F.arrow_udf(T.StringType())
+def _fold_batch(texts: pa.Array) -> pa.Array:
+    accented = pc.fill_null(pc.not_equal(pc.binary_length(texts), pc.utf8_length(texts)), False)
+    if accented.true_count:
+        folded = [t.translate(_FOLD_TABLE) for t in texts.filter(accented).to_pylist()]
+        texts = pc.replace_with_mask(texts, accented, pa.array(folded, texts.type))
+    return pc.ascii_rtrim(pc.replace_substring_regex(texts, _UNFOLDED, " "), " ")
+
+
+def fold_ascii_in_batches(c: Column | str) -> Column:
+    """What :func:`fold_ascii` gives, from Python workers that fold whole batches of texts."""
+    return _fold_batch(_col(c))
+
+
 def trim_class(c: Column | str) -> Column:
     """A class value with its surrounding white space removed; '' becomes null."""
     trimmed = F.btrim(_col(c), F.lit(CLASS_PADDING))

@@ -74,6 +74,13 @@ class FoldAscii(TextStage):
         return text.fold_ascii(c)
 
 
+class FoldAsciiInBatches(FoldAscii):
+    """The same folding over whole batches of texts; needs Python workers."""
+
+    def column_expr(self, c: Column) -> Column:
+        return text.fold_ascii_in_batches(c)
+
+
 class RemoveStopWords(TextStage):
     """Drop the stop words (case-sensitive) from space-separated text."""
 
@@ -167,22 +174,24 @@ def cleaning_stages(
 ) -> list[TextStage]:
     """The cleaning chain: lowercase, strip tags, fold, fold again, stem.
 
-    ``by_word`` stems each distinct word once, which suits large tables.
+    ``by_word`` folds whole batches of texts and stems each distinct word
+    once, which suits large tables.
 
     The fourth stage writes ``coluna_sem_stop``.  By default it is a second
     accent fold, which leaves its input unchanged, so no stop words are
     removed; passing ``stop_words`` makes it a stop-word removal instead.
     """
     names = CLEAN_COLUMNS
+    fold = FoldAsciiInBatches if by_word else FoldAscii
     fourth = (
-        FoldAscii(inputCol=names[2], outputCol=names[3])
+        fold(inputCol=names[2], outputCol=names[3])
         if stop_words is None
         else RemoveStopWords(inputCol=names[2], outputCol=names[3], stopWords=list(stop_words))
     )
     return [
         Lowercase(inputCol=input_col, outputCol=names[0]),
         StripTags(inputCol=names[0], outputCol=names[1]),
-        FoldAscii(inputCol=names[1], outputCol=names[2]),
+        fold(inputCol=names[1], outputCol=names[2]),
         fourth,
         (PorterStemByWord if by_word else PorterStem)(inputCol=names[3], outputCol=names[4]),
     ]

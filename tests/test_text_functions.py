@@ -153,3 +153,14 @@ def test_long_stop_list(spark):
 def test_stems_by_word_equal_stems_of_whole_texts(spark):
     values = [None, "", "  ", "12 !", "Running runs by", "yes syzygy yyy, ay", "a" * 600 + "ing", "École naïve İs", "running running"]
     assert _apply(spark, stemming.stem_text_by_word, values) == _apply(spark, stemming.stem_text, values)
+
+
+def test_folding_in_batches_equals_folding_each_text(spark):
+    values = [text_ for text_, _ in CASES["fold_ascii"]]
+    values += [" ", "  x", "a  b", "a  - b", "a -  b ", "  --  ", "naïve \U0001f600 ſ K façade", "a b", "\n", "x\x00y"]
+    assert _apply(spark, text.fold_ascii_in_batches, values) == _apply(spark, text.fold_ascii, values)
+
+
+def test_stems_by_word_take_text_as_written(spark):
+    values = ["It's a_b, PONIES;cats", "École İstanbul ΟΔΟΣ 12ties", "a\U00010400b  was\tgoing", "x" * 600 + "-ponies"]
+    assert _apply(spark, stemming.stem_text_by_word, values) == _apply(spark, stemming.stem_text, values)
