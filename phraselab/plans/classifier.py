@@ -58,7 +58,7 @@ from phraselab.session import spread, table_path, work_path
 # layout gives new folders instead of reusing ones written differently.
 SAVED_LAYOUT = 2
 # Buckets whose likelihoods one lookup gathers while scoring.
-BUCKETS_AT_ONCE = 100_000
+BUCKETS_AT_ONCE = 20_000
 
 
 @dataclass
@@ -110,6 +110,7 @@ def tokens_of_clean(df: DataFrame) -> DataFrame:
 def training_table(spark: SparkSession, data_dir: str, cfg: ClassifierConfig, path: str) -> DataFrame:
     """Write the cleaned, tokenized training rows once and read them back."""
     rows = labelled_split(spark, data_dir, cfg).where(~F.col("is_test"))
+    rows = rows.select("phrase_id", "phrase", "sentiment", "fold")
     cleaned = tokens_of_clean(clean(spread(rows), stop_words=cfg.stop_words, by_word=True))
     cleaned.select("phrase_id", "sentiment", "fold", "words").write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
@@ -349,25 +350,33 @@ def predictions_of_models(models):
     width divides.  A text's score for a class is the class's log prior plus
     its counts times their buckets' log likelihoods, as in ``NaiveBayesModel``.
     """
-    tables = [(nb.pi.toArray(), np.ascontiguousarray(nb.theta.toArray().T)) for nb in models]
+    priors = [nb.pi.toArray() for nb in models]
+    tables = [np.ascontiguousarray(nb.theta.toArray().T) for nb in models]
+    ends_of = np.cumsum([len(prior) for prior in priors])
+    all_priors = np.concatenate(priors)
 
     @F.arrow_udf(T.ArrayType(T.DoubleType()))
     def predict(buckets: pa.Array, counts: pa.Array) -> pa.Array:
         sizes = pc.list_value_length(buckets).to_numpy(zero_copy_only=False)
         ends = np.cumsum(sizes)
         filled = np.flatnonzero(sizes)
-        buckets, counts = buckets.flatten().to_numpy(), counts.flatten().to_numpy()[:, None]
+        buckets, counts = buckets.flatten(), counts.flatten().to_numpy()
         classes = np.empty((len(sizes), len(tables)))
-        classes[:] = [prior.argmax() for prior, _ in tables]
+        classes[:] = [prior.argmax() for prior in priors]
         # Parts keep the looked-up rows small when texts are long.
         for part in np.array_split(filled, 1 + len(buckets) // BUCKETS_AT_ONCE):
             if not len(part):
                 continue
             first, last = ends[part[0]] - sizes[part[0]], ends[part[-1]]
-            starts = ends[part] - sizes[part] - first
-            for m, (prior, likelihoods) in enumerate(tables):
-                found = likelihoods[buckets[first:last] % len(likelihoods)] * counts[first:last]
-                classes[part, m] = (np.add.reduceat(found, starts, axis=0) + prior).argmax(axis=1)
+            # Every distinct bucket is looked up once, for all models side by side.
+            encoded = buckets[first:last].dictionary_encode()
+            distinct = encoded.dictionary.to_numpy()
+            found = np.hstack([t[distinct % len(t)] for t in tables])[encoded.indices.to_numpy()]
+            repeated = np.flatnonzero(counts[first:last] != 1)
+            found[repeated] *= counts[first:last][repeated, None]
+            scores = np.add.reduceat(found, ends[part] - sizes[part] - first, axis=0) + all_priors
+            for m, of_model in enumerate(np.split(scores, ends_of[:-1], axis=1)):
+                classes[part, m] = of_model.argmax(axis=1)
         offsets = np.arange(len(sizes) + 1, dtype=np.int32) * len(tables)
         return pa.ListArray.from_arrays(offsets, classes.ravel())
 
