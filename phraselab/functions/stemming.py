@@ -201,5 +201,10 @@ def _stem_words(texts: pa.Array) -> pa.Array:
 
 
 def stem_text_by_word(c: Column | str) -> Column:
-    """What :func:`stem_text` gives, with every distinct word of a batch stemmed once."""
-    return _stem_words(F.col(c) if isinstance(c, str) else c)
+    """What :func:`stem_text` gives, with every distinct word of a batch stemmed once.
+
+    Only texts beyond ASCII need Spark's own notion of a letter to find their words.
+    """
+    c = F.col(c) if isinstance(c, str) else c
+    plain = F.octet_length(c) == F.char_length(c)
+    return _stem_words(F.when(plain, c).otherwise(_lower(F.array_join(extract_words(c), " "))))
