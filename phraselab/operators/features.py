@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from math import lcm
-
 from pyspark.ml.feature import HashingTF, Tokenizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,8 +9,6 @@ from pyspark.sql import functions as F
 # Hash widths searched by cross-validation, in grid order.
 WIDTH_GRID = [11000, 12200, 13200, 13500, 13600, 13700, 14700, 15000, 18000, 18300]
 DEFAULT_WIDTH = 11000
-# The most buckets that a HashingTF takes.
-MAX_WIDTH = (1 << 31) - 1
 
 
 def index_labels(df: DataFrame, col: str = "sentiment", rows: str | None = None) -> DataFrame:
@@ -46,22 +42,6 @@ def hashing(width: int, input_col: str = "words", output_col: str = "features")
     return HashingTF(inputCol=input_col, outputCol=output_col, numFeatures=width)
 
 
-def shared_hashings(widths: list[int]) -> list[tuple[int, list[int]]]:
-    """Few wide hashings that serve many widths: ``(width, positions of the widths it serves)``.
-
-    A term's bucket at a width is its bucket at any multiple of that width, modulo the width.
-    """
-    shared: list[tuple[int, list[int]]] = []
-    for i, w in enumerate(widths):
-        for at, (width, served) in enumerate(shared):
-            if lcm(width, w) <= MAX_WIDTH:
-                shared[at] = (lcm(width, w), [*served, i])
-                break
-        else:
-            shared.append((w, [i]))
-    return shared
-
-
 def token_counts(rows: DataFrame, keys: list[str], words_col: str = "words") -> DataFrame:
     """Occurrences ``n`` of every ``token`` per combination of ``keys``."""
     tokens = rows.select(*keys, explode_computed(F.col(words_col)).alias("token"))

@@ -39,13 +39,13 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from phraselab.functions.terms import term_hash
 from phraselab.operators import stages as st
 from phraselab.operators.features import (
     DEFAULT_WIDTH,
     WIDTH_GRID,
     bucket_sums,
     hashing,
-    shared_hashings,
     token_counts,
     tokenize,
 )
@@ -57,8 +57,10 @@ from phraselab.session import spread, table_path, work_path
 # Version of what a run folder holds (model stages, tables); a change of
 # layout gives new folders instead of reusing ones written differently.
 SAVED_LAYOUT = 2
-# Buckets whose likelihoods one lookup gathers while scoring.
-BUCKETS_AT_ONCE = 20_000
+# Tokens whose likelihoods one lookup gathers while scoring.
+TOKENS_AT_ONCE = 200_000
+# Tokens whose likelihoods are added up together, few enough for a core's cache.
+ADDED_AT_ONCE = 4_000
 
 
 @dataclass
@@ -344,39 +346,41 @@ def cross_validate(train: DataFrame, cfg: ClassifierConfig):
 
 
 def predictions_of_models(models):
-    """A column function from hashed texts to the classes that several Naive Bayes models predict.
+    """A column function from tokens to the classes that several (hashing, Naive Bayes) models predict.
 
-    It takes the buckets and counts of a hashing whose width every model's own
-    width divides.  A text's score for a class is the class's log prior plus
-    its counts times their buckets' log likelihoods, as in ``NaiveBayesModel``.
+    A text's score for a class is the class's log prior plus its tokens' log
+    likelihoods, as in ``NaiveBayesModel``.  Every distinct token of a batch is
+    hashed and looked up once, for all models side by side.
     """
-    priors = [nb.pi.toArray() for nb in models]
-    tables = [np.ascontiguousarray(nb.theta.toArray().T) for nb in models]
+    priors = [nb.pi.toArray() for _, nb in models]
+    tables = [np.ascontiguousarray(nb.theta.toArray().T) for _, nb in models]
     ends_of = np.cumsum([len(prior) for prior in priors])
     all_priors = np.concatenate(priors)
 
     @F.arrow_udf(T.ArrayType(T.DoubleType()))
-    def predict(buckets: pa.Array, counts: pa.Array) -> pa.Array:
-        sizes = pc.list_value_length(buckets).to_numpy(zero_copy_only=False)
+    def predict(texts: pa.Array) -> pa.Array:
+        sizes = pc.list_value_length(texts).to_numpy(zero_copy_only=False)
         ends = np.cumsum(sizes)
         filled = np.flatnonzero(sizes)
-        buckets, counts = buckets.flatten(), counts.flatten().to_numpy()
+        tokens = texts.flatten()
         classes = np.empty((len(sizes), len(tables)))
         classes[:] = [prior.argmax() for prior in priors]
-        # Parts keep the looked-up rows small when texts are long.
-        for part in np.array_split(filled, 1 + len(buckets) // BUCKETS_AT_ONCE):
-            if not len(part):
+        # Parts bound what is held when texts are long.
+        for some in np.array_split(filled, 1 + len(tokens) // TOKENS_AT_ONCE):
+            if not len(some):
                 continue
-            first, last = ends[part[0]] - sizes[part[0]], ends[part[-1]]
-            # Every distinct bucket is looked up once, for all models side by side.
-            encoded = buckets[first:last].dictionary_encode()
-            distinct = encoded.dictionary.to_numpy()
-            found = np.hstack([t[distinct % len(t)] for t in tables])[encoded.indices.to_numpy()]
-            repeated = np.flatnonzero(counts[first:last] != 1)
-            found[repeated] *= counts[first:last][repeated, None]
-            scores = np.add.reduceat(found, ends[part] - sizes[part] - first, axis=0) + all_priors
-            for m, of_model in enumerate(np.split(scores, ends_of[:-1], axis=1)):
-                classes[part, m] = of_model.argmax(axis=1)
+            start = ends[some[0]] - sizes[some[0]]
+            encoded = tokens[start : ends[some[-1]]].dictionary_encode()
+            hashes = np.array([term_hash(term) for term in encoded.dictionary.to_pylist()])
+            likelihoods, places = np.hstack([t[hashes % len(t)] for t in tables]), encoded.indices.to_numpy()
+            for part in np.array_split(some, 1 + len(places) // ADDED_AT_ONCE):
+                if not len(part):
+                    continue
+                starts = ends[part] - sizes[part] - start
+                found = likelihoods[places[starts[0] : ends[part[-1]] - start]]
+                scores = np.add.reduceat(found, starts - starts[0], axis=0) + all_priors
+                for m, of_model in enumerate(np.split(scores, ends_of[:-1], axis=1)):
+                    classes[part, m] = of_model.argmax(axis=1)
         offsets = np.arange(len(sizes) + 1, dtype=np.int32) * len(tables)
         return pa.ListArray.from_arrays(offsets, classes.ravel())
 
@@ -395,18 +399,9 @@ def figures_per_model(indexed: DataFrame, models) -> dict[int, Row]:
     by_column: dict[str, list[int]] = {}
     for i, (htf, _) in enumerate(models):
         by_column.setdefault(htf.getInputCol(), []).append(i)
-    hashed, predicted, order = indexed, [], []
-    for column, places in by_column.items():
-        for width, served in shared_hashings([models[i][0].getNumFeatures() for i in places]):
-            name = f"_hashed{len(predicted)}"
-            hashed = hashing(width, column, name).transform(hashed)
-            vector = F.unwrap_udt(F.col(name))
-            served = [places[i] for i in served]
-            predict = predictions_of_models([models[i][1] for i in served])
-            predicted.append(predict(vector["indices"], vector["values"]))
-            order += served
-    order = F.array(*[F.lit(i) for i in order])
-    stacked = hashed.select("label", F.posexplode_outer(F.concat(*predicted)).alias("_at", "prediction")).select(
+    predicted = [predictions_of_models([models[i] for i in places])(column) for column, places in by_column.items()]
+    order = F.array(*[F.lit(i) for places in by_column.values() for i in places])
+    stacked = indexed.select("label", F.posexplode_outer(F.concat(*predicted)).alias("_at", "prediction")).select(
         "label", F.get(order, F.col("_at")).alias("widx"), "prediction"
     )
     per_model = mt.weighted(mt.per_class(mt.confusion(stacked, ["widx"]), ["widx"]), ["widx"])

@@ -7,6 +7,7 @@ from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
+from phraselab.functions.terms import term_hash
 from phraselab.operators import features as ft
 from phraselab.operators import metrics as mt
 from phraselab.operators.naive_bayes import naive_bayes_table
@@ -149,3 +150,24 @@ def test_class_sums_and_joint_predictions_equal_those_of_single_models(spark):
         single.append(fitted.transform(hashed).where("prediction = label").count() / len(rows))
     figures = clf.figures_per_model(indexed, models)
     assert [figures[i]["accuracy"] for i in range(len(widths))] == pytest.approx(single)
+
+
+def test_term_hashes_give_the_buckets_of_hashing(spark):
+    terms = ["", "a", "ab", "abc", "good", "great", "straße", "日本語", "🙂 x", "x" * 501]
+    df = spark.createDataFrame([(t, [t]) for t in terms], "term string, words array<string>")
+    for width in (11000, 18300):
+        got = {r.term: r.bucket for r in ft.hashed_term_counts(df, width).collect()}
+        assert got == {t: term_hash(t) % width for t in terms}
+
+
+def test_tuning_scores_rows_without_hashing_each_of_them(spark):
+    rows = [("a", ["x", "y", "x"]), ("b", ["y", "z"]), ("a", ["x"]), ("b", [""])]
+    train = spark.createDataFrame([(i % 2, c, w) for i, (c, w) in enumerate(rows * 3)], "fold int, sentiment string, words array<string>")
+    class_rows, sums = clf.class_bucket_sums(train, [50, 70])
+    counts = {c: sum(n for (_, k), n in class_rows.items() if k == c) for c in ("a", "b")}
+    index = clf.class_index(list(counts.items()))
+    models = [clf.fit_width_from_sums(spark, sums, counts, index, [50, 70], i, 1.0) for i in range(2)]
+    predicted = train.select("words", clf.predictions_of_models(models)("words").alias("found"))
+    for i, (htf, nb) in enumerate(models):
+        for r in nb.transform(htf.transform(predicted)).collect():
+            assert r.found[i] == r.prediction
