@@ -103,4 +103,4 @@ def hashed_term_counts(df: DataFrame, width: int = DEFAULT_WIDTH, words_col: str
 
 def stems_of(stemmed: Column) -> Column:
     """Stems of a stemmed text: pieces between single spaces, empty ones dropped."""
-    return F.filter(F.split(F.coalesce(stemmed, F.lit("")), " ", -1), lambda s: s != "")
+    return F.array_remove(F.split(F.coalesce(stemmed, F.lit("")), " ", -1), "")

@@ -123,20 +123,17 @@ def stems_by_class(spark: SparkSession, data_dir: str, labelled_only: bool = Tru
 def class_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per class and stem: occurrences ``n`` and the number of class rows holding it.
 
-    Each row contributes (occurrence=1) per stem and (row=1) per distinct
-    stem; one aggregate sums both, with no row ids and no join.
+    A row's stems are sorted and stand beside the one before them, so the first
+    of equal stems counts the row; one aggregate gives both, with no row ids and
+    no join.
     """
-    rows = stems_by_class(spark, data_dir, labelled_only=True)
-    contributions = F.concat(
-        F.transform("stems", lambda s: F.struct(s.alias("stem"), F.lit(1).alias("occ"), F.lit(0).alias("has"))),
-        F.transform(
-            F.array_distinct("stems"), lambda s: F.struct(s.alias("stem"), F.lit(0).alias("occ"), F.lit(1).alias("has"))
-        ),
-    )
+    rows = stems_by_class(spark, data_dir, labelled_only=True).select("sentiment", F.sort_array("stems").alias("stems"))
+    before = F.concat(F.array(F.lit(None).cast("string")), "stems")
+    placed = rows.select("sentiment", F.inline_outer(F.arrays_zip(F.col("stems").alias("stem"), before.alias("before"))))
     return (
-        ft.drop_empty(rows.select("sentiment", F.inline_outer(contributions)), "stem")
+        ft.drop_empty(placed, "stem")
         .groupBy("sentiment", "stem")
-        .agg(F.sum("occ").cast("bigint").alias("n"), F.sum("has").cast("bigint").alias("rows"))
+        .agg(F.count("*").alias("n"), F.sum(F.when(F.col("before") == F.col("stem"), 0).otherwise(1)).alias("rows"))
     )
 
 

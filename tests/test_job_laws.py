@@ -248,3 +248,13 @@ def test_best_model_matches_tuning_and_split(spark, sf0001):
     split = model_jobs.train_test_split(spark, sf0001)
     assert best.n_train == split.where("not is_test").count()
     assert best.n_classes == model_jobs.index_labels(spark, sf0001).count()
+
+
+def test_term_counts_take_each_stem_of_a_row_once(spark, tmp_path):
+    rows = [(1, 1, "cats cat dog", "a"), (2, 1, "dog", " a"), (3, 2, None, "a"), (4, 2, "dog dog", "b"), (5, 2, "dog", None)]
+    phrases = spark.createDataFrame(rows, "phrase_id long, sentence_id long, phrase string, sentiment string")
+    phrases.write.parquet(str(tmp_path / "phrases.parquet"))
+    counts = text_jobs.class_term_counts(spark, str(tmp_path))
+    assert {tuple(r) for r in counts.collect()} == {("a", "cat", 2, 1), ("a", "dog", 2, 2), ("b", "dog", 2, 1)}
+    # No lambda runs over the stems, so compiled code counts them.
+    assert "lambda" not in counts._jdf.queryExecution().optimizedPlan().toString()
